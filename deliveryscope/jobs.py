@@ -9,10 +9,12 @@ Parameters keep the dashboard's defaults and can be overridden by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_RULES, DeliveryRules
-from .operators import stories
+from .operators import audits, forecast, issues, points, stories, subtasks
 from .session import prepare
 from .sources.tables import read_table
 
@@ -57,3 +59,290 @@ def actual_to_date_job(spark: SparkSession, base_dir: str, rules: DeliveryRules
 def story_kpis_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Story headline per view: dated plan rows, delivered stories, percent, deadline."""
     return stories.story_kpis(_story_inputs(spark, base_dir, rules))
+
+
+# ---------------------------------------------------------------- story points and forecasts
+
+def subtask_points_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Every subtask with the points of its story title."""
+    return points.subtask_points(_story_inputs(spark, base_dir, rules))
+
+
+def total_points_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Points in scope per view, each distinct story title counted once."""
+    return points.total_points(_story_inputs(spark, base_dir, rules))
+
+
+def planned_points_per_day_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Planned points per view and due day, from the plan's titles."""
+    return points.planned_points_per_day(_story_inputs(spark, base_dir, rules))
+
+
+def planned_points_burnup_job(spark: SparkSession, base_dir: str, anchor: dt.date | None = None,
+                              rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Running planned points per view, anchored with a zero row at the start date."""
+    return points.planned_points_burnup(_story_inputs(spark, base_dir, rules), anchor)
+
+
+def delivered_story_points_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Story titles delivered whole, with delivery time and points."""
+    return points.delivered_story_points(_story_inputs(spark, base_dir, rules))
+
+
+def points_per_day_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Points delivered per view and UTC day."""
+    return points.points_per_day(_story_inputs(spark, base_dir, rules))
+
+
+def points_burnup_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Running delivered points over delivery days, numbered by row."""
+    return points.points_burnup(_story_inputs(spark, base_dir, rules))
+
+
+def points_kpis_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Total and delivered points, percent and deadline per view."""
+    return points.points_kpis(_story_inputs(spark, base_dir, rules))
+
+
+def points_pace_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Fitted point pace per view, floored."""
+    return forecast.points_pace(_story_inputs(spark, base_dir, rules))
+
+
+def points_projection_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Projected point burn-up per scenario, capped at the deadline."""
+    return forecast.points_projection(_story_inputs(spark, base_dir, rules))
+
+
+def points_forecast_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Best and worst point completion dates per view."""
+    return forecast.points_forecast(_story_inputs(spark, base_dir, rules))
+
+
+def expected_points_curve_job(spark: SparkSession, base_dir: str, anchor: dt.date | None = None,
+                              rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Expected cumulative points from the anchor date to the deadline."""
+    return forecast.expected_points_curve(_story_inputs(spark, base_dir, rules), anchor)
+
+
+def story_pace_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Fitted story pace per view."""
+    return forecast.story_pace(_story_inputs(spark, base_dir, rules))
+
+
+def story_projection_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Projected story burn-up per scenario."""
+    return forecast.story_projection(_story_inputs(spark, base_dir, rules))
+
+
+def story_forecast_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Best, current and worst story completion dates and the slip per view."""
+    return forecast.story_forecast(_story_inputs(spark, base_dir, rules))
+
+
+def expected_curve_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Expected cumulative stories from the first burn-up day to the deadline."""
+    return forecast.expected_curve(_story_inputs(spark, base_dir, rules))
+
+
+# ---------------------------------------------------------------- snapshot KPIs, filters and listings
+
+def _snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, base_dir, "subtask_snapshot")
+
+
+def _plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, base_dir, "delivery_plan")
+
+
+def flag_subtask_status_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Each status spelling with its delivered, closed and in-progress flags."""
+    return subtasks.flag_subtask_status(_snapshot(spark, base_dir), rules)
+
+
+def subtask_kpis_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Subtask counts and shares per view."""
+    return subtasks.subtask_kpis(_snapshot(spark, base_dir), rules)
+
+
+def status_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subtasks per raw status per view."""
+    return subtasks.distribution(_snapshot(spark, base_dir), "status")
+
+
+def category_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subtasks per written category per view."""
+    return subtasks.distribution(_snapshot(spark, base_dir), "category")
+
+
+def lake_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subtasks per lake value per view."""
+    return subtasks.distribution(_snapshot(spark, base_dir), "lake", "value")
+
+
+def category_counters_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Story bugs and business-rule subtasks per view."""
+    return subtasks.category_counters(_snapshot(spark, base_dir), rules)
+
+
+def progress_headline_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                          rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Planned versus actual completion per phase."""
+    return subtasks.progress_headline(_snapshot(spark, base_dir), _plan(spark, base_dir), as_of, rules)
+
+
+def cascade_filter_job(spark: SparkSession, base_dir: str, phase: str = "ONDA_3", lake: str | None = "VENDAS",
+                       story_title: str | None = None, category: str | None = None) -> DataFrame:
+    """Subtasks matching the cascading lake, story and category choices."""
+    return subtasks.cascade_filter(_snapshot(spark, base_dir), phase, lake, story_title, category)
+
+
+def filter_options_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choices the cascading selectors offer per phase."""
+    return subtasks.filter_options(_snapshot(spark, base_dir))
+
+
+def critical_subtask_age_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                             rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Age in whole days of every open critical subtask."""
+    return subtasks.critical_subtask_age(_snapshot(spark, base_dir), as_of, rules)
+
+
+def stale_critical_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                       rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Stale open critical subtasks, oldest first, numbered per phase."""
+    return subtasks.stale_critical(_snapshot(spark, base_dir), as_of, rules)
+
+
+def stale_critical_counts_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                              rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Stale open critical subtasks per phase and category."""
+    return subtasks.stale_critical_counts(_snapshot(spark, base_dir), as_of, rules)
+
+
+def approx_age_quantiles_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                             rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Approximate median and 90th percentile age of open subtasks."""
+    return subtasks.approx_age_quantiles(_snapshot(spark, base_dir), as_of, rules)
+
+
+def detail_listing_job(spark: SparkSession, base_dir: str, order_by: str = "issue_key") -> DataFrame:
+    """Every subtask of a phase, numbered in the stated order."""
+    return subtasks.detail_listing(_snapshot(spark, base_dir), order_by)
+
+
+# ---------------------------------------------------------------- rule tables and audits
+
+def tag_lake_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lake derived from each distinct story title."""
+    return audits.tag_lake_table(_snapshot(spark, base_dir))
+
+
+def classify_subtasks_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Category of each distinct subtask title."""
+    return audits.classify_subtasks(_snapshot(spark, base_dir), rules)
+
+
+def story_id_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag and story id of each distinct story title."""
+    return audits.story_id_keys(_snapshot(spark, base_dir))
+
+
+def size_points_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Size letter and points of each distinct story title."""
+    return audits.size_points_table(_snapshot(spark, base_dir), rules)
+
+
+def parse_created_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wall-clock time of each distinct creation text."""
+    return audits.parse_created_table(_snapshot(spark, base_dir))
+
+
+def parse_updated_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instant and UTC day of each distinct update text."""
+    return audits.parse_updated_table(_snapshot(spark, base_dir))
+
+
+def clean_delivery_plan_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Typed plan lines: story id, due date and points."""
+    return audits.clean_delivery_plan(_plan(spark, base_dir), rules)
+
+
+def lake_mismatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Written lakes that differ from the story tag's lake, per phase."""
+    return audits.lake_mismatch(_snapshot(spark, base_dir))
+
+
+def category_mismatch_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Written categories that differ from the title rules, per phase."""
+    return audits.category_mismatch(_snapshot(spark, base_dir), rules)
+
+
+def plan_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned and started stories matched per phase."""
+    return audits.plan_coverage(_snapshot(spark, base_dir), _plan(spark, base_dir))
+
+
+def plan_duplicate_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stories planned more than once per phase."""
+    return audits.plan_duplicate_ids(_plan(spark, base_dir))
+
+
+# ---------------------------------------------------------------- tracker exports
+
+def _issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, base_dir, "tracker_issues")
+
+
+def flatten_issue_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every exported issue document as one typed flat row."""
+    return issues.flatten_issue_records(_issues(spark, base_dir))
+
+
+def merge_issue_exports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state per issue key across all export runs."""
+    return issues.current_issues(_issues(spark, base_dir))
+
+
+def issue_hierarchy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tree level of every current issue."""
+    return issues.issue_hierarchy(issues.current_issues(_issues(spark, base_dir)))
+
+
+def hierarchy_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issues per tree level for every project."""
+    tree = issues.issue_hierarchy(issues.current_issues(_issues(spark, base_dir)))
+    return issues.hierarchy_counts(tree, read_table(spark, base_dir, "tracker_projects"))
+
+
+def status_transitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed status changes per issue."""
+    return issues.status_transitions(_issues(spark, base_dir))
+
+
+def cycle_time_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Creation to first observed delivery per delivered issue."""
+    return issues.cycle_time(_issues(spark, base_dir), rules)
+
+
+def late_row_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per export run that landed after a newer copy."""
+    return issues.late_row_audit(_issues(spark, base_dir))
+
+
+def export_run_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation of every extraction run."""
+    return issues.export_run_audit(read_table(spark, base_dir, "export_runs"), _issues(spark, base_dir))
+
+
+def approx_daily_active_issues_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct issues fetched per project and day."""
+    return issues.approx_daily_active_issues(_issues(spark, base_dir))
+
+
+def snapshot_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot subtasks compared with the tracker's current state."""
+    return issues.snapshot_drift(_snapshot(spark, base_dir), issues.current_issues(_issues(spark, base_dir)))

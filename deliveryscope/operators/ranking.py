@@ -1,0 +1,46 @@
+"""Row numbers within very large groups, without sending a group to one task.
+
+``row_number()`` over ``Window.partitionBy(group)`` sorts a whole group in
+one task, which fails when one phase holds a large share of all rows.  Here
+the rows are range-partitioned and sorted across all tasks instead; each
+row's number is its position inside its sorted partition plus the number of
+rows of its group in earlier partitions.  The sorted rows are checkpointed
+to the cluster's checkpoint folder first, so both passes see exactly the
+same partitioning, and a lost executor recomputes from the checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_root
+
+
+def number_rows(df: DataFrame, group: list[str], order: list[Column], out: str = "row_no") -> DataFrame:
+    """Add ``out``, numbering the rows of each group from 1 in ``order``."""
+    checkpoint_root(df.sparkSession)
+    sort_keys = [F.col(c).asc_nulls_first() for c in group] + list(order)
+    placed = (
+        df.repartitionByRange(*sort_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    spans = placed.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
+    )
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        F.col("_part").alias("_s_part"),
+        *[F.col(c).alias(f"_s_{i}") for i, c in enumerate(group)],
+        "_first",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+    )
+    cond = F.col("_part") == F.col("_s_part")
+    for i, c in enumerate(group):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{i}"))
+    return placed.join(spans, cond, "inner").select(
+        *df.columns, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias(out)
+    )
