@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .config import DEFAULT_RULES, DeliveryRules
 from .operators import audits, forecast, issues, points, stories, subtasks
 from .session import prepare
+from .sources import snapshot_csv
 from .sources.tables import read_table
 
 
@@ -346,3 +347,30 @@ def approx_daily_active_issues_job(spark: SparkSession, base_dir: str) -> DataFr
 def snapshot_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot subtasks compared with the tracker's current state."""
     return issues.snapshot_drift(_snapshot(spark, base_dir), issues.current_issues(_issues(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- snapshot files
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, base_dir, "snapshot_lines")
+
+
+def read_subtask_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot file lines read as quoted CSV into the 11 typed columns."""
+    return snapshot_csv.read_subtask_csv(_lines(spark, base_dir))
+
+
+def repair_ragged_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot file lines recovered by the five-fields-at-each-end rule."""
+    return snapshot_csv.repair_ragged_csv(_lines(spark, base_dir))
+
+
+def load_subtask_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot files loaded: quoted records plus repaired ragged lines."""
+    return snapshot_csv.load_subtask_files(_lines(spark, base_dir))
+
+
+def write_subtask_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The CSV records, header first, that the snapshot writer puts in each phase's file."""
+    return snapshot_csv.subtask_csv_records(_snapshot(spark, base_dir))
