@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .config import DEFAULT_RULES, DeliveryRules
 from .operators import audits, forecast, issues, points, stories, subtasks
 from .session import prepare
+from .plans import extraction, reports
 from .sources import snapshot_csv
 from .sources.tables import read_table
 
@@ -374,3 +375,37 @@ def load_subtask_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_subtask_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The CSV records, header first, that the snapshot writer puts in each phase's file."""
     return snapshot_csv.subtask_csv_records(_snapshot(spark, base_dir))
+
+
+# ---------------------------------------------------------------- extraction and reports
+
+def extract_subtask_snapshot_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Subtask snapshot rows of every extracted project, rebuilt from the exports."""
+    return extraction.extract_subtask_snapshot(
+        _issues(spark, base_dir), read_table(spark, base_dir, "tracker_projects"), rules
+    )
+
+
+def overview_report_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                        rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Subtask KPIs, critical counters and stale count per view."""
+    return reports.overview_summary(_snapshot(spark, base_dir), as_of, rules)
+
+
+def story_forecast_report_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Story section summary per view: KPIs, pace and forecast dates."""
+    return reports.story_report_summary(_story_inputs(spark, base_dir, rules))
+
+
+def points_burnup_report_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Story-point section summary per view: KPIs, pace and forecast dates."""
+    return reports.points_report_summary(_story_inputs(spark, base_dir, rules))
+
+
+def delivery_dashboard_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                           story_title: str | None = None, category: str | None = None,
+                           rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Every headline of the dashboard per phase and lake view, under the cascading filters."""
+    return reports.dashboard_summary(
+        _snapshot(spark, base_dir), _plan(spark, base_dir), as_of, story_title, category, rules
+    )

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .points import plan_deadlines, points_burnup, total_points
-from .stories import StoryInputs, _on, actual_to_date, story_burnup, story_kpis
-from .views import VIEW
+from .stories import StoryInputs, actual_to_date, story_burnup, story_kpis
+from .views import VIEW, join_on
 
 
 def _scenarios(inp: StoryInputs) -> Column:
@@ -52,9 +52,7 @@ def story_pace(inp: StoryInputs, burnup: DataFrame | None = None, kpis: DataFram
         F.max("day").alias("last_fit_day"),
         _slope("partial_cum", "idx").alias("slope"),
     )
-    out = kpis.join(fit, _on(kpis, fit, VIEW), "left").select(
-        kpis["phase"], kpis["lake"], kpis["deadline"], "m", "last_cum", "last_fit_day", "slope"
-    )
+    out = join_on(kpis.select(*VIEW, "deadline"), fit, VIEW, "left")
     ok = F.col("m").isNotNull() & (F.col("last_cum") > 0) & F.col("deadline").isNotNull()
     return out.select(
         *VIEW,
@@ -71,17 +69,13 @@ def story_summary(inp: StoryInputs) -> DataFrame:
     kpis = story_kpis(inp, burnup)
     pace = story_pace(inp, burnup, kpis)
     # Totals are joined onto the burn-up rows, one view at a time.
-    tb = burnup.join(kpis.select(*VIEW, "total"), _on(burnup, kpis, VIEW), "inner").select(
-        burnup["phase"], burnup["lake"], burnup["day"], burnup["delivered_cum"], kpis["total"]
-    )
+    tb = join_on(burnup.select(*VIEW, "day", "delivered_cum"), kpis.select(*VIEW, "total"), VIEW, "inner")
     reach = tb.groupBy(*VIEW).agg(
         F.min("day").alias("start"),
         F.min(F.when(F.col("delivered_cum") >= F.col("total"), F.col("day"))).alias("first_full_day"),
     )
-    out = kpis.join(pace.drop("deadline"), _on(kpis, pace, VIEW), "inner").select(
-        kpis["*"], pace["pace"], pace["actual"], pace["last_day"]
-    )
-    return out.join(reach, _on(out, reach, VIEW), "left").select(out["*"], reach["start"], reach["first_full_day"])
+    out = join_on(kpis, pace.select(*VIEW, "pace", "actual", "last_day"), VIEW, "inner")
+    return join_on(out, reach, VIEW, "left")
 
 
 def story_projection(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:
@@ -171,10 +165,8 @@ def points_summary(inp: StoryInputs) -> DataFrame:
     )
     totals = total_points(inp)
     deadlines = plan_deadlines(inp)
-    out = totals.join(fit, _on(totals, fit, VIEW), "left").select(
-        totals["phase"], totals["lake"], totals["total"], "m", "delivered", "last_day", "slope"
-    )
-    out = out.join(deadlines, _on(out, deadlines, VIEW), "left").select(out["*"], deadlines["deadline"])
+    out = join_on(totals.select(*VIEW, "total"), fit, VIEW, "left")
+    out = join_on(out, deadlines, VIEW, "left")
     actual = F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint")
     ok = F.col("deadline").isNotNull() & (actual > 0) & (actual < F.col("total"))
     fitted = F.when(F.col("m") > 1, F.col("slope")).otherwise(actual.cast("double"))
@@ -225,7 +217,7 @@ def points_forecast(inp: StoryInputs, summary: DataFrame | None = None) -> DataF
         F.max(F.when(F.col("scenario") == "worst", F.col("day"))).alias("worst"),
     )
     views = s.select(*VIEW)
-    return views.join(wide, _on(views, wide, VIEW), "left").select(views["phase"], views["lake"], "best", "worst")
+    return join_on(views, wide, VIEW, "left")
 
 
 def expected_points_curve(inp: StoryInputs, anchor: dt.date | None = None, summary: DataFrame | None = None) -> DataFrame:

@@ -25,10 +25,11 @@ CURRENT_COLUMNS = [
 ]
 
 
-def flatten_issue_records(issues: DataFrame) -> DataFrame:
+def flatten_issue_records(issues: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed flat row per exported issue document, repeats kept."""
     f = F.col("fields")
     return issues.select(
+        *keep,
         "issue_key", "issue_id", "export_id", "page_no", "fetched_at", "ingested_at",
         f["summary"].alias("summary"),
         f["status"]["name"].alias("status"),

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import is_delivered, parse_instant, size_points
-from .stories import StoryInputs, _on
-from .views import VIEW, lake_views
+from .stories import StoryInputs
+from .views import VIEW, join_on, lake_views
 
 TITLE = [*VIEW, "story_title"]
 
@@ -40,11 +40,10 @@ def total_points(inp: StoryInputs) -> DataFrame:
         .withColumn("points", size_points("story_title", inp.rules))
         .groupBy(*VIEW).agg(F.count(F.lit(1)).alias("stories"), F.sum("points").alias("total"))
     )
-    views = inp.views
-    return views.join(per_view, _on(views, per_view, VIEW), "left").select(
-        views["phase"], views["lake"],
-        F.coalesce(per_view["stories"], F.lit(0)).cast("bigint").alias("stories"),
-        F.coalesce(per_view["total"], F.lit(0)).cast("bigint").alias("total"),
+    return join_on(inp.views, per_view, VIEW, "left").select(
+        *VIEW,
+        F.coalesce("stories", F.lit(0)).cast("bigint").alias("stories"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
     )
 
 
@@ -71,7 +70,7 @@ def planned_points_burnup(inp: StoryInputs, anchor: dt.date | None = None) -> Da
     running = Window.partitionBy(*VIEW).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     eligible = _eligible_views(inp)
     per_day = planned_points_per_day(inp)
-    per_day = per_day.join(eligible, _on(per_day, eligible, VIEW), "left_semi")
+    per_day = join_on(per_day, eligible, VIEW, "left_semi")
     series = per_day.select(
         *VIEW, "day", F.lit(False).alias("is_anchor"), F.sum("points").over(running).cast("bigint").alias("points_cum")
     )
@@ -84,7 +83,7 @@ def planned_points_burnup(inp: StoryInputs, anchor: dt.date | None = None) -> Da
 def _eligible_views(inp: StoryInputs) -> DataFrame:
     deadlines = plan_deadlines(inp).where(F.col("deadline").isNotNull())
     totals = total_points(inp).where(F.col("total") > 0)
-    return deadlines.join(totals, _on(deadlines, totals, VIEW), "inner").select(deadlines["phase"], deadlines["lake"])
+    return join_on(deadlines.select(*VIEW), totals.select(*VIEW), VIEW, "left_semi")
 
 
 def delivered_story_points(inp: StoryInputs) -> DataFrame:
@@ -128,11 +127,10 @@ def points_kpis(inp: StoryInputs, burnup: DataFrame | None = None) -> DataFrame:
     delivered = burnup.groupBy(*VIEW).agg(F.max("points_cum").alias("delivered"))
     totals = total_points(inp)
     deadlines = plan_deadlines(inp)
-    out = totals.join(delivered, _on(totals, delivered, VIEW), "left").select(
-        totals["phase"], totals["lake"], totals["total"],
-        F.coalesce(delivered["delivered"], F.lit(0)).cast("bigint").alias("delivered"),
+    out = join_on(totals.select(*VIEW, "total"), delivered, VIEW, "left").withColumn(
+        "delivered", F.coalesce("delivered", F.lit(0)).cast("bigint")
     )
-    out = out.join(deadlines, _on(out, deadlines, VIEW), "left").select(out["*"], deadlines["deadline"])
+    out = join_on(out, deadlines, VIEW, "left")
     return out.select(
         *VIEW, "total", "delivered",
         F.when(F.col("total") != 0, 100.0 * F.col("delivered") / F.col("total")).alias("pct"),

@@ -24,19 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
-from .views import VIEW, clean_plan, clean_snapshot, lake_views, plan_views, story_rows, view_keys
+from .views import VIEW, clean_plan, clean_snapshot, join_on, lake_views, plan_views, story_rows, view_keys
 
 STORY = [*VIEW, "story_id"]
 
 
-def _on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 class StoryInputs:
     """Cleaned snapshot and plan, shared by every story operator of one job."""
 
@@ -53,8 +45,7 @@ class StoryInputs:
     def subtask_views(self) -> DataFrame:
         """Subtask rows of planned stories in every view they belong to."""
         rows = lake_views(story_rows(self.snapshot, self.rules)).where(F.col("story_id").isNotNull())
-        ids = self.planned_ids()
-        return rows.join(ids, _on(rows, ids, STORY), "left_semi")
+        return join_on(rows, self.planned_ids(), STORY, "left_semi")
 
     def story_days(self) -> DataFrame:
         """One row per (view, planned story, update day) with the story's totals."""
@@ -65,8 +56,7 @@ class StoryInputs:
             F.bool_and("is_delivered").alias("all_delivered"),
             F.max("updated_at").alias("last_update"),
         )
-        ids = self.planned_ids()
-        per_day = per_day.join(ids, _on(per_day, ids, STORY), "left_semi")
+        per_day = join_on(per_day, self.planned_ids(), STORY, "left_semi")
         story = Window.partitionBy(*STORY)
         return per_day.withColumns({
             "n": F.sum("rows").over(story),
@@ -79,8 +69,8 @@ def planned_subtasks(inp: StoryInputs) -> DataFrame:
     """Subtasks of planned stories per view, each with its partial-credit weight."""
     rows = inp.subtask_views()
     sizes = inp.story_days().groupBy(*STORY).agg(F.first("n").alias("n"))
-    joined = rows.join(sizes, _on(rows, sizes, STORY), "inner").select(
-        rows["phase"], rows["lake"], rows["story_id"], "issue_key", "is_delivered", "updated_at", sizes["n"]
+    joined = join_on(rows, sizes, STORY, "inner").select(
+        *STORY, "issue_key", "is_delivered", "updated_at", "n"
     )
     weight = F.when(F.col("is_delivered") & F.col("updated_at").isNotNull(), 1.0 / F.col("n")).otherwise(0.0)
     return joined.withColumn("weight", weight)
@@ -162,11 +152,7 @@ def story_kpis(inp: StoryInputs, burnup: DataFrame | None = None) -> DataFrame:
     )
     burnup = story_burnup(inp) if burnup is None else burnup
     done = burnup.groupBy(*VIEW).agg(F.max("delivered_cum").alias("delivered"))
-    views = inp.views
-    out = (
-        views.join(plan, _on(views, plan, VIEW), "left").select(views["phase"], views["lake"], "total", "deadline")
-    )
-    out = out.join(done, _on(out, done, VIEW), "left").select(out["*"], done["delivered"])
+    out = join_on(join_on(inp.views, plan, VIEW, "left"), done, VIEW, "left")
     total = F.coalesce("total", F.lit(0)).cast("bigint")
     delivered = F.coalesce("delivered", F.lit(0)).cast("bigint")
     return out.select(

@@ -106,16 +106,19 @@ def story_rows(snapshot: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> Dat
     ).withColumn("updated_day", utc_day("updated_at"))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL (the all-lakes view has a NULL lake).
+
+    The right side's keys are renamed first, so tables derived from the same
+    inputs can be joined without ambiguity; the result keeps the left keys
+    and the right side's other columns.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = part if cond is None else cond & part
-    return cond
-
-
-def join_views(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
-    """Join two per-view tables on (phase, lake), where a NULL lake is a real key."""
-    on = null_safe_on(left, right, VIEW)
-    rest = [c for c in right.columns if c not in VIEW]
-    return left.join(right, on, how).select(*[left[c] for c in left.columns], *[right[c] for c in rest])
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in keys])
