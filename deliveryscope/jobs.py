@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_RULES, DeliveryRules
 from .operators import audits, forecast, issues, points, stories, subtasks
-from .session import prepare
+from .session import prepare, scratch_path
+from .streaming.issue_state import IssueStateStream
 from .plans import extraction, reports
 from .sources import snapshot_csv
 from .sources.tables import read_table
@@ -409,3 +410,29 @@ def delivery_dashboard_job(spark: SparkSession, base_dir: str, as_of: dt.datetim
     return reports.dashboard_summary(
         _snapshot(spark, base_dir), _plan(spark, base_dir), as_of, story_title, category, rules
     )
+
+
+# ---------------------------------------------------------------- streams
+
+def _run_issue_stream(spark: SparkSession, base_dir: str, rules: DeliveryRules) -> IssueStateStream:
+    """Run the issue-state stream over the stored export rows until all have arrived."""
+    prepare(spark)
+    stream = IssueStateStream(spark, scratch_path(spark, "issue-state"), rules)
+    query = stream.start(stream.source(base_dir, "tracker_issues.parquet"), available_now=True)
+    query.awaitTermination()
+    return stream
+
+
+def stream_issue_state_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Current state per issue, kept by the streaming upkeep."""
+    return _run_issue_stream(spark, base_dir, rules).current()
+
+
+def stream_daily_deliveries_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Delivered current issues per project and UTC day, kept by the streaming upkeep."""
+    return _run_issue_stream(spark, base_dir, rules).daily_deliveries()
+
+
+def stream_stale_alerts_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Stale open critical subtasks of the streamed current state."""
+    return _run_issue_stream(spark, base_dir, rules).stale_alerts()
