@@ -17,7 +17,7 @@ from .config import DEFAULT_RULES, DeliveryRules
 from .operators import audits, forecast, issues, points, stories, subtasks
 from .session import prepare, scratch_path
 from .streaming.issue_state import IssueStateStream
-from .plans import extraction, reports
+from .plans import backtest, extraction, reports
 from .sources import snapshot_csv
 from .sources.tables import read_table
 
@@ -436,3 +436,13 @@ def stream_daily_deliveries_job(spark: SparkSession, base_dir: str, rules: Deliv
 def stream_stale_alerts_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Stale open critical subtasks of the streamed current state."""
     return _run_issue_stream(spark, base_dir, rules).stale_alerts()
+
+
+def forecast_backtest_job(spark: SparkSession, base_dir: str, step_days: int = 7,
+                          rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Story forecasts replayed at weekly cut-offs, against the actual completion."""
+    prepare(spark)
+    return backtest.forecast_backtest(
+        _issues(spark, base_dir), _plan(spark, base_dir), read_table(spark, base_dir, "tracker_projects"),
+        step_days, rules,
+    )

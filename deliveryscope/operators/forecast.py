@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .points import plan_deadlines, points_burnup, total_points
-from .stories import StoryInputs, actual_to_date, story_burnup, story_kpis
+from .stories import StoryInputs, story_facts
 from .views import VIEW, join_on
 
 
@@ -42,40 +42,28 @@ def _slope(y: str, x: str) -> Column:
 
 # ---------------------------------------------------------------- stories
 
-def story_pace(inp: StoryInputs, burnup: DataFrame | None = None, kpis: DataFrame | None = None) -> DataFrame:
-    """Stories per burn-up row, fitted on the credited part of the burn-up."""
-    burnup = story_burnup(inp, keep_daily=True) if burnup is None else burnup
-    kpis = story_kpis(inp, burnup) if kpis is None else kpis
-    fit = actual_to_date(inp, burnup).groupBy(*VIEW).agg(
-        F.count(F.lit(1)).alias("m"),
-        F.max_by("partial_cum", "day").alias("last_cum"),
-        F.max("day").alias("last_fit_day"),
-        _slope("partial_cum", "idx").alias("slope"),
-    )
-    out = join_on(kpis.select(*VIEW, "deadline"), fit, VIEW, "left")
-    ok = F.col("m").isNotNull() & (F.col("last_cum") > 0) & F.col("deadline").isNotNull()
-    return out.select(
-        *VIEW,
+def _pace_columns() -> list[Column]:
+    ok = (F.col("m") > 0) & (F.col("last_cum") > 0) & F.col("deadline").isNotNull()
+    return [
         F.when(ok, F.when(F.col("m") > 1, F.col("slope")).otherwise(F.col("last_cum"))).otherwise(F.lit(0.0)).alias("pace"),
         F.when(ok, F.col("last_cum")).otherwise(F.lit(0.0)).alias("actual"),
         F.when(ok, F.col("last_fit_day")).alias("last_day"),
-        "deadline",
-    )
+    ]
+
+
+def story_pace(inp: StoryInputs, facts: DataFrame | None = None) -> DataFrame:
+    """Stories per burn-up row, fitted on the credited part of the burn-up."""
+    f = story_facts(inp) if facts is None else facts
+    return f.select(*VIEW, *_pace_columns(), "deadline")
 
 
-def story_summary(inp: StoryInputs) -> DataFrame:
+def story_summary(inp: StoryInputs, facts: DataFrame | None = None) -> DataFrame:
     """One row per view: KPIs, pace and the burn-up facts the forecast needs."""
-    burnup = story_burnup(inp, keep_daily=True)
-    kpis = story_kpis(inp, burnup)
-    pace = story_pace(inp, burnup, kpis)
-    # Totals are joined onto the burn-up rows, one view at a time.
-    tb = join_on(burnup.select(*VIEW, "day", "delivered_cum"), kpis.select(*VIEW, "total"), VIEW, "inner")
-    reach = tb.groupBy(*VIEW).agg(
-        F.min("day").alias("start"),
-        F.min(F.when(F.col("delivered_cum") >= F.col("total"), F.col("day"))).alias("first_full_day"),
+    f = story_facts(inp) if facts is None else facts
+    pct = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(100.0 * F.col("delivered") / F.col("total"))
+    return f.select(
+        *VIEW, "total", "delivered", pct.alias("pct"), "deadline", *_pace_columns(), "start", "first_full_day",
     )
-    out = join_on(kpis, pace.select(*VIEW, "pace", "actual", "last_day"), VIEW, "inner")
-    return join_on(out, reach, VIEW, "left")
 
 
 def story_projection(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:

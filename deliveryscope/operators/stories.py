@@ -93,27 +93,29 @@ def planned_per_day(inp: StoryInputs) -> DataFrame:
 
 
 def daily_story_series(inp: StoryInputs) -> DataFrame:
-    """Stories planned, delivered whole and delivered in part, per view and day."""
+    """Stories planned, delivered whole and delivered in part, per view and day.
+
+    Delivered and partial counts come from one aggregation over the story
+    day rows: a delivered story is counted on its row for the day of its
+    latest update, which is exactly one row per story.
+    """
     days = inp.story_days()
     planned = planned_per_day(inp).select(
         *VIEW, "day", "planned", F.lit(0).cast("bigint").alias("delivered"), F.lit(0.0).alias("partial")
     )
-    delivered = (
-        days.where(F.col("story_delivered") & F.col("delivered_at").isNotNull())
-        .groupBy(*STORY).agg(F.first("delivered_at").alias("delivered_at"))
-        .groupBy(*VIEW, F.to_date("delivered_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("delivered"))
-        .select(*VIEW, "day", F.lit(0).cast("bigint").alias("planned"), "delivered", F.lit(0.0).alias("partial"))
+    delivery_row = (
+        F.col("story_delivered") & F.col("delivered_at").isNotNull()
+        & (F.col("updated_day") == F.to_date("delivered_at"))
     )
-    partial = (
-        days.where(F.col("credited") > 0)
+    done = (
+        days.where(delivery_row | (F.col("credited") > 0))
         .groupBy(*VIEW, F.col("updated_day").alias("day"))
-        .agg(F.sum(F.col("credited") / F.col("n")).alias("partial"))
-        .select(*VIEW, "day", F.lit(0).cast("bigint").alias("planned"),
-                F.lit(0).cast("bigint").alias("delivered"), "partial")
+        .agg(F.count_if(delivery_row).alias("delivered"), F.sum(F.col("credited") / F.col("n")).alias("partial"))
+        .select(*VIEW, "day", F.lit(0).cast("bigint").alias("planned"), "delivered",
+                F.coalesce("partial", F.lit(0.0)).alias("partial"))
     )
     return (
-        planned.unionByName(delivered).unionByName(partial)
+        planned.unionByName(done)
         .groupBy(*VIEW, "day")
         .agg(F.sum("planned").alias("planned"), F.sum("delivered").alias("delivered"),
              F.sum("partial").alias("partial"))
@@ -145,18 +147,47 @@ def actual_to_date(inp: StoryInputs, burnup: DataFrame | None = None) -> DataFra
     )
 
 
-def story_kpis(inp: StoryInputs, burnup: DataFrame | None = None) -> DataFrame:
-    """Dated plan rows, whole stories delivered, percent and deadline, per view."""
-    plan = inp.plan_views.groupBy(*VIEW).agg(
-        F.count("due_date").alias("total"), F.max("due_date").alias("deadline")
+def story_facts(inp: StoryInputs, burnup: DataFrame | None = None) -> DataFrame:
+    """Everything the story headline and forecast need, one row per view, in one pass.
+
+    From the burn-up alone: the dated plan rows are the sum of ``planned``
+    and the deadline is the last day with plans; the fit rows are the days up
+    to the last day with partial credit.  Windows reuse the burn-up's
+    partitioning by view, so this adds no shuffle of its own.
+    """
+    b = story_burnup(inp, keep_daily=True) if burnup is None else burnup
+    view = Window.partitionBy(*VIEW)
+    ordered = view.orderBy("day")
+    b = b.withColumns({
+        "_total": F.sum("planned").over(view),
+        "_last_credit": F.max(F.when(F.col("partial") > 0, F.col("day"))).over(view),
+        "_idx": (F.row_number().over(ordered) - 1).cast("double"),
+    })
+    fit = F.col("day") <= F.col("_last_credit")
+    facts = b.groupBy(*VIEW).agg(
+        F.max("_total").alias("total"),
+        F.max(F.when(F.col("planned") > 0, F.col("day"))).alias("deadline"),
+        F.max("delivered_cum").alias("delivered"),
+        F.min("day").alias("start"),
+        F.min(F.when(F.col("delivered_cum") >= F.col("_total"), F.col("day"))).alias("first_full_day"),
+        F.count_if(fit).alias("m"),
+        F.max(F.when(F.col("day") == F.col("_last_credit"), F.col("partial_cum"))).alias("last_cum"),
+        F.max("_last_credit").alias("last_fit_day"),
+        F.regr_slope(F.when(fit, F.col("partial_cum")), F.when(fit, F.col("_idx"))).alias("slope"),
     )
-    burnup = story_burnup(inp) if burnup is None else burnup
-    done = burnup.groupBy(*VIEW).agg(F.max("delivered_cum").alias("delivered"))
-    out = join_on(join_on(inp.views, plan, VIEW, "left"), done, VIEW, "left")
-    total = F.coalesce("total", F.lit(0)).cast("bigint")
-    delivered = F.coalesce("delivered", F.lit(0)).cast("bigint")
-    return out.select(
-        *VIEW, total.alias("total"), delivered.alias("delivered"),
-        F.when(total == 0, F.lit(0.0)).otherwise(100.0 * delivered / total).alias("pct"),
+    out = join_on(inp.views, facts, VIEW, "left")
+    return out.withColumns({
+        "total": F.coalesce("total", F.lit(0)).cast("bigint"),
+        "delivered": F.coalesce("delivered", F.lit(0)).cast("bigint"),
+        "m": F.coalesce("m", F.lit(0)).cast("bigint"),
+    })
+
+
+def story_kpis(inp: StoryInputs, facts: DataFrame | None = None) -> DataFrame:
+    """Dated plan rows, whole stories delivered, percent and deadline, per view."""
+    f = story_facts(inp) if facts is None else facts
+    return f.select(
+        *VIEW, "total", "delivered",
+        F.when(F.col("total") == 0, F.lit(0.0)).otherwise(100.0 * F.col("delivered") / F.col("total")).alias("pct"),
         "deadline",
     )

@@ -52,18 +52,20 @@ def extract_tree(current: DataFrame, projects: DataFrame, extra_keys: tuple[str,
     )
     epics = current.where(F.col("issue_type") == "Epic").join(
         phases, F.col("project_key") == F.col("_p_project"), "inner"
-    ).select(*keys, F.col("issue_key").alias("_epic"), "phase")
-    stories = current.where(F.col("issue_type") == "Story").select(
+    ).select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("issue_key").alias("_epic"), "phase")
+    candidates = current.where(F.col("issue_type") == "Story").select(
         *keys, F.col("issue_key").alias("_story"), F.col("parent_key").alias("_story_parent")
     )
-    stories = stories.join(epics, [*keys_eq(stories, epics, keys), stories["_story_parent"] == epics["_epic"]], "inner")
-    stories = stories.select(*[stories[k] for k in keys], "_story", F.col("_story_parent").alias("epic_key"), "phase")
+    stories = candidates.join(epics, _all([F.col(k) == F.col(f"_e_{k}") for k in keys] + [F.col("_story_parent") == F.col("_epic")]))
+    stories = stories.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], "_story", F.col("_story_parent").alias("epic_key"), "phase"
+    )
     subs = current.select(
         *keys, "issue_key", "parent_key", "parent_summary", "summary", "status", "created_raw", "updated_raw"
     )
-    rows = subs.join(stories, [*keys_eq(subs, stories, keys), subs["parent_key"] == stories["_story"]], "inner")
+    rows = subs.join(stories, _all([F.col(k) == F.col(f"_s_{k}") for k in keys] + [F.col("parent_key") == F.col("_story")]))
     return rows.select(
-        *[subs[k] for k in keys],
+        *keys,
         "phase", "epic_key",
         F.col("parent_key").alias("story_key"),
         F.col("parent_summary").alias("story_title"),
@@ -76,8 +78,11 @@ def extract_tree(current: DataFrame, projects: DataFrame, extra_keys: tuple[str,
     )
 
 
-def keys_eq(left: DataFrame, right: DataFrame, keys: list[str]) -> list:
-    return [left[k] == right[k] for k in keys]
+def _all(conds: list) -> F.Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
 
 
 def extract_subtask_snapshot(issues: DataFrame, projects: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
