@@ -86,9 +86,8 @@ def story_projection(inp: StoryInputs, summary: DataFrame | None = None) -> Data
     )
 
 
-def story_forecast(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:
-    """Best, current and worst completion dates and the slip past the deadline."""
-    s = story_summary(inp) if summary is None else summary
+def with_story_forecast(summary: DataFrame, inp: StoryInputs) -> DataFrame:
+    """Add best, current and worst completion dates and the slip to story summary rows."""
     dec = inp.rules.credit_decimals
     running = (F.col("pace") > 0) & (F.round("actual", dec) < F.col("total"))
     finished = F.coalesce(F.col("delivered"), F.lit(0)) >= F.col("total")
@@ -99,11 +98,14 @@ def story_forecast(inp: StoryInputs, summary: DataFrame | None = None) -> DataFr
             F.when(running, F.date_add("last_day", need.cast("int")))
             .when(finished, F.col("first_full_day"))
         )
-    out = s.select(*VIEW, *[d.alias(n) for n, d in dates.items()], "deadline")
-    return out.select(
-        *VIEW, "best", "current", "worst",
-        F.datediff("current", "deadline").cast("bigint").alias("slip_days"),
-    )
+    out = summary.withColumns(dates)
+    return out.withColumn("slip_days", F.datediff("current", "deadline").cast("bigint"))
+
+
+def story_forecast(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:
+    """Best, current and worst completion dates and the slip past the deadline."""
+    s = story_summary(inp) if summary is None else summary
+    return with_story_forecast(s, inp).select(*VIEW, "best", "current", "worst", "slip_days")
 
 
 def s_curve(rows: DataFrame, start: str, deadline: str, total: str, midpoint: float, steepness: float) -> DataFrame:
@@ -193,19 +195,24 @@ def points_projection(inp: StoryInputs, summary: DataFrame | None = None) -> Dat
     )
 
 
+def with_points_forecast(summary: DataFrame, inp: StoryInputs) -> DataFrame:
+    """Add the best and worst point completion dates: the last day of those projections."""
+    dec = inp.rules.credit_decimals
+    left = F.greatest(F.datediff("deadline", "last_day"), F.lit(0)).cast("bigint")
+    dates = {}
+    for name, factor in inp.rules.scenarios:
+        if name not in ("best", "worst"):
+            continue
+        need = _need((F.col("total") - F.col("actual")).cast("double"), F.col("pace") * F.lit(float(factor)), dec)
+        last = F.date_add("last_day", F.least(need, left).cast("int"))
+        dates[name] = F.when(F.col("pace").isNotNull(), F.least(last, F.col("deadline")))
+    return summary.withColumns(dates)
+
+
 def points_forecast(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:
     """Best and worst point completion dates: the last day of those projections."""
     s = points_summary(inp) if summary is None else summary
-    last = _points_steps(s, inp).select(
-        *VIEW, "scenario",
-        F.least(F.date_add("last_day", F.col("last_step").cast("int")), F.col("deadline")).alias("day"),
-    )
-    wide = last.groupBy(*VIEW).agg(
-        F.max(F.when(F.col("scenario") == "best", F.col("day"))).alias("best"),
-        F.max(F.when(F.col("scenario") == "worst", F.col("day"))).alias("worst"),
-    )
-    views = s.select(*VIEW)
-    return join_on(views, wide, VIEW, "left")
+    return with_points_forecast(s, inp).select(*VIEW, "best", "worst")
 
 
 def expected_points_curve(inp: StoryInputs, anchor: dt.date | None = None, summary: DataFrame | None = None) -> DataFrame:

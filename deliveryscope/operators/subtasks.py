@@ -85,10 +85,15 @@ def progress_headline(snapshot: DataFrame, plan: DataFrame, as_of: dt.datetime |
 def cascade_filter(snapshot: DataFrame, phase: str, lake: str | None = None,
                    story_title: str | None = None, category: str | None = None) -> DataFrame:
     """Rows of one phase matching every set choice exactly; unset choices pass everything."""
-    out = clean_snapshot(snapshot).where(F.col("phase") == phase)
-    for column, value in (("lake", lake), ("story_title", story_title), ("category", category)):
-        if value is not None:
-            out = out.where(F.col(column) == value)
+    chosen = [(c, v) for c, v in (("lake", lake), ("story_title", story_title), ("category", category)) if v is not None]
+    # The same tests on the raw columns first, so that they reach the Parquet scan;
+    # they are repeated after cleaning, where 'N/A' and '' have become NULL.
+    raw = snapshot.where(F.col("phase") == phase)
+    for column, value in chosen:
+        raw = raw.where(F.col(column) == value)
+    out = clean_snapshot(raw)
+    for column, value in chosen:
+        out = out.where(F.col(column) == value)
     return out
 
 

@@ -80,11 +80,11 @@ def plan_views(plan: DataFrame, snapshot: DataFrame) -> DataFrame:
     to broadcast it once measured.
     """
     exploded = lake_views(plan, lake="lake", view="lake")
-    all_lakes = exploded.where(F.col("lake").isNull())
-    per_lake = exploded.where(F.col("lake").isNotNull()).join(
-        snapshot_lakes(snapshot), on=VIEW, how="left_semi"
-    )
-    return all_lakes.unionByName(per_lake)
+    known = snapshot_lakes(snapshot).withColumn("_known", F.lit(True))
+    # All-lakes rows (NULL lake) never match and are kept; lake rows need a snapshot lake.
+    return exploded.join(known, on=VIEW, how="left").where(
+        F.col("lake").isNull() | F.col("_known")
+    ).drop("_known")
 
 
 def view_keys(snapshot: DataFrame, plan: DataFrame | None = None) -> DataFrame:
@@ -96,14 +96,26 @@ def view_keys(snapshot: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     return all_lakes.unionByName(snapshot_lakes(snapshot))
 
 
+STORY_ROW_COLUMNS = ("story_id", "is_delivered", "updated_at")
+
+
 def story_rows(snapshot: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
-    """Snapshot rows with their story id, delivered flag and update instant."""
-    return snapshot.select(
-        "phase", "lake", "issue_key", "story_title", "status",
-        story_id_of_title("story_title").alias("story_id"),
-        is_delivered("status", rules).alias("is_delivered"),
-        parse_instant("updated_raw").alias("updated_at"),
-    ).withColumn("updated_day", utc_day("updated_at"))
+    """Snapshot rows with their story id, delivered flag and update instant.
+
+    Rows that already carry these three columns (computed once upstream,
+    before rows were multiplied) keep them.
+    """
+    if all(c in snapshot.columns for c in STORY_ROW_COLUMNS):
+        derived = [F.col(c) for c in STORY_ROW_COLUMNS]
+    else:
+        derived = [
+            story_id_of_title("story_title").alias("story_id"),
+            is_delivered("status", rules).alias("is_delivered"),
+            parse_instant("updated_raw").alias("updated_at"),
+        ]
+    return snapshot.select("phase", "lake", "issue_key", "story_title", "status", *derived).withColumn(
+        "updated_day", utc_day("updated_at")
+    )
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

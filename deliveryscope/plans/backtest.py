@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
+from ..functions import is_delivered, parse_instant, story_id_of_title, tag_lake
 from ..operators import forecast
-from ..operators.issues import flatten_issue_records, latest_rows
+from ..operators.issues import latest_rows
 from ..operators.stories import StoryInputs
-from ..operators.views import VIEW, join_on
+from ..operators.views import STORY_ROW_COLUMNS, VIEW, join_on
 from ..session import checkpoint_root
 from .extraction import SNAPSHOT_OUTPUT, extract_tree
 
@@ -31,14 +32,29 @@ _DAY = 86_400_000_000
 
 
 def _documents(rows: DataFrame) -> DataFrame:
-    return flatten_issue_records(
-        rows.withColumns({"created_raw": F.col("fields.created"), "updated_raw": F.col("fields.updated")}),
-        keep=("created_raw", "updated_raw", *[c for c in ("cutoff",) if c in rows.columns]),
+    """The columns the extraction tree reads, from raw issue rows, plus any carried columns."""
+    f = F.col("fields")
+    carried = [c for c in ("cutoff", "lake", *STORY_ROW_COLUMNS) if c in rows.columns]
+    return rows.select(
+        "issue_key",
+        f["project"]["key"].alias("project_key"),
+        f["issuetype"]["name"].alias("issue_type"),
+        f["summary"].alias("summary"),
+        f["status"]["name"].alias("status"),
+        f["parent"]["key"].alias("parent_key"),
+        f["parent"]["fields"]["summary"].alias("parent_summary"),
+        f["created"].alias("created_raw"),
+        f["updated"].alias("updated_raw"),
+        *carried,
     )
 
 
-def states_at_cutoffs(issues: DataFrame, step_days: int = 7) -> DataFrame:
-    """Each issue's state as known at every cut-off: one row per (issue, cut-off)."""
+def states_at_cutoffs(issues: DataFrame, step_days: int = 7, enrich=None) -> DataFrame:
+    """Each issue's state as known at every cut-off: one row per (issue, cut-off).
+
+    ``enrich`` may add columns to the distinct states before they are
+    multiplied across cut-offs, so per-row work is done once per state.
+    """
     step = step_days * _DAY
     bounds = issues.agg(
         F.unix_micros(F.date_trunc("day", F.min("fetched_at"))).alias("start"),
@@ -52,6 +68,8 @@ def states_at_cutoffs(issues: DataFrame, step_days: int = 7) -> DataFrame:
     ).select("issue_key", "fetched_at", "export_id", "page_no", "w.*")
     order = Window.partitionBy("issue_key").orderBy("fetched_at", "export_id", "page_no")
     rows = rows.withColumn("_next", F.lead("fetched_at").over(order))
+    if enrich is not None:
+        rows = enrich(rows)
     fetched = F.unix_micros("fetched_at")
     first_k = F.floor((fetched - start) / step).cast("bigint") + 1
     until_k = F.when(
@@ -64,6 +82,18 @@ def states_at_cutoffs(issues: DataFrame, step_days: int = 7) -> DataFrame:
     ).drop("_next", "_k")
 
 
+def _story_columns(states: DataFrame, rules: DeliveryRules) -> DataFrame:
+    """Lake, story id, delivered flag and update instant of a subtask's own state row."""
+    f = F.col("fields")
+    parent = f["parent"]["fields"]["summary"]
+    return states.withColumns({
+        "lake": tag_lake(parent),
+        "story_id": story_id_of_title(parent),
+        "is_delivered": is_delivered(f["status"]["name"], rules),
+        "updated_at": parse_instant(f["updated"]),
+    })
+
+
 def _story_outcome(snapshot: DataFrame, plan: DataFrame, rules: DeliveryRules) -> DataFrame:
     inp = StoryInputs(snapshot, plan, rules)
     summary = forecast.story_summary(inp)
@@ -80,8 +110,8 @@ def forecast_backtest(issues: DataFrame, plan: DataFrame, projects: DataFrame, s
     forecast was made.  Both are NULL while the plan is not complete.
     """
     checkpoint_root(issues.sparkSession)
-    past = _documents(states_at_cutoffs(issues, step_days))
-    snap = extract_tree(past, projects, extra_keys=("cutoff",), rules=rules)
+    past = _documents(states_at_cutoffs(issues, step_days, enrich=lambda d: _story_columns(d, rules)))
+    snap = extract_tree(past, projects, extra_keys=("cutoff",), rules=rules, carry=("lake", *STORY_ROW_COLUMNS))
     # The replayed snapshots feed many branches of the story plan; they are
     # written once to the checkpoint folder instead of being recomputed.
     snap = snap.withColumn("phase", F.concat_ws(_SEP, "phase", F.col("cutoff").cast("string"))).checkpoint()
@@ -89,7 +119,7 @@ def forecast_backtest(issues: DataFrame, plan: DataFrame, projects: DataFrame, s
     plan_at = plan.join(pairs, plan["phase"] == pairs["_base"], "inner").select(
         "plan_id", "title", "lake", "due_raw", F.col("_phase_at").alias("phase")
     )
-    replay = _story_outcome(snap.select(*SNAPSHOT_OUTPUT), plan_at, rules)
+    replay = _story_outcome(snap.select(*SNAPSHOT_OUTPUT, *STORY_ROW_COLUMNS), plan_at, rules)
     replay = replay.select(
         F.substring_index("phase", _SEP, 1).alias("phase"), "lake",
         F.substring_index("phase", _SEP, -1).cast("date").alias("cutoff"),

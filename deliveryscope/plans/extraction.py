@@ -39,12 +39,14 @@ def current_documents(issues: DataFrame) -> DataFrame:
 
 
 def extract_tree(current: DataFrame, projects: DataFrame, extra_keys: tuple[str, ...] = (),
-                 rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+                 rules: DeliveryRules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Subtask rows of every extracted project, one per (phase, subtask).
 
     ``current`` has one row per issue (and per ``extra_keys``) with
     ``issue_key, project_key, issue_type, summary, status, parent_key,
-    parent_summary, created_raw, updated_raw``.
+    parent_summary, created_raw, updated_raw``.  Columns named in ``carry``
+    are passed through from the subtask's row; a carried ``lake`` replaces
+    the one derived from the parent summary.
     """
     keys = list(extra_keys)
     phases = projects.where(F.col("phase").isNotNull()).select(
@@ -61,7 +63,7 @@ def extract_tree(current: DataFrame, projects: DataFrame, extra_keys: tuple[str,
         *[F.col(k).alias(f"_s_{k}") for k in keys], "_story", F.col("_story_parent").alias("epic_key"), "phase"
     )
     subs = current.select(
-        *keys, "issue_key", "parent_key", "parent_summary", "summary", "status", "created_raw", "updated_raw"
+        *keys, "issue_key", "parent_key", "parent_summary", "summary", "status", "created_raw", "updated_raw", *carry
     )
     rows = subs.join(stories, _all([F.col(k) == F.col(f"_s_{k}") for k in keys] + [F.col("parent_key") == F.col("_story")]))
     return rows.select(
@@ -69,12 +71,13 @@ def extract_tree(current: DataFrame, projects: DataFrame, extra_keys: tuple[str,
         "phase", "epic_key",
         F.col("parent_key").alias("story_key"),
         F.col("parent_summary").alias("story_title"),
-        tag_lake("parent_summary").alias("lake"),
+        (F.col("lake") if "lake" in carry else tag_lake("parent_summary")).alias("lake"),
         "issue_key",
         F.col("summary").alias("title"),
         "status", "created_raw", "updated_raw",
         F.lit(0).cast("int").alias("subtask_count"),
         classify_title("summary", rules).alias("category"),
+        *[c for c in carry if c != "lake"],
     )
 
 

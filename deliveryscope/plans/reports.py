@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..operators import forecast, points, stories, subtasks
 from ..operators.stories import StoryInputs
+from ..functions import is_closed, is_in_progress, parse_created
 from ..operators.views import VIEW, clean_snapshot, join_on, lake_views
 
 
@@ -43,15 +44,29 @@ def _filtered(snapshot: DataFrame, story_title: str | None, category: str | None
 
 def overview_summary(snapshot: DataFrame, as_of: dt.datetime | None = None,
                      rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
-    """Subtask KPIs, critical counters and the stale count per view."""
-    kpis = subtasks.subtask_kpis(snapshot, rules)
-    counters = subtasks.category_counters(snapshot, rules)
+    """Subtask KPIs, critical counters and the stale count per view, in one aggregation."""
+    as_of = rules.default_as_of if as_of is None else as_of
+    rows = lake_views(clean_snapshot(snapshot).select("phase", "lake", "status", "category", "created_raw"))
+    closed = is_closed("status", rules)
+    micros = F.timestamp_diff("MICROSECOND", parse_created("created_raw"), F.lit(as_of).cast("timestamp_ntz"))
     stale = (
-        lake_views(subtasks.critical_subtask_age(snapshot, as_of, rules).where(F.col("days_open") > rules.stale_after_days))
-        .groupBy(*VIEW).agg(F.count(F.lit(1)).alias("stale"))
+        ~closed & F.col("category").isin(*rules.critical_categories)
+        & (F.floor(micros / F.lit(86_400_000_000)) > rules.stale_after_days)
+    )
+    agg = rows.groupBy(*VIEW).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(closed).alias("closed"),
+        F.count_if(is_in_progress("status", rules)).alias("in_progress"),
+        F.count_if(F.col("category") == rules.story_bug_label).alias("story_bugs"),
+        F.count_if(F.col("category").contains(rules.business_rule_label)).alias("business_rules"),
+        F.count_if(F.coalesce(stale, F.lit(False))).alias("stale"),
+    )
+    return agg.select(
+        *VIEW, "total", "closed", (F.col("total") - F.col("closed")).alias("pending"), "in_progress",
+        (100.0 * F.col("closed") / F.col("total")).alias("pct_closed"),
+        (100.0 * (F.col("total") - F.col("closed")) / F.col("total")).alias("pct_pending"),
+        "story_bugs", "business_rules", "stale",
     )
-    out = join_on(join_on(kpis, counters, VIEW, "left"), stale, VIEW, "left")
-    return out.withColumn("stale", F.coalesce("stale", F.lit(0)).cast("bigint"))
 
 
 def run_overview_report(snapshot: DataFrame, out_dir: str, as_of: dt.datetime | None = None,
@@ -78,8 +93,7 @@ STORY_REPORT_COLUMNS = [
 def story_report_summary(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:
     """KPIs, pace and forecast dates of the story burn-up per view."""
     s = forecast.story_summary(inp) if summary is None else summary
-    f = forecast.story_forecast(inp, s)
-    return join_on(s, f, VIEW, "inner").select(*STORY_REPORT_COLUMNS)
+    return forecast.with_story_forecast(s, inp).select(*STORY_REPORT_COLUMNS)
 
 
 def run_story_report(inp: StoryInputs, out_dir: str) -> DataFrame:
@@ -104,8 +118,7 @@ POINTS_REPORT_COLUMNS = [*VIEW, "total", "delivered", "pct", "deadline", "pace",
 def points_report_summary(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:
     """KPIs, pace and forecast dates of the point burn-up per view."""
     s = forecast.points_summary(inp) if summary is None else summary
-    f = forecast.points_forecast(inp, s)
-    out = join_on(s, f, VIEW, "inner").select(
+    out = forecast.with_points_forecast(s, inp).select(
         *VIEW, "total", F.col("actual").alias("delivered"),
         F.when(F.col("total") != 0, 100.0 * F.col("actual") / F.col("total")).alias("pct"),
         "deadline", "pace", "best", "worst",
@@ -135,16 +148,18 @@ def dashboard_summary(snapshot: DataFrame, plan: DataFrame, as_of: dt.datetime |
                       rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """One row per phase and lake view with every headline of the dashboard."""
     scoped = _filtered(snapshot, story_title, category)
+    full = StoryInputs(snapshot, plan, rules)
+    narrowed = full if story_title is None and category is None else StoryInputs(scoped, plan, rules)
     overview = overview_summary(scoped, as_of, rules)
-    story = story_report_summary(StoryInputs(snapshot, plan, rules))
-    pts = points_report_summary(StoryInputs(scoped, plan, rules))
+    story = story_report_summary(full)
+    pts = points_report_summary(narrowed)
     headline = subtasks.progress_headline(snapshot, plan, as_of, rules)
 
     story = story.select(*VIEW, *[F.col(c).alias(f"story_{c}") for c in STORY_REPORT_COLUMNS[2:]])
     pts = pts.select(*VIEW, *[F.col(c).alias(f"points_{c}") for c in POINTS_REPORT_COLUMNS[2:]])
-    views = story.select(*VIEW).unionByName(overview.select(*VIEW)).unionByName(pts.select(*VIEW)).distinct()
-    out = views
-    for part in (overview, story, pts):
+    # The story views (every phase of either table, every snapshot lake) cover the others.
+    out = story
+    for part in (overview, pts):
         out = join_on(out, part, VIEW, "left")
     return out.join(headline, "phase", "left")
 
