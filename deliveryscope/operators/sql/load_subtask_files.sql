@@ -31,7 +31,7 @@ parsed AS (
          END AS f
   FROM recs r JOIN hdr h ON r.file_name = h.file_name
 ),
-verdict AS (
+checked AS (
   SELECT *,
          CASE WHEN NOT header_ok THEN 'bad_header'
               WHEN f IS NULL THEN 'malformed_quotes'
@@ -54,7 +54,7 @@ repaired AS (
          list_concat(p[1:5], [CASE WHEN starts_with(mid, '"') AND ends_with(mid, '"') AND length(mid) >= 2 THEN substr(mid, 2, length(mid) - 2) ELSE mid END], p[n - 4:n]) AS f
   FROM rp2
 )
-SELECT file_name, line_no, 'quoted' AS source, CASE WHEN f[1] IN ('N/A', '') THEN NULL ELSE f[1] END AS epic_key, CASE WHEN f[2] IN ('N/A', '') THEN NULL ELSE f[2] END AS story_key, CASE WHEN f[3] IN ('N/A', '') THEN NULL ELSE f[3] END AS story_title, CASE WHEN f[4] IN ('N/A', '') THEN NULL ELSE f[4] END AS lake, CASE WHEN f[5] IN ('N/A', '') THEN NULL ELSE f[5] END AS issue_key, CASE WHEN f[6] IN ('N/A', '') THEN NULL ELSE f[6] END AS title, CASE WHEN f[7] IN ('N/A', '') THEN NULL ELSE f[7] END AS status, CASE WHEN f[8] IN ('N/A', '') THEN NULL ELSE f[8] END AS created_raw, CASE WHEN f[9] IN ('N/A', '') THEN NULL ELSE f[9] END AS updated_raw, CASE WHEN regexp_matches(CASE WHEN f[10] IN ('N/A', '') THEN NULL ELSE f[10] END, '^[+-]?\d+$') THEN try_cast(CASE WHEN f[10] IN ('N/A', '') THEN NULL ELSE f[10] END AS INTEGER) END AS subtask_count, CASE WHEN f[11] IN ('N/A', '') THEN NULL ELSE f[11] END AS category FROM verdict WHERE reason IS NULL
+SELECT file_name, line_no, 'quoted' AS source, CASE WHEN f[1] IN ('N/A', '') THEN NULL ELSE f[1] END AS epic_key, CASE WHEN f[2] IN ('N/A', '') THEN NULL ELSE f[2] END AS story_key, CASE WHEN f[3] IN ('N/A', '') THEN NULL ELSE f[3] END AS story_title, CASE WHEN f[4] IN ('N/A', '') THEN NULL ELSE f[4] END AS lake, CASE WHEN f[5] IN ('N/A', '') THEN NULL ELSE f[5] END AS issue_key, CASE WHEN f[6] IN ('N/A', '') THEN NULL ELSE f[6] END AS title, CASE WHEN f[7] IN ('N/A', '') THEN NULL ELSE f[7] END AS status, CASE WHEN f[8] IN ('N/A', '') THEN NULL ELSE f[8] END AS created_raw, CASE WHEN f[9] IN ('N/A', '') THEN NULL ELSE f[9] END AS updated_raw, CASE WHEN regexp_matches(CASE WHEN f[10] IN ('N/A', '') THEN NULL ELSE f[10] END, '^[+-]?\d+$') THEN try_cast(CASE WHEN f[10] IN ('N/A', '') THEN NULL ELSE f[10] END AS INTEGER) END AS subtask_count, CASE WHEN f[11] IN ('N/A', '') THEN NULL ELSE f[11] END AS category FROM checked WHERE reason IS NULL
 UNION ALL
 SELECT r.file_name, r.line_no, 'repaired', CASE WHEN r.f[1] IN ('N/A', '') THEN NULL ELSE r.f[1] END AS epic_key, CASE WHEN r.f[2] IN ('N/A', '') THEN NULL ELSE r.f[2] END AS story_key, CASE WHEN r.f[3] IN ('N/A', '') THEN NULL ELSE r.f[3] END AS story_title, CASE WHEN r.f[4] IN ('N/A', '') THEN NULL ELSE r.f[4] END AS lake, CASE WHEN r.f[5] IN ('N/A', '') THEN NULL ELSE r.f[5] END AS issue_key, CASE WHEN r.f[6] IN ('N/A', '') THEN NULL ELSE r.f[6] END AS title, CASE WHEN r.f[7] IN ('N/A', '') THEN NULL ELSE r.f[7] END AS status, CASE WHEN r.f[8] IN ('N/A', '') THEN NULL ELSE r.f[8] END AS created_raw, CASE WHEN r.f[9] IN ('N/A', '') THEN NULL ELSE r.f[9] END AS updated_raw, CASE WHEN regexp_matches(CASE WHEN r.f[10] IN ('N/A', '') THEN NULL ELSE r.f[10] END, '^[+-]?\d+$') THEN try_cast(CASE WHEN r.f[10] IN ('N/A', '') THEN NULL ELSE r.f[10] END AS INTEGER) END AS subtask_count, CASE WHEN r.f[11] IN ('N/A', '') THEN NULL ELSE r.f[11] END AS category
-FROM repaired r JOIN verdict v ON r.file_name = v.file_name AND r.line_no = v.line_no WHERE v.reason = 'too_many_fields'
+FROM repaired r JOIN checked v ON r.file_name = v.file_name AND r.line_no = v.line_no WHERE v.reason = 'too_many_fields'

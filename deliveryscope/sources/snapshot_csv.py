@@ -115,7 +115,7 @@ def parse_quoted_records(lines: DataFrame) -> DataFrame:
 
 
 def classify_quoted_records(lines: DataFrame) -> DataFrame:
-    """Every record with a verdict: ``reason`` is NULL when accepted."""
+    """Every record with its outcome: ``reason`` is NULL when accepted."""
     recs = parse_quoted_records(lines)
     skip = (F.col("line_no") == F.col("_hline")) | (F.col("record") == "") | (F.col("record") == HEADER_TEXT)
     n = F.size("fields")
@@ -165,11 +165,11 @@ def load_subtask_files(lines: DataFrame) -> DataFrame:
     every other reject stays in quarantine.  Each (file, first line)
     appears at most once.
     """
-    verdicts = classify_quoted_records(lines)
-    quoted = verdicts.where(F.col("reason").isNull()).select(
+    checked = classify_quoted_records(lines)
+    quoted = checked.where(F.col("reason").isNull()).select(
         "file_name", "line_no", F.lit("quoted").alias("source"), *_typed_row(F.col("fields"))
     )
-    ragged = verdicts.where(F.col("reason") == "too_many_fields").select("file_name", "line_no")
+    ragged = checked.where(F.col("reason") == "too_many_fields").select("file_name", "line_no")
     repaired = repair_ragged_csv(lines).join(ragged, ["file_name", "line_no"], "left_semi").select(
         "file_name", "line_no", F.lit("repaired").alias("source"), *SNAPSHOT_COLUMNS
     )
@@ -178,10 +178,10 @@ def load_subtask_files(lines: DataFrame) -> DataFrame:
 
 def quarantine_loaded(lines: DataFrame) -> DataFrame:
     """Records ``load_subtask_files`` leaves out, with their reason."""
-    verdicts = quarantine_quoted(lines)
+    checked = quarantine_quoted(lines)
     repaired = repair_ragged_csv(lines).select("file_name", "line_no")
-    recovered = verdicts.where(F.col("reason") == "too_many_fields").join(repaired, ["file_name", "line_no"], "left_semi")
-    return verdicts.join(recovered.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    recovered = checked.where(F.col("reason") == "too_many_fields").join(repaired, ["file_name", "line_no"], "left_semi")
+    return checked.join(recovered.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
 
 
 def append_snapshot(loaded: DataFrame, table_path: str, quarantine: DataFrame | None = None,
