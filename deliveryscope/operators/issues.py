@@ -13,11 +13,12 @@ shuffle, so a hot issue never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import classify_title, is_closed, is_delivered, parse_created, parse_instant, strip_ws
+from .ordered import number_rows, prefix_aggregate, previous_values
 
 CURRENT_COLUMNS = [
     "issue_key", "issue_id", "project_key", "issue_type", "summary", "status", "created_at", "updated_at",
@@ -120,20 +121,21 @@ def status_transitions(issues: DataFrame) -> DataFrame:
     """Every observed change of status per issue, in fetch order.
 
     Repeated rows are collapsed first, so an issue's history holds one row
-    per fetch; the ordered window then runs over that history.
+    per fetch.  The previous row and the numbering come from a globally
+    sorted pass (``ordered``), so even an issue fetched a very large number
+    of times is spread over many tasks.
     """
     hist = issues.select(
         "issue_key", "fetched_at", "export_id", "page_no", F.col("fields.status.name").alias("status")
     ).where(F.col("status").isNotNull()).distinct()
-    order = Window.partitionBy("issue_key").orderBy("fetched_at", "export_id", "page_no")
-    hist = hist.withColumns({
-        "from_status": F.lag("status").over(order), "seen_from": F.lag("fetched_at").over(order),
-    })
-    changes = hist.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
-    seq = Window.partitionBy("issue_key").orderBy("fetched_at", "export_id", "page_no")
-    return changes.select(
-        "issue_key", F.row_number().over(seq).cast("bigint").alias("seq"), "from_status",
-        F.col("status").alias("to_status"), "seen_from", F.col("fetched_at").alias("seen_to"),
+    order = [F.col("fetched_at").asc(), F.col("export_id").asc(), F.col("page_no").asc(), F.col("status").asc()]
+    hist = previous_values(hist, ["issue_key"], order, ["status", "fetched_at"])
+    changes = hist.where(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))
+    numbered = number_rows(changes, ["issue_key"], order, "seq")
+    return numbered.select(
+        "issue_key", "seq", F.col("prev_status").alias("from_status"),
+        F.col("status").alias("to_status"), F.col("prev_fetched_at").alias("seen_from"),
+        F.col("fetched_at").alias("seen_to"),
     )
 
 
@@ -157,11 +159,13 @@ def cycle_time(issues: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataF
 def late_row_audit(issues: DataFrame) -> DataFrame:
     """Per export run: rows that landed after a newer copy of the same issue had landed."""
     rows = issues.select("issue_key", "export_id", "fetched_at", "ingested_at")
-    newer = (
-        Window.partitionBy("issue_key").orderBy(F.unix_micros("fetched_at"))
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    rows = rows.withColumn("newer_landed", F.min("ingested_at").over(newer))
+    # Earliest landing among the copies fetched later: a running minimum over
+    # one row per fetch time, taken newest first, excluding the fetch itself.
+    per_fetch = rows.groupBy("issue_key", "fetched_at").agg(F.min("ingested_at").alias("landed"))
+    newer = prefix_aggregate(
+        per_fetch, ["issue_key"], [F.col("fetched_at").desc()], "landed", "min", "newer_landed", include_current=False
+    ).drop("landed")
+    rows = rows.join(newer, ["issue_key", "fetched_at"], "left")
     late = F.coalesce(F.col("newer_landed") < F.col("ingested_at"), F.lit(False))
     delay = (F.unix_micros("ingested_at") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)
     return rows.groupBy("export_id").agg(

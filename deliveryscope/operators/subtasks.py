@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import is_closed, is_delivered, is_in_progress, parse_created, parse_due
-from .ranking import number_rows
+from .ordered import number_rows
 from .views import VIEW, clean_snapshot, lake_views, with_status_flags
 
 
@@ -108,8 +108,9 @@ def filter_options(snapshot: DataFrame) -> DataFrame:
     titles = per_choice.select("phase", F.lit("story_title").alias("facet"), "lake_choice", F.col("story_title").alias("value"))
     cats = per_choice.select("phase", F.lit("category").alias("facet"), "lake_choice", F.col("category").alias("value"))
     options = lakes.unionByName(titles).unionByName(cats).where(F.col("value").isNotNull()).distinct()
-    rank = Window.partitionBy("phase", "facet", "lake_choice").orderBy("value")
-    return options.withColumn("rank", F.row_number().over(rank).cast("int"))
+    # A phase can offer very many titles; ranks come from a globally sorted pass.
+    ranked = number_rows(options, ["phase", "facet", "lake_choice"], [F.col("value").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def critical_subtask_age(snapshot: DataFrame, as_of: dt.datetime | None = None,

@@ -15,13 +15,14 @@ the whole story pipeline on (phase, cut-off).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import is_delivered, parse_instant, story_id_of_title, tag_lake
 from ..operators import forecast
 from ..operators.issues import latest_rows
+from ..operators.ordered import previous_values
 from ..operators.stories import StoryInputs
 from ..operators.views import STORY_ROW_COLUMNS, VIEW, join_on
 from ..session import checkpoint_root
@@ -66,8 +67,10 @@ def states_at_cutoffs(issues: DataFrame, step_days: int = 7, enrich=None) -> Dat
     rows = issues.groupBy("issue_key", "fetched_at", "export_id", "page_no").agg(
         F.max(F.struct("issue_id", "ingested_at", "fields")).alias("w")
     ).select("issue_key", "fetched_at", "export_id", "page_no", "w.*")
-    order = Window.partitionBy("issue_key").orderBy("fetched_at", "export_id", "page_no")
-    rows = rows.withColumn("_next", F.lead("fetched_at").over(order))
+    newest_first = [F.col("fetched_at").desc(), F.col("export_id").desc(), F.col("page_no").desc()]
+    rows = previous_values(rows, ["issue_key"], newest_first, ["fetched_at"], prefix="_next_").withColumnRenamed(
+        "_next_fetched_at", "_next"
+    )
     if enrich is not None:
         rows = enrich(rows)
     fetched = F.unix_micros("fetched_at")

@@ -18,11 +18,12 @@ failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import NA_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_HEADER
 from ..functions import strip_ws
+from ..operators.ordered import prefix_aggregate
 
 HEADER_TEXT = ",".join(SNAPSHOT_HEADER)
 _BOM = "\ufeff"
@@ -52,11 +53,14 @@ def read_snapshot_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
 
 
 def _without_bom(lines: DataFrame) -> DataFrame:
+    """Lines with the byte-order mark dropped from each file's first line, and ``_first`` set there."""
     # Rows equal in (file_name, line_no) are copies of one line.
     lines = lines.dropDuplicates(["file_name", "line_no"])
-    first = F.col("line_no") == F.min("line_no").over(Window.partitionBy("file_name"))
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("_first_no"))
+    lines = lines.join(firsts, "file_name").withColumn("_first", F.col("line_no") == F.col("_first_no")).drop("_first_no")
     return lines.withColumn(
-        "line", F.when(first & F.col("line").startswith(_BOM), F.expr("substring(line, 2)")).otherwise(F.col("line"))
+        "line", F.when(F.col("_first") & F.col("line").startswith(_BOM), F.expr("substring(line, 2)"))
+        .otherwise(F.col("line"))
     )
 
 
@@ -89,14 +93,14 @@ def parse_quoted_records(lines: DataFrame) -> DataFrame:
     well-formed CSV) and ``header_ok`` of its file.
     """
     lines = _without_bom(lines.select("file_name", "line_no", "line"))
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    in_file = [F.col("line_no").asc()]
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    lines = lines.withColumn("_q", quotes)
-    lines = lines.withColumn("_before", F.coalesce(F.sum("_q").over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    starts = (F.col("_before") % 2) == 0
-    lines = lines.withColumn("record_no", F.max(F.when(starts, F.col("line_no"))).over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
-    lines = lines.withColumn("_first", F.min("line_no").over(Window.partitionBy("file_name")))
-    header = lines.where(F.col("line_no") == F.col("_first")).select(
+    lines = prefix_aggregate(lines.withColumn("_q", quotes), ["file_name"], in_file, "_q", "sum", "_before",
+                             include_current=False)
+    starts = (F.coalesce(F.col("_before"), F.lit(0)) % 2) == 0
+    lines = prefix_aggregate(lines.withColumn("_start", F.when(starts, F.col("line_no"))), ["file_name"], in_file,
+                             "_start", "max", "record_no")
+    header = lines.where(F.col("_first")).select(
         F.col("file_name").alias("_hf"), (F.col("line") == HEADER_TEXT).alias("header_ok"),
         F.col("line_no").alias("_hline"),
     )

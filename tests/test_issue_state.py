@@ -108,7 +108,7 @@ def test_late_row_never_replaces_newer_state(spark, tmp_path):
 def test_number_rows_splits_a_hot_group(spark):
     from pyspark.sql import Window
 
-    from deliveryscope.operators.ranking import number_rows
+    from deliveryscope.operators.ordered import number_rows
 
     df = spark.range(0, 3000).select(
         F.when(F.col("id") < 2500, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("g"),
@@ -118,3 +118,25 @@ def test_number_rows_splits_a_hot_group(spark):
     got = number_rows(df, ["g"], order)
     want = df.withColumn("row_no", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert rows(got.select("g", "id", "row_no")) == rows(want.select("g", "id", "row_no"))
+
+
+def test_prefix_aggregates_and_previous_values_across_partitions(spark):
+    from pyspark.sql import Window
+
+    from deliveryscope.operators.ordered import prefix_aggregate, previous_values
+
+    df = spark.range(0, 2000).select(
+        F.when(F.col("id") < 1500, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 5).cast("string"))).alias("k"),
+        F.col("id").alias("t"), ((F.col("id") * 7919) % 13).alias("v"),
+    )
+    order = [F.col("t").asc()]
+    w = Window.partitionBy("k").orderBy("t")
+    for how, fn in (("sum", F.sum), ("max", F.max), ("min", F.min)):
+        for inclusive in (True, False):
+            got = prefix_aggregate(df, ["k"], order, "v", how, "agg", include_current=inclusive)
+            frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+            want = df.withColumn("agg", fn("v").over(frame))
+            assert rows(got.select("k", "t", "agg")) == rows(want.select("k", "t", "agg")), (how, inclusive)
+    got = previous_values(df, ["k"], order, ["t", "v"])
+    want = df.withColumns({"prev_t": F.lag("t").over(w), "prev_v": F.lag("v").over(w)})
+    assert rows(got.select("k", "t", "prev_t", "prev_v")) == rows(want.select("k", "t", "prev_t", "prev_v"))
