@@ -446,3 +446,21 @@ def forecast_backtest_job(spark: SparkSession, base_dir: str, step_days: int = 7
         _issues(spark, base_dir), _plan(spark, base_dir), read_table(spark, base_dir, "tracker_projects"),
         step_days, rules,
     )
+
+
+# ---------------------------------------------------------------- further delivery views
+
+def weekly_throughput_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Subtasks and story points delivered per view and week."""
+    return points.weekly_throughput(_story_inputs(spark, base_dir, rules))
+
+
+def epic_progress_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Stories, subtasks and delivered subtasks per phase and epic."""
+    return subtasks.epic_progress(_snapshot(spark, base_dir), rules)
+
+
+def plan_slippage_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Finish date against planned date for every plan line of a delivered story."""
+    inp = _story_inputs(spark, base_dir, rules)
+    return audits.plan_slippage(_plan(spark, base_dir), stories.delivered_stories(inp))

@@ -134,3 +134,18 @@ def plan_duplicate_ids(plan: DataFrame) -> DataFrame:
 def normalized_ids(df: DataFrame, column: str) -> DataFrame:
     """Add ``story_id`` normalised from any tag column."""
     return df.withColumn("story_id", normalize_story_id(column))
+
+
+def plan_slippage(plan: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Days each plan line's story finished after (or, negative, before) its planned date.
+
+    ``delivered`` has one row per (phase, lake, story_id) of stories
+    delivered whole; the all-lakes view (lake NULL) is used, so lakes do not
+    matter.  One row per plan line whose story is delivered, repeats kept.
+    """
+    done = delivered.where(F.col("lake").isNull()).select("phase", "story_id", "delivered_day")
+    lines = clean_plan(plan).where(F.col("story_id").isNotNull())
+    return lines.join(done, ["phase", "story_id"], "inner").select(
+        "phase", "plan_id", "story_id", "lake", "due_date", "delivered_day",
+        F.datediff("delivered_day", "due_date").cast("bigint").alias("slip_days"),
+    )

@@ -136,3 +136,29 @@ def points_kpis(inp: StoryInputs, burnup: DataFrame | None = None) -> DataFrame:
         F.when(F.col("total") != 0, 100.0 * F.col("delivered") / F.col("total")).alias("pct"),
         "deadline",
     )
+
+
+def weekly_throughput(inp: StoryInputs) -> DataFrame:
+    """Subtasks and story points delivered per view and week (weeks start on Monday, UTC).
+
+    Subtasks count on the UTC week of their last update when delivered;
+    points count on the week their story title was delivered whole.  Both
+    come from snapshot rows alone, planned or not.
+    """
+    rows = lake_views(inp.snapshot.select(
+        "phase", "lake",
+        is_delivered("status", inp.rules).alias("is_delivered"),
+        parse_instant("updated_raw").alias("updated_at"),
+    )).where(F.col("is_delivered") & F.col("updated_at").isNotNull())
+    subtasks = rows.select(
+        *VIEW, F.date_trunc("week", "updated_at").cast("date").alias("week"),
+        F.lit(1).cast("bigint").alias("subtasks_delivered"), F.lit(0).cast("bigint").alias("points_delivered"),
+    )
+    pts = delivered_story_points(inp).select(
+        *VIEW, F.date_trunc("week", "delivered_at").cast("date").alias("week"),
+        F.lit(0).cast("bigint").alias("subtasks_delivered"), F.col("points").alias("points_delivered"),
+    )
+    return subtasks.unionByName(pts).groupBy(*VIEW, "week").agg(
+        F.sum("subtasks_delivered").cast("bigint").alias("subtasks_delivered"),
+        F.sum("points_delivered").cast("bigint").alias("points_delivered"),
+    )

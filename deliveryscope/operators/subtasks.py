@@ -179,3 +179,19 @@ def detail_listing(snapshot: DataFrame, order_by: str = "issue_key") -> DataFram
         order.append(F.col("issue_key").asc_nulls_first())
     order += [F.col(c).asc_nulls_first() for c in rest]
     return number_rows(rows, ["phase"], order).select("phase", "row_no", *cols)
+
+
+def epic_progress(snapshot: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Stories and subtasks per phase and epic, with delivered and closed subtasks.
+
+    Shows which epic holds delivery back.  Subtasks without an epic are
+    left out; repeated rows count each time.
+    """
+    rows = clean_snapshot(snapshot).where(F.col("epic_key").isNotNull())
+    agg = rows.groupBy("phase", "epic_key").agg(
+        F.count_distinct("story_key").alias("stories"),
+        F.count(F.lit(1)).alias("subtasks"),
+        F.count_if(is_delivered("status", rules)).alias("delivered"),
+        F.count_if(is_closed("status", rules)).alias("closed"),
+    )
+    return agg.withColumn("pct_delivered", 100.0 * F.col("delivered") / F.col("subtasks"))
