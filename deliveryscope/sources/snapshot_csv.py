@@ -241,11 +241,17 @@ def subtask_csv_records(snapshot: DataFrame) -> DataFrame:
 
 
 def write_subtask_csv(snapshot: DataFrame, out_dir: str) -> None:
-    """Write one CSV file per phase under ``out_dir/phase=<phase>/``, replacing earlier ones."""
+    """Write one CSV file per phase under ``out_dir/phase=<phase>/``.
+
+    Each phase written replaces that phase's earlier file; phases not in
+    ``snapshot`` are left as they are.  A phase's records go to one task so
+    that its file is a single CSV with the header first.
+    """
     records = subtask_csv_records(snapshot)
     (
         records.repartition("phase")
         .sortWithinPartitions("phase", F.col("is_header").desc())
         .select("phase", "record")
-        .write.mode("overwrite").partitionBy("phase").text(out_dir)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("phase").text(out_dir)
     )

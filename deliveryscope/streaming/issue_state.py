@@ -73,6 +73,8 @@ class IssueStateStream:
         self.root = root.rstrip("/")
         self.changes = f"{self.root}/changes"
         self.deliveries = f"{self.root}/delivery_deltas"
+        self.base = f"{self.root}/base_state"
+        self.base_deliveries = f"{self.root}/base_deliveries"
         self.checkpoint = f"{self.root}/_checkpoint"
 
     # ------------------------------------------------------------ writing
@@ -112,13 +114,8 @@ class IssueStateStream:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(self.changes)
         )
-        log = self.spark.read.parquet(self.changes)
-        now = log.where(F.col("batch") == batch_id).drop("batch")
-        prior = (
-            log.where(F.col("batch") < batch_id)
-            .join(now.select("issue_key"), "issue_key", "left_semi")
-            .groupBy("issue_key").agg(_winner()).select("issue_key", "w.*")
-        )
+        now = self.spark.read.parquet(self.changes).where(F.col("batch") == batch_id).drop("batch")
+        prior = self._merged(before_batch=batch_id).join(now.select("issue_key"), "issue_key", "left_semi")
         marks = _delivery_marks(now, 1, self.rules).unionByName(_delivery_marks(prior, -1, self.rules))
         (
             marks.groupBy("project_key", "day").agg(F.sum("delta").alias("delta"))
@@ -130,14 +127,61 @@ class IssueStateStream:
 
     # ------------------------------------------------------------ reading
 
+    def _base_upto(self) -> int | None:
+        if not _exists(self.spark, self.base):
+            return None
+        return self.spark.read.parquet(self.base).select(F.max("upto")).first()[0]
+
     def _merged(self, before_batch: int | None = None) -> DataFrame | None:
         if not _exists(self.spark, self.changes):
             return None
         log = self.spark.read.parquet(self.changes)
+        upto = self._base_upto()
+        if upto is not None:
+            base = self.spark.read.parquet(self.base).where(F.col("upto") == upto).drop("upto")
+            log = base.withColumn("batch", F.lit(upto)).unionByName(log.where(F.col("batch") > upto))
         if before_batch is not None:
             log = log.where(F.col("batch") < before_batch)
         return log.groupBy("issue_key").agg(_winner()).select("issue_key", "w.*")
 
+    def compact(self) -> int | None:
+        """Fold the changelog into a base state, up to the batch before the latest one.
+
+        The latest batch stays in the changelog, so a replay of it after a
+        stop still sees exactly the state before it.  Returns the batch the
+        base now covers, or None when there is nothing to fold.
+        """
+        if not _exists(self.spark, self.changes):
+            return None
+        last = self.spark.read.parquet(self.changes).select(F.max("batch")).first()[0]
+        upto = last - 1
+        if upto < 0 or (self._base_upto() or -1) >= upto:
+            return None
+        folded = self._merged(before_batch=upto + 1)
+        (
+            folded.withColumn("upto", F.lit(upto))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto").parquet(self.base)
+        )
+        (
+            self._delivery_log().where(F.col("batch") <= upto)
+            .groupBy("project_key", "day").agg(F.sum("delta").alias("delta"))
+            .withColumn("upto", F.lit(upto))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto").parquet(self.base_deliveries)
+        )
+        return upto
+
+    def _delivery_log(self) -> DataFrame:
+        log = self.spark.read.parquet(self.deliveries)
+        if _exists(self.spark, self.base_deliveries):
+            upto = self.spark.read.parquet(self.base_deliveries).select(F.max("upto")).first()[0]
+            base = self.spark.read.parquet(self.base_deliveries).where(F.col("upto") == upto)
+            log = base.select("project_key", "day", "delta", F.col("upto").alias("batch")).unionByName(
+                log.where(F.col("batch") > upto).select("project_key", "day", "delta", "batch")
+            )
+        return log
+
     def current_raw(self) -> DataFrame:
         merged = self._merged()
         if merged is None:
@@ -154,7 +198,7 @@ class IssueStateStream:
         if not _exists(self.spark, self.deliveries):
             return self.spark.createDataFrame([], "project_key string, day date, delivered bigint")
         return (
-            self.spark.read.parquet(self.deliveries)
+            self._delivery_log()
             .groupBy("project_key", "day").agg(F.sum("delta").cast("bigint").alias("delivered"))
             .where(F.col("delivered") != 0)
         )

@@ -140,3 +140,40 @@ def test_prefix_aggregates_and_previous_values_across_partitions(spark):
     got = previous_values(df, ["k"], order, ["t", "v"])
     want = df.withColumns({"prev_t": F.lag("t").over(w), "prev_v": F.lag("v").over(w)})
     assert rows(got.select("k", "t", "prev_t", "prev_v")) == rows(want.select("k", "t", "prev_t", "prev_v"))
+
+
+def test_state_table_applies_runs_idempotently_in_any_order(spark, exports, tmp_path):
+    from deliveryscope.plans.state_table import IssueStateTable
+
+    runs = [r["export_id"] for r in exports.select("export_id").distinct().orderBy("export_id").collect()]
+    first, second = runs[: len(runs) // 2], runs[len(runs) // 2:]
+    table = IssueStateTable(spark, str(tmp_path / "a"))
+    table.apply(exports.where(F.col("export_id").isin(second)))
+    table.apply(exports.where(F.col("export_id").isin(first)))
+    table.apply(exports.where(F.col("export_id").isin(first[:1] + second[:1])))  # replayed runs
+    assert rows(table.current()) == rows(issues.current_issues(exports))
+    assert sorted(r["export_id"] for r in table.applied().collect()) == runs
+    other = IssueStateTable(spark, str(tmp_path / "b"))
+    other.apply(exports)
+    assert rows(other.current()) == rows(table.current())
+
+
+def test_compaction_keeps_results_and_later_batches(spark, exports, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    paths = _land(spark, exports, str(landing), 4)
+    hidden = tmp_path / "later"
+    hidden.mkdir()
+    os.rename(paths[-1], hidden / os.path.basename(paths[-1]))
+    stream = IssueStateStream(spark, str(tmp_path / "state"))
+    stream.start(stream.source(str(landing), files_per_trigger=1)).awaitTermination()
+    assert stream.compact() is not None
+    os.rename(hidden / os.path.basename(paths[-1]), paths[-1])
+    stream.start(stream.source(str(landing), files_per_trigger=1)).awaitTermination()
+    assert rows(stream.current()) == rows(issues.current_issues(exports))
+    expected = (
+        issues.current_issues(exports)
+        .where(issues.is_delivered("status") & F.col("updated_at").isNotNull())
+        .groupBy("project_key", F.to_date("updated_at").alias("day")).agg(F.count(F.lit(1)).alias("delivered"))
+    )
+    assert rows(stream.daily_deliveries()) == rows(expected)

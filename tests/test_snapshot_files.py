@@ -103,3 +103,21 @@ def test_written_files_read_back_to_the_same_rows(spark, scratch_dir):
     records = sc.subtask_csv_records(snap).collect()
     assert sum(r["is_header"] for r in records) == 1
     assert not any(r["record"].startswith(BOM) for r in records)
+
+
+def test_load_runner_checks_files_and_is_rerunnable(spark, scratch_dir):
+    import pytest
+
+    from deliveryscope.plans.loading import run_load_snapshot_files
+
+    folder = os.path.join(scratch_dir, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ONDA_9.csv"), "w", encoding="utf-8") as fh:
+        # Made-up snapshot lines: one good, one ragged, one short.
+        fh.write(BOM + HEADER + "\ne,h,t,l,k1,plain,Done,c,u,0,RN\ne,h,t,l,k2,a, b,Done,c,u,0,RN\ne,h,t\n")
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    assert run_load_snapshot_files(spark, folder, table, quarantine) == 2
+    assert run_load_snapshot_files(spark, folder, table, quarantine) == 0
+    assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["too_few_fields"]
+    with pytest.raises(Exception):
+        run_load_snapshot_files(spark, os.path.join(scratch_dir, "missing.csv"), table, quarantine)
