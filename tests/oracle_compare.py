@@ -15,7 +15,8 @@ TABLES = ("tracker_projects", "export_runs", "tracker_issues", "subtask_snapshot
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC proves that the reference SQL does not depend on it.
+    con.execute("SET TimeZone = 'America/Sao_Paulo'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
