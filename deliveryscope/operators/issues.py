@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import classify_title, is_closed, is_delivered, parse_created, parse_instant, strip_ws
-from .ordered import number_rows, prefix_aggregate, previous_values
+from .ordered import place, prefix_aggregate, prefix_aggregate_placed, previous_values_placed
 
 CURRENT_COLUMNS = [
     "issue_key", "issue_id", "project_key", "issue_type", "summary", "status", "created_at", "updated_at",
@@ -129,11 +129,15 @@ def status_transitions(issues: DataFrame) -> DataFrame:
         "issue_key", "fetched_at", "export_id", "page_no", F.col("fields.status.name").alias("status")
     ).where(F.col("status").isNotNull()).distinct()
     order = [F.col("fetched_at").asc(), F.col("export_id").asc(), F.col("page_no").asc(), F.col("status").asc()]
-    hist = previous_values(hist, ["issue_key"], order, ["status", "fetched_at"])
-    changes = hist.where(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))
-    numbered = number_rows(changes, ["issue_key"], order, "seq")
+    # One global placement serves both scans: the previous row, then a
+    # running count of changes that numbers them.
+    placed = place(hist, ["issue_key"], order)
+    hist = previous_values_placed(placed, ["issue_key"], ["status", "fetched_at"])
+    change = F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))
+    hist = prefix_aggregate_placed(hist, ["issue_key"], change.cast("bigint"), "sum", "seq")
+    numbered = hist.where(change)
     return numbered.select(
-        "issue_key", "seq", F.col("prev_status").alias("from_status"),
+        "issue_key", F.col("seq").cast("bigint").alias("seq"), F.col("prev_status").alias("from_status"),
         F.col("status").alias("to_status"), F.col("prev_fetched_at").alias("seen_from"),
         F.col("fetched_at").alias("seen_to"),
     )

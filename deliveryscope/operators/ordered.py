@@ -24,7 +24,12 @@ from ..session import checkpoint_root
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def _place(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+def place(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    """Sort rows globally on (key, order) and checkpoint them with ``_part`` and ``_pos``.
+
+    Several ordered scans over the same rows can share one placement: the
+    ``*_placed`` helpers below keep ``_part`` and ``_pos``.
+    """
     checkpoint_root(df.sparkSession)
     sort_keys = [F.col(c).asc_nulls_first() for c in key] + list(order)
     return (
@@ -50,7 +55,7 @@ def _join_spans(placed: DataFrame, spans: DataFrame, key: list[str]) -> DataFram
 
 def number_rows(df: DataFrame, group: list[str], order: list[Column], out: str = "row_no") -> DataFrame:
     """Add ``out``, numbering the rows of each group from 1 in ``order``."""
-    placed = _place(df, group, order)
+    placed = place(df, group, order)
     spans = placed.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
     )
@@ -62,19 +67,16 @@ def number_rows(df: DataFrame, group: list[str], order: list[Column], out: str =
     )
 
 
-def prefix_aggregate(df: DataFrame, key: list[str], order: list[Column], value: str, how: str,
-                     out: str, include_current: bool = True) -> DataFrame:
-    """Running ``sum``, ``max`` or ``min`` of ``value`` over the earlier rows of each key.
-
-    Rows are taken in ``order``; with ``include_current`` the row itself
-    counts.  The first row of a key gets NULL when nothing precedes it.
-    """
+def prefix_aggregate_placed(placed: DataFrame, key: list[str], value: str | Column, how: str, out: str,
+                            include_current: bool = True) -> DataFrame:
+    """``prefix_aggregate`` over rows already placed by ``place``; keeps ``_part`` and ``_pos``."""
     agg = _AGGS[how]
-    placed = _place(df, key, order)
+    val = F.col(value) if isinstance(value, str) else value
+    placed = placed.withColumn("_val", val)
     segment = Window.partitionBy("_part", *key).orderBy("_pos")
     upto = 0 if include_current else -1
-    local = placed.withColumn("_local", agg(value).over(segment.rowsBetween(Window.unboundedPreceding, upto)))
-    spans = placed.groupBy("_part", *key).agg(agg(value).alias("_span"))
+    local = placed.withColumn("_local", agg("_val").over(segment.rowsBetween(Window.unboundedPreceding, upto)))
+    spans = placed.groupBy("_part", *key).agg(agg("_val").alias("_span"))
     earlier = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_carry", agg("_span").over(earlier)).drop("_span")
     joined = _join_spans(local, spans, key)
@@ -85,13 +87,22 @@ def prefix_aggregate(df: DataFrame, key: list[str], order: list[Column], value:
     else:
         pick = F.greatest if how == "max" else F.least
         combined = pick("_local", "_carry")
-    return joined.select(*df.columns, combined.alias(out))
+    return joined.withColumn(out, combined).drop("_val", "_local", "_carry")
 
 
-def previous_values(df: DataFrame, key: list[str], order: list[Column], cols: list[str],
-                    prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<col>``: the values of the previous row of the same key in ``order``."""
-    placed = _place(df, key, order)
+def prefix_aggregate(df: DataFrame, key: list[str], order: list[Column], value: str, how: str,
+                     out: str, include_current: bool = True) -> DataFrame:
+    """Running ``sum``, ``max`` or ``min`` of ``value`` over the earlier rows of each key.
+
+    Rows are taken in ``order``; with ``include_current`` the row itself
+    counts.  The first row of a key gets NULL when nothing precedes it.
+    """
+    placed = place(df, key, order)
+    return prefix_aggregate_placed(placed, key, value, how, out, include_current).select(*df.columns, out)
+
+
+def previous_values_placed(placed: DataFrame, key: list[str], cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """``previous_values`` over rows already placed by ``place``; keeps ``_part`` and ``_pos``."""
     segment = Window.partitionBy("_part", *key).orderBy("_pos")
     local = placed.withColumns({
         "_first_here": F.row_number().over(segment) == 1,
@@ -101,8 +112,15 @@ def previous_values(df: DataFrame, key: list[str], order: list[Column], cols: li
     earlier = Window.partitionBy(*key).orderBy("_part")
     spans = spans.withColumn("_carry", F.lag("_last").over(earlier)).drop("_last")
     joined = _join_spans(local, spans, key)
-    return joined.select(
-        *df.columns,
-        *[F.when(F.col("_first_here"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}")
-          for c in cols],
-    )
+    prev = {
+        f"{prefix}{c}": F.when(F.col("_first_here"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")) for c in cols
+    }
+    return joined.withColumns(prev).drop("_first_here", "_carry", *[f"_lag_{c}" for c in cols])
+
+
+def previous_values(df: DataFrame, key: list[str], order: list[Column], cols: list[str],
+                    prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<col>``: the values of the previous row of the same key in ``order``."""
+    placed = place(df, key, order)
+    out = previous_values_placed(placed, key, cols, prefix)
+    return out.select(*df.columns, *[f"{prefix}{c}" for c in cols])

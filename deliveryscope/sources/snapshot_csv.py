@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..config import NA_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_HEADER
 from ..functions import strip_ws
-from ..operators.ordered import prefix_aggregate
+from ..operators.ordered import place, prefix_aggregate_placed
 
 HEADER_TEXT = ",".join(SNAPSHOT_HEADER)
 _BOM = "\ufeff"
@@ -93,13 +93,12 @@ def parse_quoted_records(lines: DataFrame) -> DataFrame:
     well-formed CSV) and ``header_ok`` of its file.
     """
     lines = _without_bom(lines.select("file_name", "line_no", "line"))
-    in_file = [F.col("line_no").asc()]
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    lines = prefix_aggregate(lines.withColumn("_q", quotes), ["file_name"], in_file, "_q", "sum", "_before",
-                             include_current=False)
+    # One global placement of the lines in file order serves both running scans.
+    placed = place(lines.withColumn("_q", quotes), ["file_name"], [F.col("line_no").asc()])
+    lines = prefix_aggregate_placed(placed, ["file_name"], "_q", "sum", "_before", include_current=False)
     starts = (F.coalesce(F.col("_before"), F.lit(0)) % 2) == 0
-    lines = prefix_aggregate(lines.withColumn("_start", F.when(starts, F.col("line_no"))), ["file_name"], in_file,
-                             "_start", "max", "record_no")
+    lines = prefix_aggregate_placed(lines, ["file_name"], F.when(starts, F.col("line_no")), "max", "record_no")
     header = lines.where(F.col("_first")).select(
         F.col("file_name").alias("_hf"), (F.col("line") == HEADER_TEXT).alias("header_ok"),
         F.col("line_no").alias("_hline"),
