@@ -102,3 +102,48 @@ def test_backtest_last_cutoff_agrees_with_the_final_state(spark, base):
         assert math.isclose(r["pace"], s["pace"], abs_tol=1e-9)
     finished = out.where(F.col("actual_finish").isNotNull() & (F.col("cutoff") > F.col("actual_finish")))
     assert finished.where(F.col("current") != F.col("actual_finish")).count() == 0
+
+
+def test_issue_pages_read_as_rows_and_reject_documents_without_key(spark, scratch_dir):
+    import json
+
+    from deliveryscope.plans.extraction import read_issue_pages
+
+    def doc(key, kind, parent=None):
+        # Made-up tracker documents for the test.
+        return {"key": key, "fields": {"summary": f"s {key}", "status": {"name": "Done"},
+                                       "created": "2026-03-01T10:00:00.000-0300", "updated": "2026-03-02T10:00:00.000-0300",
+                                       "project": {"key": "P"}, "issuetype": {"name": kind},
+                                       "parent": {"key": parent, "fields": {"summary": "p"}} if parent else None,
+                                       "resolutiondate": None, "priority": {"name": "Low"}}}
+
+    good = os.path.join(scratch_dir, "pages")
+    os.makedirs(good)
+    with open(os.path.join(good, "p1.json"), "w") as fh:
+        json.dump({"total": 2, "issues": [doc("P-1", "Epic"), doc("P-2", "Story", "P-1")]}, fh)
+    with open(os.path.join(good, "p2.json"), "w") as fh:
+        json.dump({"total": 0, "issues": []}, fh)
+    got = read_issue_pages(spark, good)
+    assert sorted(r["issue_key"] for r in got.collect()) == ["P-1", "P-2"]
+    assert got.where(F.col("fields.parent.key") == "P-1").count() == 1
+
+    bad = os.path.join(scratch_dir, "bad")
+    os.makedirs(bad)
+    broken = doc("P-3", "Task")
+    broken["key"] = None
+    with open(os.path.join(bad, "p.json"), "w") as fh:
+        json.dump({"total": 1, "issues": [broken]}, fh)
+    with pytest.raises(Exception):
+        read_issue_pages(spark, bad).collect()
+
+
+def test_dashboard_filters_reach_subtask_counts_but_not_story_burnup(spark, base):
+    snap = read_table(spark, base, "subtask_snapshot")
+    plan = read_table(spark, base, "delivery_plan")
+    whole = {(r["phase"], r["lake"]): r for r in reports.dashboard_summary(snap, plan).collect()}
+    narrowed = {(r["phase"], r["lake"]): r for r in reports.dashboard_summary(snap, plan, category="RN").collect()}
+    rn = {(r["phase"], r["lake"]): r["n"] for r in jobs.category_distribution_job(spark, base).where("category = 'RN'").collect()}
+    for key, r in narrowed.items():
+        assert (r["total"] or 0) == rn.get(key, 0)
+        assert r["story_total"] == whole[key]["story_total"]
+        assert r["story_delivered"] == whole[key]["story_delivered"]
