@@ -23,13 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.issues import CURRENT_COLUMNS, current_issues, merge_states
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+from ..sources.fs import exists, max_partition
 
 
 class IssueStateTable:
@@ -43,9 +37,7 @@ class IssueStateTable:
 
     def version(self) -> int | None:
         """Highest committed version, or None for an empty table."""
-        if not _exists(self.spark, self.state_path):
-            return None
-        return self.spark.read.parquet(self.state_path).select(F.max("version")).first()[0]
+        return max_partition(self.spark, self.state_path, "version")
 
     def current(self) -> DataFrame:
         """The current state: one row per issue key."""
@@ -56,7 +48,7 @@ class IssueStateTable:
 
     def applied(self) -> DataFrame:
         """Export ids applied so far, with the version that first included them."""
-        if not _exists(self.spark, self.applied_path):
+        if not exists(self.spark, self.applied_path):
             return self.spark.createDataFrame([], "export_id bigint, version bigint")
         return self.spark.read.parquet(self.applied_path).groupBy("export_id").agg(F.min("version").alias("version"))
 

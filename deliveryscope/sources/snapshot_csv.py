@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..config import NA_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_HEADER
 from ..functions import strip_ws
 from ..operators.ordered import place, prefix_aggregate_placed
+from .fs import exists
 
 HEADER_TEXT = ",".join(SNAPSHOT_HEADER)
 _BOM = "\ufeff"
@@ -43,7 +44,7 @@ def read_snapshot_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
     one task, as any CSV whose quoted fields may hold line breaks must be.
     """
     files = spark.read.text(paths, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("value"),
     )
     lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
@@ -194,7 +195,7 @@ def append_snapshot(loaded: DataFrame, table_path: str, quarantine: DataFrame |
     Rows are keyed by (file_name, line_no).  Returns the number of rows added.
     """
     spark = loaded.sparkSession
-    if _table_exists(spark, table_path):
+    if exists(spark, table_path):
         existing = spark.read.parquet(table_path).select("file_name", "line_no")
         new_rows = loaded.join(existing, ["file_name", "line_no"], "left_anti")
     else:
@@ -208,13 +209,6 @@ def append_snapshot(loaded: DataFrame, table_path: str, quarantine: DataFrame |
     return added
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _csv_field(c: Column) -> Column:
     needs = c.contains(",") | c.contains('"') | c.contains("\n") | c.contains("\r")
     return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)

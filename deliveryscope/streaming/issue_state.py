@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import is_delivered, parse_instant
 from ..operators.issues import CURRENT_COLUMNS, flatten_issue_records, stale_alerts
+from ..sources.fs import exists, max_partition
 from ..sources.tables import SCHEMAS
 
 _STATE = ["fetched_at", "export_id", "page_no", "issue_id", "ingested_at", "fields"]
@@ -38,13 +39,6 @@ def _winner() -> Column:
     return F.max(F.struct(*_STATE)).alias("w")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _delivery_marks(raw_state: DataFrame, sign: int, rules: DeliveryRules) -> DataFrame:
     """(project, UTC day, sign) for each delivered state with a readable update time."""
     f = F.col("fields")
@@ -128,12 +122,10 @@ class IssueStateStream:
     # ------------------------------------------------------------ reading
 
     def _base_upto(self) -> int | None:
-        if not _exists(self.spark, self.base):
-            return None
-        return self.spark.read.parquet(self.base).select(F.max("upto")).first()[0]
+        return max_partition(self.spark, self.base, "upto")
 
     def _merged(self, before_batch: int | None = None) -> DataFrame | None:
-        if not _exists(self.spark, self.changes):
+        if not exists(self.spark, self.changes):
             return None
         log = self.spark.read.parquet(self.changes)
         upto = self._base_upto()
@@ -151,9 +143,9 @@ class IssueStateStream:
         stop still sees exactly the state before it.  Returns the batch the
         base now covers, or None when there is nothing to fold.
         """
-        if not _exists(self.spark, self.changes):
+        if not exists(self.spark, self.changes):
             return None
-        last = self.spark.read.parquet(self.changes).select(F.max("batch")).first()[0]
+        last = max_partition(self.spark, self.changes, "batch")
         upto = last - 1
         if upto < 0 or (self._base_upto() or -1) >= upto:
             return None
@@ -174,8 +166,8 @@ class IssueStateStream:
 
     def _delivery_log(self) -> DataFrame:
         log = self.spark.read.parquet(self.deliveries)
-        if _exists(self.spark, self.base_deliveries):
-            upto = self.spark.read.parquet(self.base_deliveries).select(F.max("upto")).first()[0]
+        if exists(self.spark, self.base_deliveries):
+            upto = max_partition(self.spark, self.base_deliveries, "upto")
             base = self.spark.read.parquet(self.base_deliveries).where(F.col("upto") == upto)
             log = base.select("project_key", "day", "delta", F.col("upto").alias("batch")).unionByName(
                 log.where(F.col("batch") > upto).select("project_key", "day", "delta", "batch")
@@ -195,7 +187,7 @@ class IssueStateStream:
 
     def daily_deliveries(self) -> DataFrame:
         """Current issues delivered per project and UTC day of their last update."""
-        if not _exists(self.spark, self.deliveries):
+        if not exists(self.spark, self.deliveries):
             return self.spark.createDataFrame([], "project_key string, day date, delivered bigint")
         return (
             self._delivery_log()
