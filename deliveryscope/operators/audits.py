@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import (
     classify_title,
-    normalize_story_id,
     parse_created,
     parse_instant,
     size_letter,
@@ -131,11 +130,6 @@ def plan_duplicate_ids(plan: DataFrame) -> DataFrame:
     )
 
 
-def normalized_ids(df: DataFrame, column: str) -> DataFrame:
-    """Add ``story_id`` normalised from any tag column."""
-    return df.withColumn("story_id", normalize_story_id(column))
-
-
 def plan_slippage(plan: DataFrame, delivered: DataFrame) -> DataFrame:
     """Days each plan line's story finished after (or, negative, before) its planned date.
 

@@ -34,8 +34,6 @@ _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
 _SPLIT = rf'(?:^|,)({_FIELD})'
 _INT = r"^[+-]?\d+$"
 
-LINE_OUTPUT = ["file_name", "line_no", *SNAPSHOT_COLUMNS]
-
 
 def read_snapshot_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Turn snapshot CSV files into ``(file_name, line_no, line)`` rows.
