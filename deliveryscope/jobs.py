@@ -464,3 +464,9 @@ def plan_slippage_job(spark: SparkSession, base_dir: str, rules: DeliveryRules =
     """Finish date against planned date for every plan line of a delivered story."""
     inp = _story_inputs(spark, base_dir, rules)
     return audits.plan_slippage(_plan(spark, base_dir), stories.delivered_stories(inp))
+
+
+def story_status_board_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                           rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Per story: open, in-progress and delivered subtasks and the oldest open one's age."""
+    return subtasks.story_status_board(_snapshot(spark, base_dir), as_of, rules)

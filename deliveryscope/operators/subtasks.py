@@ -195,3 +195,26 @@ def epic_progress(snapshot: DataFrame, rules: DeliveryRules = DEFAULT_RULES) ->
         F.count_if(is_closed("status", rules)).alias("closed"),
     )
     return agg.withColumn("pct_delivered", 100.0 * F.col("delivered") / F.col("subtasks"))
+
+
+def story_status_board(snapshot: DataFrame, as_of: dt.datetime | None = None,
+                       rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Per story: its subtasks open, in progress and delivered, and the age of the oldest open one.
+
+    One row per phase, story key and story title (subtasks without a story
+    are left out).  ``oldest_open_days`` is the whole-day age at ``as_of`` of
+    the story's oldest open subtask with a readable creation time, NULL if
+    there is none.  It is the stand-up view of what each story still waits on.
+    """
+    as_of = rules.default_as_of if as_of is None else as_of
+    rows = clean_snapshot(snapshot).where(F.col("story_key").isNotNull())
+    open_ = ~is_closed("status", rules)
+    micros = F.timestamp_diff("MICROSECOND", parse_created("created_raw"), F.lit(as_of).cast("timestamp_ntz"))
+    age = F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+    return rows.groupBy("phase", "story_key", "story_title").agg(
+        F.count(F.lit(1)).alias("subtasks"),
+        F.count_if(open_).alias("open"),
+        F.count_if(is_in_progress("status", rules)).alias("in_progress"),
+        F.count_if(is_delivered("status", rules)).alias("delivered"),
+        F.max(F.when(open_, age)).alias("oldest_open_days"),
+    )
