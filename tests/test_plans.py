@@ -31,3 +31,16 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_flagship_combines_subtask_rows_before_the_shuffle(spark, data_dir):
+    from deliveryscope.operators import stories
+    from deliveryscope.sources.tables import read_table
+
+    base = os.path.join(data_dir, "sf0.01")
+    inp = stories.StoryInputs(read_table(spark, base, "subtask_snapshot"), read_table(spark, base, "delivery_plan"))
+    plan = inp.story_days()._jdf.queryExecution().executedPlan().toString()
+    # The story-day aggregate runs partially on the scan side, then once more after its exchange.
+    assert "partial_count(1)" in plan and "partial_max(updated_at" in plan
+    scan_side = plan[plan.index("partial_count(1)"):]
+    assert "Scan parquet" in scan_side or "FileScan parquet" in scan_side
