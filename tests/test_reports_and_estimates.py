@@ -147,3 +147,34 @@ def test_dashboard_filters_reach_subtask_counts_but_not_story_burnup(spark, base
         assert (r["total"] or 0) == rn.get(key, 0)
         assert r["story_total"] == whole[key]["story_total"]
         assert r["story_delivered"] == whole[key]["story_delivered"]
+
+
+def test_lake_view_equals_the_lake_alone(spark, base):
+    from deliveryscope.operators import stories
+
+    snap = read_table(spark, base, "subtask_snapshot")
+    plan = read_table(spark, base, "delivery_plan")
+    burnup = stories.story_burnup(StoryInputs(snap, plan))
+    phase, lake = burnup.where(F.col("lake").isNotNull()).groupBy("phase", "lake").count().orderBy(
+        F.desc("count"), "phase", "lake").first()[:2]
+    alone = stories.story_burnup(StoryInputs(
+        snap.where((F.col("phase") == phase) & (F.col("lake") == lake)),
+        plan.where((F.col("phase") == phase) & (F.col("lake") == lake)),
+    ))
+
+    def key(df, view_lake):
+        cond = F.col("lake").isNull() if view_lake is None else F.col("lake") == view_lake
+        rows = df.where((F.col("phase") == phase) & cond).drop("lake").collect()
+        return sorted((r["day"], r["planned_cum"], r["delivered_cum"], round(r["partial_cum"], 9)) for r in rows)
+
+    assert key(burnup, lake) == key(alone, None) == key(alone, lake)
+
+
+def test_forecast_dates_are_ordered(spark, data_dir):
+    big = os.path.join(data_dir, "sf0.1")
+    rows = jobs.story_forecast_job(spark, big).where(F.col("best").isNotNull()).collect()
+    assert rows
+    assert all(r["best"] <= r["current"] <= r["worst"] for r in rows)
+    pts = jobs.points_forecast_job(spark, big).join(jobs.points_kpis_job(spark, big), ["phase", "lake"], "inner")
+    for r in pts.where(F.col("best").isNotNull()).collect():
+        assert r["best"] <= r["worst"] <= r["deadline"]
