@@ -28,16 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage or keep streaming state write under it.  It is
-    read from the session; a job never invents a machine-local folder.
+    read from the session (``spark.checkpoint.dir``, or a folder already set
+    on the context).  Only when neither is set does the job fall back to a
+    folder inside the session's warehouse directory, the storage the session
+    already uses for its tables; a job never invents a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
