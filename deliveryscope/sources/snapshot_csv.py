@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..config import NA_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_HEADER
 from ..functions import strip_ws
-from ..operators.ordered import place, prefix_aggregate_placed
+from ..operators.ordered import number_rows, place, prefix_aggregate_placed
 from .fs import exists
 
 HEADER_TEXT = ",".join(SNAPSHOT_HEADER)
@@ -38,17 +38,19 @@ _INT = r"^[+-]?\d+$"
 def read_snapshot_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Turn snapshot CSV files into ``(file_name, line_no, line)`` rows.
 
-    A missing or unreadable path fails the job.  Each file is read whole by
-    one task, as any CSV whose quoted fields may hold line breaks must be.
+    A missing or unreadable path fails the job.  Files are read with the
+    splittable text reader, so a large file is spread over many tasks; a
+    line's number comes from its file split's start and its position inside
+    the split, numbered per file with a globally sorted pass.
     """
-    files = spark.read.text(paths, wholetext=True).select(
+    raw = spark.read.text(paths).select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("value"),
-    )
-    lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
-    return files.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
     )
+    numbered = number_rows(raw, ["file_name"], [F.col("_split").asc(), F.col("_seq").asc()], "line_no")
+    return numbered.select("file_name", "line_no", "line")
 
 
 def _without_bom(lines: DataFrame) -> DataFrame:

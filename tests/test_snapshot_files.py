@@ -121,3 +121,19 @@ def test_load_runner_checks_files_and_is_rerunnable(spark, scratch_dir):
     assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["too_few_fields"]
     with pytest.raises(Exception):
         run_load_snapshot_files(spark, os.path.join(scratch_dir, "missing.csv"), table, quarantine)
+
+
+def test_line_numbers_follow_the_file_across_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "big.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        for i in range(1, 20001):
+            fh.write(f"line {i},x\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = sc.read_snapshot_lines(spark, path)
+        assert lines.rdd.getNumPartitions() >= 1
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 20000
+    assert all(got[i] == f"line {i},x" for i in range(1, 20001))
