@@ -23,14 +23,14 @@ from .shipping import send_package
 from .words import WordIndex
 
 FEATURE_BITS = 20
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 4_000
 #: Features seen in fewer training documents tell nothing about others.
 FEWEST_DOCUMENTS = 5
 WORDS_KEPT = 500_000
 LONGEST_TRAINING_TEXT = 100_000
 #: Lengths of the word beginnings that are features of their own.
 STEMS = (4, 5)
-STEPS = 80
+STEPS = 130
 WEAKEST_HINT = 1.0
 
 
@@ -83,12 +83,14 @@ class ToxicityModel:
             return cls(np.zeros(size), float(np.log(share / (1 - share))))
         reader = SentenceReader()
         words, starts, sentences = reader.read(texts)
-        document = np.repeat(np.arange(len(toxic)), sentences)
-        sentence = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
-        holds = np.unique(document[sentence] * len(reader.words) + words)
+        words = words.astype(np.int32)
+        document = np.repeat(np.arange(len(toxic), dtype=np.int32), sentences)
+        sentence = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(words)))
+        holds = np.unique(document[sentence].astype(np.int64) * len(reader.words) + words)
         documents = np.bincount(reader.features[holds % len(reader.words)].ravel(), minlength=size)
         common = np.flatnonzero(documents >= FEWEST_DOCUMENTS)
-        number = np.full(size, len(common))  # rare features share a last place, which keeps the weight 0
+        del holds, documents
+        number = np.full(size, len(common), np.int32)  # rare features share a last place, which keeps the weight 0
         number[common] = np.arange(len(common))
         feature = number[reader.features]
         theta = np.zeros(len(common) + 2)
