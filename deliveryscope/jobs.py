@@ -418,7 +418,7 @@ def _run_issue_stream(spark: SparkSession, base_dir: str, rules: DeliveryRules)
     """Run the issue-state stream over the stored export rows until all have arrived."""
     prepare(spark)
     stream = IssueStateStream(spark, scratch_path(spark, "issue-state"), rules)
-    query = stream.start(stream.source(base_dir, "tracker_issues.parquet"), available_now=True)
+    query = stream.start(stream.source(f"{base_dir}/tracker_issues.parquet"), available_now=True)
     query.awaitTermination()
     return stream
 

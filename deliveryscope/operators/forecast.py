@@ -86,8 +86,14 @@ def story_projection(inp: StoryInputs, summary: DataFrame | None = None) -> Data
     )
 
 
+_LAST_DATE = dt.date(9999, 12, 31)
+
+
 def with_story_forecast(summary: DataFrame, inp: StoryInputs) -> DataFrame:
-    """Add best, current and worst completion dates and the slip to story summary rows."""
+    """Add best, current and worst completion dates and the slip to story summary rows.
+
+    A date beyond the year 9999, at a pace close to zero, is NULL.
+    """
     dec = inp.rules.credit_decimals
     running = (F.col("pace") > 0) & (F.round("actual", dec) < F.col("total"))
     finished = F.coalesce(F.col("delivered"), F.lit(0)) >= F.col("total")
@@ -95,7 +101,8 @@ def with_story_forecast(summary: DataFrame, inp: StoryInputs) -> DataFrame:
     for name, factor in inp.rules.scenarios:
         need = _need(F.col("total") - F.col("actual"), F.col("pace") * F.lit(float(factor)), dec)
         dates[name] = (
-            F.when(running, F.date_add("last_day", need.cast("int")))
+            F.when(running & (need > F.datediff(F.lit(_LAST_DATE), "last_day")), F.lit(None).cast("date"))
+            .when(running, F.date_add("last_day", need.cast("int")))
             .when(finished, F.col("first_full_day"))
         )
     out = summary.withColumns(dates)

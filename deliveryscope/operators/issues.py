@@ -59,16 +59,13 @@ def current_issues(issues: DataFrame) -> DataFrame:
 
 
 def merge_states(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge two current-state tables; the newer row of each issue wins.
+    """Merge two tables of newest documents; the newer document of each issue wins.
 
-    Both inputs have the ``current_issues`` columns.  The result does not
-    depend on the order in which updates are merged, and merging the same
-    update twice changes nothing.
+    Both have the columns of ``latest_rows``, which hold everything that
+    decides between documents.  So the result does not depend on the order in
+    which updates are merged, and merging the same update twice changes nothing.
     """
-    rest = [c for c in CURRENT_COLUMNS if c not in ("issue_key", "fetched_at", "export_id")]
-    both = state.select(*CURRENT_COLUMNS).unionByName(updates.select(*CURRENT_COLUMNS))
-    best = F.max(F.struct("fetched_at", "export_id", *rest))
-    return both.groupBy("issue_key").agg(best.alias("w")).select("issue_key", "w.*").select(*CURRENT_COLUMNS)
+    return latest_rows(state.unionByName(updates))
 
 
 def issue_hierarchy(current: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ class StoryInputs:
         return self.plan_views.where(F.col("story_id").isNotNull()).select(*STORY).distinct()
 
     def subtask_views(self) -> DataFrame:
-        """Subtask rows of planned stories in every view they belong to."""
-        rows = lake_views(story_rows(self.snapshot, self.rules)).where(F.col("story_id").isNotNull())
-        return join_on(rows, self.planned_ids(), STORY, "left_semi")
+        """Subtask rows with a story in every view they belong to."""
+        return lake_views(story_rows(self.snapshot, self.rules)).where(F.col("story_id").isNotNull())
 
     def story_days(self) -> DataFrame:
         """One row per (view, planned story, update day) with the story's totals."""
@@ -68,6 +67,7 @@ class StoryInputs:
 def planned_subtasks(inp: StoryInputs) -> DataFrame:
     """Subtasks of planned stories per view, each with its partial-credit weight."""
     rows = inp.subtask_views()
+    # Sizes exist for planned stories alone, so this one join also picks their rows.
     sizes = inp.story_days().groupBy(*STORY).agg(F.first("n").alias("n"))
     joined = join_on(rows, sizes, STORY, "inner").select(
         *STORY, "issue_key", "is_delivered", "updated_at", "n"

@@ -78,8 +78,8 @@ def states_at_cutoffs(issues: DataFrame, step_days: int = 7, enrich=None) -> Dat
     until_k = F.when(
         F.col("_next").isNull(), last_k
     ).otherwise(F.floor((F.unix_micros("_next") - start) / step).cast("bigint"))
-    rows = rows.withColumn("_k", F.explode(F.sequence(first_k, F.greatest(until_k, first_k - 1))))
-    rows = rows.where(F.col("_k") <= until_k)
+    # A state replaced before the next cut-off is current at none, and gives no row.
+    rows = rows.withColumn("_k", F.explode(F.when(until_k >= first_k, F.sequence(first_k, until_k))))
     return rows.withColumn(
         "cutoff", F.timestamp_micros(start + F.col("_k") * step).cast("date")
     ).drop("_next", "_k")

@@ -22,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.issues import CURRENT_COLUMNS, current_issues, merge_states
+from ..operators.issues import current_issues, latest_rows, merge_states
 from ..sources.fs import exists, max_partition
+from ..sources.tables import SCHEMAS
 
 
 class IssueStateTable:
@@ -44,7 +45,11 @@ class IssueStateTable:
         v = self.version()
         if v is None:
             return self.spark.createDataFrame([], current_issues_schema(self.spark))
-        return self.spark.read.parquet(self.state_path).where(F.col("version") == v).select(*CURRENT_COLUMNS)
+        return current_issues(self._documents(v))
+
+    def _documents(self, version: int) -> DataFrame:
+        """The newest document of every issue, with all columns that decide which one is newest."""
+        return self.spark.read.parquet(self.state_path).where(F.col("version") == version).drop("version")
 
     def applied(self) -> DataFrame:
         """Export ids applied so far, with the version that first included them."""
@@ -55,8 +60,8 @@ class IssueStateTable:
     def apply(self, exports: DataFrame) -> int:
         """Merge tracker-issue rows of one or more export runs; returns the new version."""
         v = self.version()
-        updates = current_issues(exports)
-        merged = updates if v is None else merge_states(self.current(), updates)
+        updates = latest_rows(exports)
+        merged = updates if v is None else merge_states(self._documents(v), updates)
         new_version = 0 if v is None else v + 1
         (
             merged.withColumn("version", F.lit(new_version))
@@ -71,7 +76,5 @@ class IssueStateTable:
 
 
 def current_issues_schema(spark: SparkSession):
-    from ..sources.tables import SCHEMAS
-
     empty = spark.createDataFrame([], SCHEMAS["tracker_issues"])
     return current_issues(empty).schema

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def partition_values(spark: SparkSession, table_path: str, column: str) -> list[str]:
     """Values of ``column`` among the committed ``column=value`` directories of a table."""
     if not exists(spark, table_path):

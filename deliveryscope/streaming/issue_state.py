@@ -29,9 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import is_delivered, parse_instant
 from ..operators.issues import CURRENT_COLUMNS, flatten_issue_records, stale_alerts
-from ..sources.fs import exists, max_partition
+from ..sources.fs import exists, is_file, max_partition
 from ..sources.tables import SCHEMAS
 
+_DELTAS = "project_key string, day date, delta bigint, batch int"
 _STATE = ["fetched_at", "export_id", "page_no", "issue_id", "ingested_at", "fields"]
 
 
@@ -74,11 +75,13 @@ class IssueStateStream:
     # ------------------------------------------------------------ writing
 
     def source(self, folder: str, file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-        """Export pages as a stream of tracker-issue rows from the files landing in ``folder``.
+        """Export pages as a stream of tracker-issue rows from the files landing in ``folder``, or from a single file.
 
         ``file_pattern`` (a glob on file names) picks the export files when
         the folder holds other files too.
         """
+        if is_file(self.spark, folder):  # a stream reads folders only
+            folder, _, file_pattern = folder.rpartition("/")
         reader = self.spark.readStream.schema(SCHEMAS["tracker_issues"])
         if file_pattern:
             reader = reader.option("pathGlobFilter", file_pattern)
@@ -165,7 +168,7 @@ class IssueStateStream:
         return upto
 
     def _delivery_log(self) -> DataFrame:
-        log = self.spark.read.parquet(self.deliveries)
+        log = self.spark.read.schema(_DELTAS).parquet(self.deliveries)
         if exists(self.spark, self.base_deliveries):
             upto = max_partition(self.spark, self.base_deliveries, "upto")
             base = self.spark.read.parquet(self.base_deliveries).where(F.col("upto") == upto)

@@ -24,11 +24,11 @@ def exports(spark, data_dir):
 
 def test_merge_is_order_free_and_idempotent(spark, exports):
     parts = exports.randomSplit([1.0, 1.0, 1.0], seed=7)
-    states = [issues.current_issues(p) for p in parts]
+    states = [issues.latest_rows(p) for p in parts]
     forward = issues.merge_states(issues.merge_states(states[0], states[1]), states[2])
     backward = issues.merge_states(states[2], issues.merge_states(states[1], states[0]))
     twice = issues.merge_states(forward, states[1])
-    whole = issues.current_issues(exports)
+    whole = issues.latest_rows(exports)
     assert rows(forward) == rows(backward) == rows(twice) == rows(whole)
 
 
