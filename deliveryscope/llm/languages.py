@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shipping import send_package
-from .words import WordIndex
+from .words import WordIndex, small_batches
 
 ORDER = 4
 #: Characters are told apart by 15 bits, so that a sequence fits a 64-bit integer.
@@ -33,8 +33,9 @@ ALPHABET = 32749
 DISCOUNT = 0.75
 #: Hash slots for the sequences of one length: the bound on the size of a model.
 SLOTS = 262_139
-WORDS_COUNTED = 200_000
-WORDS_KEPT = 400_000
+WORDS_COUNTED = 50_000
+WORDS_KEPT = 200_000
+WORDS_AT_ONCE = 5_000
 UNKNOWN = "und"
 
 
@@ -67,7 +68,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found), pa.array(n)], names=["lang", "code", "n"])
         words.clear()
 
-    for batch in batches:
+    for batch in small_batches(batches):
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words.setdefault(lang, Counter()).update(text.as_py().split())
         if sum(map(len, words.values())) > WORDS_COUNTED:
@@ -176,8 +177,9 @@ class LanguageScorer:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         fresh = self.words.take_fresh()
         if fresh:
-            cost, length = self.model.word_costs(fresh)
-            self.cost, self.length = np.concatenate([self.cost, cost]), np.concatenate([self.length, length])
+            found = [self.model.word_costs(fresh[i : i + WORDS_AT_ONCE]) for i in range(0, len(fresh), WORDS_AT_ONCE)]
+            self.cost = np.concatenate([self.cost, *(cost for cost, _ in found)])
+            self.length = np.concatenate([self.length, *(length for _, length in found)])
         words, starts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
         length = np.add.reduceat(self.length[words], starts)
         rate = np.add.reduceat(self.cost[words], starts) / length[:, None]
@@ -210,7 +212,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = LanguageScorer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             langs, belief, excess = scorer.score(batch.column(1).to_pylist())
             accepted = pa.array([lang != UNKNOWN for lang in langs], pa.bool_()), pa.array(excess <= EXCESS)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(belief), pc.and_(*accepted)], names=schema.names)
@@ -226,7 +228,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, *, text_column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = LanguageScorer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             langs, _, excess = scorer.score(batch.column(at).to_pylist())
             yield batch.filter(pa.array([lang != UNKNOWN and e <= EXCESS for lang, e in zip(langs, excess.tolist())], pa.bool_()))
 

@@ -32,11 +32,11 @@ from tokenizers import Tokenizer
 
 from . import rans
 from .shipping import send_package
-from .words import WordIndex
+from .words import WordIndex, small_batches
 
 SEGMENT_TOKENS = 4_000_000
 BLOCK_TOKENS = 1_000_000
-WORDS_KEPT = 400_000
+WORDS_KEPT = 250_000
 
 INDEX = ("part long, path string, table_at long, table_bytes long, table_crc32 long, block_at long, block_bytes long, "
          "block_crc32 long, before_in_part long, n_tokens long")
@@ -173,15 +173,13 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, *, id_column
                 at, before = at + len(block), before + n_tokens
 
         file = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches):
             if file is None:
                 store.create_dir(f"{root}/data", recursive=True)
                 file = store.open_output_stream(f"{root}/{path}")
             ids, lengths = tokenizer.encode([text or "" for text in batch.column(1).to_pylist()])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
-            waiting.append((batch.column(0).to_pylist(), lengths + 1, ids))
+            waiting.append((batch.column(0).to_pylist(), lengths + 1, ids.astype(np.uint32)))
             if sum(len(x[2]) for x in waiting) >= SEGMENT_TOKENS:
                 flush(file)
         if file is not None:

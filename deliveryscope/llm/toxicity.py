@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shipping import send_package
-from .words import WordIndex
+from .words import WordIndex, small_batches
 
 FEATURE_BITS = 20
 TRAINING_ROWS = 4_000
 #: Features seen in fewer training documents tell nothing about others.
 FEWEST_DOCUMENTS = 5
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 LONGEST_TRAINING_TEXT = 100_000
 #: Lengths of the word beginnings that are features of their own.
 STEMS = (4, 5)
@@ -168,7 +168,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_column: str = "d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = ToxicityScorer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
             scores, logits, starts, sentences = scorer.score(texts)
             blamed: list[list[str]] = [[] for _ in texts]
@@ -192,7 +192,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_column: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = ToxicityScorer(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(scorer.score(batch.column(at).to_pylist())[0] < threshold))
 
     return docs.mapInArrow(run, docs.schema)

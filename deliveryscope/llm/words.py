@@ -2,6 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+#: Rows that a worker handles at once; Spark's own batches can hold many long texts.
+ROWS = 500
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough that per-word arrays stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
 
 class WordIndex(dict):
     """Gives each word a number when it is first looked up.
