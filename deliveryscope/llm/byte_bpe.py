@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from .shipping import send_package
+from .words import small_batches
 
 #: Splits a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -175,7 +176,7 @@ def encode_texts(docs: DataFrame, rank_file: str, *, text_column: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(rank_lines, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             made: dict[str, list] = {c: [] for c in outputs}
             for text in batch.column(len(kept)):
                 ids = bpe.encode(text.as_py() or "")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .shipping import send_package
 from .storage import Stored
+from .words import small_batches
 
 RUN = 5
 SIMILARITY = 0.8
@@ -169,7 +170,7 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("string").alias("text"))
 
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, lengths = _flat(batch.column(2))
             keys = np.zeros((batch.num_rows, SKETCHES), np.int64)
             if len(words):
