@@ -36,6 +36,7 @@ from .words import WordIndex, small_batches
 
 SEGMENT_TOKENS = 4_000_000
 BLOCK_TOKENS = 1_000_000
+BLOCKS_A_TASK = 8
 WORDS_KEPT = 250_000
 
 INDEX = ("part long, path string, table_at long, table_bytes long, table_crc32 long, block_at long, block_bytes long, "
@@ -238,4 +239,5 @@ def read_tokens(spark: SparkSession, folder: str, *, outputs: tuple[str, ...] =
 
     columns_added = [c for c in kinds if c in outputs]
     schema = ", ".join(["doc_id long, start long, n_tokens long", *(f"{c} {kinds[c][0]}" for c in columns_added)])
-    return blocks.repartition("path", "block_at").mapInArrow(read, schema)
+    # a fixed number of tasks: by their few bytes in the index, all blocks would end up in one
+    return blocks.repartition(max(1, index.count() // BLOCKS_A_TASK), "path", "table_at").mapInArrow(read, schema)

@@ -203,4 +203,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if records != archive["records"]:
                     raise ValueError(f"{archive['path']} has {records} records instead of {archive['records']}")
 
-    return spark.read.schema("path string, records long").parquet(f"{folder}/manifest").repartition("path").mapInArrow(read, schema)
+    archives = spark.read.schema("path string, records long").parquet(f"{folder}/manifest")
+    # a fixed number of tasks: by their few bytes in the manifest, all archives would end up in one
+    return archives.repartition(max(1, archives.count()), "path").mapInArrow(read, schema)
