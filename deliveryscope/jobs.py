@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_RULES, DeliveryRules
-from .operators import audits, forecast, issues, points, stories, subtasks
+from .operators import audits, forecast, history, issues, points, stories, subtasks
 from .session import prepare, scratch_path
 from .streaming.issue_state import IssueStateStream
 from .plans import backtest, extraction, reports
@@ -470,3 +470,42 @@ def story_status_board_job(spark: SparkSession, base_dir: str, as_of: dt.datetim
                            rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Per story: open, in-progress and delivered subtasks and the oldest open one's age."""
     return subtasks.story_status_board(_snapshot(spark, base_dir), as_of, rules)
+
+
+def story_cycle_time_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Days from first subtask to delivery, per view and story size."""
+    return points.story_cycle_time(_story_inputs(spark, base_dir, rules))
+
+
+def overdue_stories_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                        rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Planned stories past their date and not finished."""
+    return audits.overdue_stories(_snapshot(spark, base_dir), _plan(spark, base_dir), as_of, rules)
+
+
+def left_out_rows_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Snapshot and plan rows that the reports cannot place, per phase and cause."""
+    return audits.left_out_rows(_snapshot(spark, base_dir), _plan(spark, base_dir), rules)
+
+
+def issue_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated versions of every issue."""
+    return history.issue_versions(_issues(spark, base_dir))
+
+
+def time_in_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long issues stay in each status, per project and issue type."""
+    return history.time_in_status(_issues(spark, base_dir))
+
+
+def cumulative_flow_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issues per status at the end of every day."""
+    return history.cumulative_flow(_issues(spark, base_dir))
+
+
+def refresh_from_tracker_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """A new snapshot extracted from the exports, and every phase's progress from it."""
+    return reports.refresh_from_tracker(
+        _issues(spark, base_dir), read_table(spark, base_dir, "tracker_projects"), _plan(spark, base_dir),
+        scratch_path(spark, "subtask-snapshot"), rules,
+    )

@@ -9,12 +9,16 @@ plan with the snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import (
     classify_title,
+    is_closed,
+    is_delivered,
     parse_created,
     parse_instant,
     size_letter,
@@ -143,3 +147,71 @@ def plan_slippage(plan: DataFrame, delivered: DataFrame) -> DataFrame:
         "phase", "plan_id", "story_id", "lake", "due_date", "delivered_day",
         F.datediff("delivered_day", "due_date").cast("bigint").alias("slip_days"),
     )
+
+
+def overdue_stories(snapshot: DataFrame, plan: DataFrame, as_of: dt.datetime | None = None,
+                    rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Planned stories past their latest planned date and not finished, with what holds them back.
+
+    A story is finished once it has subtasks and none is open; a story that
+    was never started is listed with zero counts.
+    """
+    today = F.lit((rules.default_as_of if as_of is None else as_of).date())
+    due = (
+        clean_plan(plan, rules).where(F.col("story_id").isNotNull())
+        .groupBy("phase", "story_id").agg(F.max("due_date").alias("due_date"))
+        .where(F.col("due_date") < today)
+    )
+    is_open = ~is_delivered("status", rules)
+    work = (
+        clean_snapshot(snapshot).select("phase", "status", "category", story_id_of_title("story_title").alias("story_id"))
+        .where(F.col("story_id").isNotNull())
+        .groupBy("phase", "story_id").agg(
+            F.count(F.lit(1)).alias("subtasks"), F.count_if(is_open).alias("open_subtasks"),
+            F.count_if(is_open & F.col("category").isin(*rules.critical_categories)).alias("open_critical"),
+        )
+    )
+    rows = due.join(work, ["phase", "story_id"], "left").where(F.col("subtasks").isNull() | (F.col("open_subtasks") > 0))
+    return rows.select(
+        "phase", "story_id", "due_date", F.datediff(today, "due_date").cast("bigint").alias("days_overdue"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("subtasks", "open_subtasks", "open_critical")],
+    )
+
+
+def left_out_rows(snapshot: DataFrame, plan: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Rows that the reports cannot place, per phase and cause, beside the rows that were checked.
+
+    A missing story tag, lake, size or date keeps a row out of some figure
+    without an error; this audit makes those gaps visible.
+    """
+    every = F.lit(True)
+    delivered = is_delivered("status", rules)
+    critical = ~is_closed("status", rules) & F.coalesce(F.col("category").isin(*rules.critical_categories), F.lit(False))
+    no_size = F.coalesce(size_points("story_title", rules), F.lit(0)) == 0
+    snapshot_causes = {
+        "no_story_id": (every, story_id_of_title("story_title").isNull()),
+        "no_lake": (every, F.col("lake").isNull()),
+        "no_size": (every, no_size),
+        "undated_delivery": (delivered, parse_instant("updated_raw").isNull()),
+        "undated_critical": (critical, parse_created("created_raw").isNull()),
+    }
+    plan_causes = {
+        "plan_no_id": (every, F.col("story_id").isNull()),
+        "plan_no_date": (every, F.col("due_date").isNull()),
+        "plan_no_size": (every, F.col("points") == 0),
+    }
+
+    def count(rows: DataFrame, causes: dict[str, tuple[Column, Column]], others: dict) -> DataFrame:
+        # Causes of the other table count zero, so that every phase shows all of them.
+        counts = [c for name, (of, out) in causes.items()
+                  for c in (F.count_if(of).alias(f"{name}_of"), F.count_if(of & out).alias(f"{name}_out"))]
+        zero = F.lit(0).cast("bigint")
+        lines = [F.struct(F.lit(n).alias("cause"), F.col(f"{n}_of").alias("checked"), F.col(f"{n}_out").alias("left_out"))
+                 for n in causes]
+        lines += [F.struct(F.lit(n).alias("cause"), zero.alias("checked"), zero.alias("left_out")) for n in others]
+        return rows.groupBy("phase").agg(*counts).select("phase", F.inline(F.array(*lines)))
+
+    both = count(clean_snapshot(snapshot), snapshot_causes, plan_causes).unionByName(
+        count(clean_plan(plan, rules), plan_causes, snapshot_causes)
+    )
+    return both.groupBy("phase", "cause").agg(F.sum("checked").alias("checked"), F.sum("left_out").alias("left_out"))

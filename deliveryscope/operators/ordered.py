@@ -124,3 +124,27 @@ def previous_values(df: DataFrame, key: list[str], order: list[Column], cols: li
     placed = place(df, key, order)
     out = previous_values_placed(placed, key, cols, prefix)
     return out.select(*df.columns, *[f"{prefix}{c}" for c in cols])
+
+
+def interpolated_quantiles(df: DataFrame, group: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, linear between neighbouring values.
+
+    ``quantiles`` maps output columns to fractions.  Of ``n`` ascending values
+    counted from 0, fraction ``q`` stands at position ``q * (n - 1)``.  The
+    values are ranked by a global sort, so no group is held in one task.
+    """
+    ranked = number_rows(df.select(*group, value), group, [F.col(value).asc()], "_rank")
+    counts = ranked.groupBy(*group).agg(F.max("_rank").alias("_n"))
+    renamed = counts.select("_n", *[F.col(c).alias(f"_g_{i}") for i, c in enumerate(group)])
+    same = F.lit(True)
+    for i, c in enumerate(group):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{i}"))
+    rows = ranked.join(renamed, same, "inner")
+    out = []
+    for name, q in quantiles.items():
+        at = F.lit(float(q)) * (F.col("_n") - 1)
+        below = F.max(F.when(F.col("_rank") - 1 == F.floor(at), F.col(value)))
+        above = F.max(F.when(F.col("_rank") - 1 == F.ceil(at), F.col(value)))
+        part = F.max(at - F.floor(at))
+        out.append((below + (above - below) * part).cast("double").alias(name))
+    return rows.groupBy(*group).agg(*out)

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import is_delivered, parse_instant, size_points
+from ..functions import is_delivered, parse_created, parse_instant, size_letter, size_points
+from .ordered import interpolated_quantiles
 from .stories import StoryInputs
 from .views import VIEW, join_on, lake_views
 
@@ -86,22 +87,49 @@ def _eligible_views(inp: StoryInputs) -> DataFrame:
     return join_on(deadlines.select(*VIEW), totals.select(*VIEW), VIEW, "left_semi")
 
 
-def delivered_story_points(inp: StoryInputs) -> DataFrame:
-    """Titles whose subtasks are all delivered, with delivery time and points."""
+def _delivered_titles(inp: StoryInputs) -> DataFrame:
+    """Titles whose subtasks are all delivered, with first creation and last update."""
     rows = lake_views(inp.snapshot.select(
         "phase", "lake", "story_title",
         is_delivered("status", inp.rules).alias("is_delivered"),
         parse_instant("updated_raw").alias("updated_at"),
+        parse_created("created_raw").alias("created_at"),
     )).where(F.col("story_title").isNotNull())
     per_title = rows.groupBy(*TITLE).agg(
-        F.bool_and("is_delivered").alias("all_delivered"), F.max("updated_at").alias("delivered_at")
+        F.bool_and("is_delivered").alias("all_delivered"), F.max("updated_at").alias("delivered_at"),
+        F.min("created_at").alias("started_at"),
     )
-    return per_title.where(F.col("all_delivered") & F.col("delivered_at").isNotNull()).select(
+    return per_title.where(F.col("all_delivered") & F.col("delivered_at").isNotNull())
+
+
+def delivered_story_points(inp: StoryInputs) -> DataFrame:
+    """Titles whose subtasks are all delivered, with delivery time and points."""
+    return _delivered_titles(inp).select(
         *TITLE, "delivered_at", F.to_date("delivered_at").alias("delivered_day"),
         size_points("story_title", inp.rules).alias("points"),
     )
 
 
+def story_cycle_time(inp: StoryInputs) -> DataFrame:
+    """Days from a story's first subtask to its delivery, as a distribution per view and size.
+
+    Stories without a readable creation date are left out.  A story whose
+    clock texts disagree can have a negative time; it is kept.
+    """
+    days = F.datediff(F.to_date("delivered_at"), F.to_date("started_at")).cast("bigint")
+    times = _delivered_titles(inp).where(F.col("started_at").isNotNull()).select(
+        *VIEW, size_letter("story_title").alias("size"), days.alias("days")
+    )
+    group = [*VIEW, "size"]
+    counts = times.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("stories"), F.min("days").alias("min_days"), F.max("days").alias("max_days")
+    )
+    spread = interpolated_quantiles(times, group, "days", {"median_days": 0.5, "p90_days": 0.9})
+    return join_on(counts, spread, group).select(
+        *group, "stories", "min_days", "median_days", "p90_days", "max_days"
+    )
+
+
 def points_per_day(inp: StoryInputs) -> DataFrame:
     return (
         delivered_story_points(inp)

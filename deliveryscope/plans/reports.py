@@ -25,6 +25,7 @@ from ..operators import forecast, points, stories, subtasks
 from ..operators.stories import StoryInputs
 from ..functions import is_closed, is_in_progress, parse_created
 from ..operators.views import VIEW, clean_snapshot, join_on, lake_views
+from .extraction import extract_subtask_snapshot
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> None:
@@ -178,3 +179,36 @@ def run_dashboard(snapshot: DataFrame, plan: DataFrame, out_dir: str, as_of: dt.
     summary = dashboard_summary(snapshot, plan, as_of, story_title, category, rules)
     _write(summary, base, "dashboard")
     return summary
+
+
+def progress_of_phases(snapshot: DataFrame, plan: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Subtasks, stories, points and forecast of every phase and lake view, one row each."""
+    inp = StoryInputs(snapshot, plan, rules)
+    kpis = subtasks.subtask_kpis(snapshot, rules).select(*VIEW, F.col("total").alias("subtasks"), "closed")
+    story = forecast.with_story_forecast(forecast.story_summary(inp), inp).select(
+        *VIEW, F.col("total").alias("stories"), F.col("delivered").alias("stories_delivered"), "deadline",
+        F.col("current").alias("forecast"), "slip_days",
+    )
+    scored = points.points_kpis(inp).select(
+        *VIEW, F.col("total").alias("points"), F.col("delivered").alias("points_delivered")
+    )
+    out = join_on(join_on(story, kpis, VIEW, "left"), scored, VIEW, "left")
+
+    def count(name: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+
+    return out.select(
+        *VIEW, count("subtasks"), count("closed"), "stories", "stories_delivered", count("points"),
+        count("points_delivered"), "deadline", "forecast", "slip_days",
+    )
+
+
+def refresh_from_tracker(issues: DataFrame, projects: DataFrame, plan: DataFrame, snapshot_path: str,
+                         rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """The regular run: extract a new snapshot, store it, and report progress from what was stored.
+
+    The snapshot at ``snapshot_path`` is replaced.  One run covers every
+    phase and lake.
+    """
+    extract_subtask_snapshot(issues, projects, rules).write.mode("overwrite").parquet(snapshot_path)
+    return progress_of_phases(issues.sparkSession.read.parquet(snapshot_path), plan, rules)
