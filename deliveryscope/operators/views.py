@@ -61,9 +61,10 @@ def snapshot_lakes(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.col("lake").isNotNull()).select("phase", "lake").distinct()
 
 
-def clean_plan(plan: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
-    """Plan lines with their normalised story id, planned finish date and points."""
+def clean_plan(plan: DataFrame, rules: DeliveryRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Plan lines with their normalised story id, planned finish date and points, and the columns ``keep``."""
     return plan.select(
+        *keep,
         "phase", "plan_id",
         normalize_story_id("plan_id").alias("story_id"),
         "title", "lake",

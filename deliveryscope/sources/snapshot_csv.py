@@ -1,19 +1,13 @@
 """Subtask snapshot files: quoted CSV reading, ragged-line repair, loading and writing.
 
-A snapshot file is 11 comma-separated columns under a Portuguese header,
-UTF-8 with an optional byte-order mark.  Older extractors wrote titles with
-unquoted commas, so some lines carry more than 11 fields; those are
-recovered by keeping five fields at each end and rejoining the middle as
-the title.
-
-The readers work on a table of lines ``(file_name, line_no, line)``, so the
-parsing is a set of Spark expressions over lines.  A quoted field may span
-lines: a record starts on a line where the running count of quote
-characters in its file is even, which a running sum in line order finds
-(doubled quotes add two and keep the parity).  Records are then joined back
-with a newline and split into fields with a regular expression that honours
-quoting.  Rejected lines go to a quarantine with their reason instead of
-failing the job.
+A snapshot file is 11 comma-separated columns under a Portuguese header.
+Older extractors wrote titles with unquoted commas, so some lines carry more
+than 11 fields; those are recovered by keeping five fields at each end and
+rejoining the middle as the title.
+
+The readers work on a table of lines ``(file_name, line_no, line)``, which
+``csv_lines`` groups into quoted records.  Rejected lines go to a quarantine
+with their reason instead of failing the job.
 """
 
 from __future__ import annotations
@@ -23,58 +17,26 @@ from pyspark.sql import functions as F
 
 from ..config import NA_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_HEADER
 from ..functions import strip_ws
-from ..operators.ordered import number_rows, place, prefix_aggregate_placed
+from .csv_lines import field_texts, quoted_records, read_lines, strip_marks
 from .fs import exists
 
 HEADER_TEXT = ",".join(SNAPSHOT_HEADER)
-_BOM = "\ufeff"
-# One CSV field: a quoted field (inner quotes doubled) or a run without commas or quotes.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
-_SPLIT = rf'(?:^|,)({_FIELD})'
 _INT = r"^[+-]?\d+$"
 
 
 def read_snapshot_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Turn snapshot CSV files into ``(file_name, line_no, line)`` rows.
 
-    A missing or unreadable path fails the job.  Files are read with the
-    splittable text reader, so a large file is spread over many tasks; a
-    line's number comes from its file split's start and its position inside
-    the split, numbered per file with a globally sorted pass.
+    ``file_name`` is the full path with the file's modification time, so files
+    that share a base name, and later versions of one file, stay apart.
     """
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-    )
-    numbered = number_rows(raw, ["file_name"], [F.col("_split").asc(), F.col("_seq").asc()], "line_no")
-    return numbered.select("file_name", "line_no", "line")
-
-
-def _without_bom(lines: DataFrame) -> DataFrame:
-    """Lines with the byte-order mark dropped from each file's first line, and ``_first`` set there."""
-    # Rows equal in (file_name, line_no) are copies of one line.
-    lines = lines.dropDuplicates(["file_name", "line_no"])
-    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("_first_no"))
-    lines = lines.join(firsts, "file_name").withColumn("_first", F.col("line_no") == F.col("_first_no")).drop("_first_no")
-    return lines.withColumn(
-        "line", F.when(F.col("_first") & F.col("line").startswith(_BOM), F.expr("substring(line, 2)"))
-        .otherwise(F.col("line"))
-    )
+    return read_lines(spark, paths)
 
 
 def _na(c: Column) -> Column:
     return F.when(c.isin("N/A", ""), F.lit(None).cast("string")).otherwise(c)
 
 
-def _field_value(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    body = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
-
-
 def _typed_row(fields: Column) -> list[Column]:
     """The 11 snapshot columns from an array of 11 field texts."""
     out = []
@@ -86,46 +48,16 @@ def _typed_row(fields: Column) -> list[Column]:
     return out
 
 
-def parse_quoted_records(lines: DataFrame) -> DataFrame:
-    """Group lines into quoted CSV records and split them into fields.
-
-    Returns one row per record: ``file_name``, ``line_no`` (its first line),
-    ``record`` text, ``fields`` (unquoted texts, NULL if the record is not
-    well-formed CSV) and ``header_ok`` of its file.
-    """
-    lines = _without_bom(lines.select("file_name", "line_no", "line"))
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    # One global placement of the lines in file order serves both running scans.
-    placed = place(lines.withColumn("_q", quotes), ["file_name"], [F.col("line_no").asc()])
-    lines = prefix_aggregate_placed(placed, ["file_name"], "_q", "sum", "_before", include_current=False)
-    starts = (F.coalesce(F.col("_before"), F.lit(0)) % 2) == 0
-    lines = prefix_aggregate_placed(lines, ["file_name"], F.when(starts, F.col("line_no")), "max", "record_no")
-    header = lines.where(F.col("_first")).select(
-        F.col("file_name").alias("_hf"), (F.col("line") == HEADER_TEXT).alias("header_ok"),
-        F.col("line_no").alias("_hline"),
-    )
-    records = lines.groupBy("file_name", "record_no").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]), "\n")
-        .alias("record")
-    ).withColumnRenamed("record_no", "line_no")
-    records = records.join(header, records["file_name"] == header["_hf"], "left").drop("_hf")
-    well_formed = F.col("record").rlike(_RECORD)
-    raw = F.regexp_extract_all(F.col("record"), F.lit(_SPLIT), 1)
-    fields = F.when(well_formed, F.transform(raw, _field_value))
-    return records.select(
-        "file_name", "line_no", "record", fields.alias("fields"),
-        F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"), "_hline",
-    )
-
-
 def classify_quoted_records(lines: DataFrame) -> DataFrame:
     """Every record with its outcome: ``reason`` is NULL when accepted."""
-    recs = parse_quoted_records(lines)
-    skip = (F.col("line_no") == F.col("_hline")) | (F.col("record") == "") | (F.col("record") == HEADER_TEXT)
+    recs = quoted_records(lines).withColumn("fields", field_texts("record"))
+    header_ok = F.coalesce(F.col("header") == HEADER_TEXT, F.lit(False))
+    skip = (F.col("line_no") == F.col("header_no")) | (F.col("record") == "") | (F.col("record") == HEADER_TEXT)
     n = F.size("fields")
     count_text = _na(F.col("fields")[9])
     reason = (
-        F.when(~F.col("header_ok"), F.lit("bad_header"))
+        F.when(~header_ok, F.lit("bad_header"))
+        .when(F.col("unclosed"), F.lit("unclosed_quote"))
         .when(F.col("fields").isNull(), F.lit("malformed_quotes"))
         .when(n > 11, F.lit("too_many_fields"))
         .when(n < 11, F.lit("too_few_fields"))
@@ -148,7 +80,7 @@ def quarantine_quoted(lines: DataFrame) -> DataFrame:
 
 def repair_ragged_csv(lines: DataFrame) -> DataFrame:
     """Rows recovered line by line, ignoring quotes: five fields at each end, the title between."""
-    lines = _without_bom(lines.select("file_name", "line_no", "line"))
+    lines = strip_marks(lines)
     parts = F.split(F.col("line"), ",", -1)
     kept = lines.where((F.col("line") != "") & (F.col("line") != HEADER_TEXT)).withColumn("_p", parts)
     kept = kept.where(F.size("_p") >= 11)
@@ -188,24 +120,29 @@ def quarantine_loaded(lines: DataFrame) -> DataFrame:
     return checked.join(recovered.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
 
 
+def _append_new(rows: DataFrame, path: str) -> int:
+    """Append rows whose (file_name, line_no) the table at ``path`` lacks; returns their number."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        stored = spark.read.parquet(path).select("file_name", "line_no")
+        rows = rows.join(stored, ["file_name", "line_no"], "left_anti")
+    rows = rows.cache()
+    added = rows.count()
+    rows.write.mode("append").parquet(path)
+    rows.unpersist()
+    return added
+
+
 def append_snapshot(loaded: DataFrame, table_path: str, quarantine: DataFrame | None = None,
                     quarantine_path: str | None = None) -> int:
     """Append loaded rows not yet in the snapshot table; a rerun of the same files adds nothing.
 
-    Rows are keyed by (file_name, line_no).  Returns the number of rows added.
+    Rejected lines are added to the quarantine in the same way, so those of
+    earlier loads stay.  Returns the number of snapshot rows added.
     """
-    spark = loaded.sparkSession
-    if exists(spark, table_path):
-        existing = spark.read.parquet(table_path).select("file_name", "line_no")
-        new_rows = loaded.join(existing, ["file_name", "line_no"], "left_anti")
-    else:
-        new_rows = loaded
-    new_rows = new_rows.cache()
-    added = new_rows.count()
-    new_rows.write.mode("append").parquet(table_path)
-    new_rows.unpersist()
+    added = _append_new(loaded, table_path)
     if quarantine is not None and quarantine_path is not None:
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
+        _append_new(quarantine, quarantine_path)
     return added
 
 

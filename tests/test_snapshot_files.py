@@ -81,6 +81,7 @@ def test_written_files_read_back_to_the_same_rows(spark, scratch_dir):
     # Made-up rows with quotes, commas, line breaks, N/A parents and NULLs.
     odd = [
         ("N/A", "", None, "N/A", "T10", 'say "x", then\nstop', None, "2026-03-02", None, 0, "RN"),
+        ("E9", "H9", "t", "A", "T12", "a\rb", "a\r\nb", "c\r", "u", 3, "RN"),
         ("E9", "H9", "[A - 1] t, u", "A", "T11", "  spaced  ", " done ", "c", "u", None, "Story Bug"),
     ]
     snap = snapshot_df(spark, SNAPSHOT_ROWS + odd)
@@ -137,3 +138,93 @@ def test_line_numbers_follow_the_file_across_splits(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == 20000
     assert all(got[i] == f"line {i},x" for i in range(1, 20001))
+
+
+def test_quotes_inside_bare_fields_are_text(spark):
+    # Made-up titles with stray quotes.
+    lines = lines_df(spark, {"a.csv": [
+        HEADER,
+        'e,h,t,l,k1,fix 5" pipe,Done,c,u,0,RN',
+        'e,h,t,l,k2,fix "login" page,Done,c,u,0,RN',
+        ',h,t,l,k3,"a "" b',
+        'c, 5"" d",Done,c,u,0,"RN"',
+        'e,h,t,l,k4,"x"y,Done,c,u,0,RN',
+        'e,h,t,l,k5,"never closed,Done,c,u,0,RN',
+        'e,h,t,l,k6,after it,Done,c,u,0,RN',
+    ]})
+    got = {r["issue_key"]: r["title"] for r in sc.read_subtask_csv(lines).collect()}
+    assert got == {"k1": 'fix 5" pipe', "k2": 'fix "login" page', "k3": 'a " b\nc, 5" d'}
+    rejected = {r["line_no"]: r["reason"] for r in sc.quarantine_quoted(lines).collect()}
+    assert rejected == {6: "malformed_quotes", 7: "unclosed_quote", 8: "unclosed_quote"}
+
+
+def test_records_equal_those_of_a_csv_library(spark):
+    import csv
+    import io
+    import random
+
+    from deliveryscope.sources.csv_lines import field_texts, quoted_records
+
+    rnd = random.Random(5)
+    files, want = {}, {}
+    for f in range(4):
+        rows = [["".join(rnd.choice('ab",\n ') for _ in range(rnd.randrange(6))) for _ in range(3)] for _ in range(150)]
+        out = io.StringIO()
+        csv.writer(out, lineterminator="\n").writerows(rows)
+        files[str(f)] = out.getvalue().split("\n")[:-1]
+        want[str(f)] = rows
+    records = quoted_records(lines_df(spark, files)).select("file_name", "line_no", field_texts("record").alias("f"))
+    got = {f: [] for f in files}
+    for r in sorted(records.collect(), key=lambda r: r.line_no):
+        got[r.file_name].append(r.f)
+    assert got == want
+
+
+def test_files_of_one_name_and_new_versions_load_whole(spark, scratch_dir):
+    from deliveryscope.plans.loading import run_load_snapshot_files
+
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    paths = []
+    for week in ("w1", "w2"):
+        os.makedirs(os.path.join(scratch_dir, week))
+        paths.append(os.path.join(scratch_dir, week, "ONDA_3.csv"))
+
+    def write(path, key, when, header=HEADER):
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(f"{header}\r\ne,h,t,l,{key},plain,Done,c,u,0,RN\r\ne,{key}\r\n")
+        os.utime(path, (when, when))
+
+    write(paths[0], "k1", 1_000_000)
+    assert run_load_snapshot_files(spark, paths[0], table, quarantine) == 1
+    write(paths[1], "k2", 1_000_000)
+    assert run_load_snapshot_files(spark, paths, table, quarantine) == 1
+    write(paths[0], "k3", 2_000_000)
+    assert run_load_snapshot_files(spark, paths, table, quarantine) == 1
+    assert run_load_snapshot_files(spark, paths, table, quarantine) == 0
+    assert {(r.issue_key, r.category) for r in spark.read.parquet(table).collect()} == {("k1", "RN"), ("k2", "RN"), ("k3", "RN")}
+    assert sorted(r.record for r in spark.read.parquet(quarantine).collect()) == ["e,k1", "e,k2", "e,k3"]
+
+
+def test_plan_files_are_read_by_column_name(spark, scratch_dir):
+    import datetime as dt
+
+    import pytest
+
+    from deliveryscope.plans.loading import run_load_plan_files
+
+    files = {p: os.path.join(scratch_dir, f"{p}.csv") for p in ("ONDA_3", "ONDA_4")}
+    with open(files["ONDA_3"], "w", encoding="utf-8") as fh:
+        fh.write(BOM + 'id_historia,titulo,lake,data_fim\nS - 1,"a, ""b""\nTAMANHO: M",N/A,02/03/2026\n,,,\n')
+    with open(files["ONDA_4"], "w", encoding="utf-8") as fh:
+        fh.write("data_fim,owner,lake,titulo,id_historia\n2026-03-04,me,SALES,t,S-2\n")
+    table = os.path.join(scratch_dir, "plan")
+    got = sorted((tuple(r) for r in run_load_plan_files(spark, files, table).collect()), key=str)
+    assert got == [
+        ("ONDA_3", "S - 1", "S-1", 'a, "b"\nTAMANHO: M', None, "02/03/2026", dt.date(2026, 3, 2), 5),
+        ("ONDA_3", None, None, None, None, None, None, 0),
+        ("ONDA_4", "S-2", "S-2", "t", "SALES", "2026-03-04", dt.date(2026, 3, 4), 0),
+    ]
+    with open(files["ONDA_4"], "w", encoding="utf-8") as fh:
+        fh.write("data_fim,lake,id_historia\n")
+    with pytest.raises(Exception, match="titulo"):
+        run_load_plan_files(spark, files, table)
