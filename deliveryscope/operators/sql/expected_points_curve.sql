@@ -14,50 +14,6 @@ pv AS (
   SELECT phase, CAST(NULL AS VARCHAR) AS lake, story_id, due_date, points FROM p
   UNION ALL SELECT p.phase, p.lake, p.story_id, p.due_date, p.points FROM p JOIN lakes ON p.phase = lakes.phase AND p.lake = lakes.lake
 ),
-s AS (
-  SELECT phase, lake, issue_key, replace(replace(replace(trim(regexp_replace(replace(replace(upper(regexp_replace(nullif(regexp_extract(story_title, '\[([^\]]+)\]', 1), ''), '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')), '[', ''), ']', ''), '[\s\x{0B}\x{85}\p{Z}]+', ' ', 'g')), ' - ', '-'), ' -', '-'), '- ', '-') AS story_id,
-         coalesce(lower(regexp_replace(status, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) IN ('done', 'closed', 'resolved', 'concluído', 'concluida', 'canceled', 'cancelled'), false) AS is_delivered, CASE WHEN regexp_matches(updated_raw, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$') THEN (try_cast(CASE WHEN regexp_matches(updated_raw, '(Z|[+-]\d{2}:?\d{2})$') THEN updated_raw ELSE updated_raw || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END AS updated_at
-  FROM snap
-),
-sv AS (
-  SELECT phase, CAST(NULL AS VARCHAR) AS lake, issue_key, story_id, is_delivered, updated_at FROM s WHERE story_id IS NOT NULL
-  UNION ALL SELECT phase, lake, issue_key, story_id, is_delivered, updated_at FROM s WHERE story_id IS NOT NULL AND lake IS NOT NULL
-),
-ps AS (
-  SELECT sv.* FROM sv WHERE EXISTS (
-    SELECT 1 FROM pv WHERE pv.phase = sv.phase AND pv.lake IS NOT DISTINCT FROM sv.lake AND pv.story_id = sv.story_id)
-),
-sizes AS (SELECT phase, lake, story_id, count(*) AS n FROM ps GROUP BY phase, lake, story_id),
-weighted AS (
-  SELECT ps.*, sizes.n,
-         CASE WHEN ps.is_delivered AND ps.updated_at IS NOT NULL THEN 1.0 / sizes.n ELSE 0.0 END AS weight
-  FROM ps JOIN sizes ON ps.phase = sizes.phase AND ps.lake IS NOT DISTINCT FROM sizes.lake AND ps.story_id = sizes.story_id
-),
-st AS (
-  SELECT phase, lake, story_id, count(*) AS subtasks, bool_and(is_delivered) AS all_delivered, max(updated_at) AS delivered_at
-  FROM ps GROUP BY phase, lake, story_id
-),
-done AS (SELECT * FROM st WHERE all_delivered AND delivered_at IS NOT NULL),
-planned AS (
-  SELECT phase, lake, due_date AS day, count(*) AS planned FROM pv WHERE due_date IS NOT NULL GROUP BY phase, lake, due_date
-),
-series AS (
-  SELECT phase, lake, day, CAST(sum(planned) AS BIGINT) AS planned, CAST(sum(delivered) AS BIGINT) AS delivered,
-         sum(partial) AS partial
-  FROM (
-    SELECT phase, lake, day, planned, 0 AS delivered, 0.0 AS partial FROM planned
-    UNION ALL SELECT phase, lake, CAST(delivered_at AS DATE), 0, 1, 0.0 FROM done
-    UNION ALL SELECT phase, lake, CAST(updated_at AS DATE), 0, 0, weight FROM weighted WHERE weight > 0
-  ) u GROUP BY phase, lake, day
-),
-burnup AS (
-  SELECT phase, lake, day, planned, delivered, partial,
-         CAST(sum(planned) OVER w AS BIGINT) AS planned_cum,
-         CAST(sum(delivered) OVER w AS BIGINT) AS delivered_cum,
-         sum(partial) OVER w AS partial_cum
-  FROM series
-  WINDOW w AS (PARTITION BY phase, lake ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-),
 views AS (
   SELECT DISTINCT phase, CAST(NULL AS VARCHAR) AS lake FROM (SELECT phase FROM snap UNION ALL SELECT phase FROM delivery_plan) x
   UNION ALL SELECT phase, lake FROM lakes
@@ -87,49 +43,6 @@ pb AS (
   FROM ppd
 ),
 deadlines AS (SELECT phase, lake, max(due_date) AS deadline FROM pv GROUP BY phase, lake),
-pk AS (SELECT phase, lake, count(due_date) AS total, max(due_date) AS deadline FROM pv GROUP BY phase, lake),
-dk AS (SELECT phase, lake, max(delivered_cum) AS delivered, min(day) AS start FROM burnup GROUP BY phase, lake),
-kpis AS (
-  SELECT v.phase, v.lake, CAST(coalesce(pk.total, 0) AS BIGINT) AS total, CAST(coalesce(dk.delivered, 0) AS BIGINT) AS delivered,
-         CASE WHEN coalesce(pk.total, 0) = 0 THEN 0.0 ELSE 100.0 * coalesce(dk.delivered, 0) / pk.total END AS pct,
-         pk.deadline, dk.start
-  FROM views v
-  LEFT JOIN pk ON v.phase = pk.phase AND v.lake IS NOT DISTINCT FROM pk.lake
-  LEFT JOIN dk ON v.phase = dk.phase AND v.lake IS NOT DISTINCT FROM dk.lake
-),
-lastc AS (SELECT phase, lake, max(day) AS last_day FROM series WHERE partial > 0 GROUP BY phase, lake),
-atd AS (
-  SELECT b.phase, b.lake, b.day, row_number() OVER (PARTITION BY b.phase, b.lake ORDER BY b.day) - 1 AS idx, b.partial_cum
-  FROM burnup b JOIN lastc ON b.phase = lastc.phase AND b.lake IS NOT DISTINCT FROM lastc.lake WHERE b.day <= lastc.last_day
-),
-fit AS (
-  SELECT phase, lake, count(*) AS m, max(day) AS last_day, arg_max(partial_cum, day) AS last_cum,
-         regr_slope(partial_cum, CAST(idx AS DOUBLE)) AS slope
-  FROM atd GROUP BY phase, lake
-),
-summary AS (
-  SELECT k.*,
-         CASE WHEN f.m > 0 AND f.last_cum > 0 AND k.deadline IS NOT NULL
-              THEN CASE WHEN f.m > 1 THEN f.slope ELSE f.last_cum END ELSE 0.0 END AS pace,
-         CASE WHEN f.m > 0 AND f.last_cum > 0 AND k.deadline IS NOT NULL THEN f.last_cum ELSE 0.0 END AS actual,
-         CASE WHEN f.m > 0 AND f.last_cum > 0 AND k.deadline IS NOT NULL THEN f.last_day END AS last_day
-  FROM kpis k LEFT JOIN fit f ON k.phase = f.phase AND k.lake IS NOT DISTINCT FROM f.lake
-),
-full_day AS (
-  SELECT b.phase, b.lake, min(b.day) FILTER (WHERE b.delivered_cum >= k.total) AS first_full_day
-  FROM burnup b JOIN kpis k ON b.phase = k.phase AND b.lake IS NOT DISTINCT FROM k.lake GROUP BY b.phase, b.lake
-),
-sc AS (SELECT * FROM (VALUES ('best', CAST(1.3 AS DOUBLE)), ('current', CAST(1.0 AS DOUBLE)), ('worst', CAST(0.7 AS DOUBLE))) t(scenario, factor)),
-fc AS (
-  SELECT s.phase, s.lake, s.deadline,
-    CASE WHEN s.pace > 0 AND round(s.actual, 6) < s.total THEN s.last_day + CAST(ceil(round((s.total - s.actual) / (s.pace * 1.3), 6)) AS INTEGER)
-         WHEN s.delivered >= s.total THEN fd.first_full_day END AS best,
-    CASE WHEN s.pace > 0 AND round(s.actual, 6) < s.total THEN s.last_day + CAST(ceil(round((s.total - s.actual) / (s.pace * 1.0), 6)) AS INTEGER)
-         WHEN s.delivered >= s.total THEN fd.first_full_day END AS "current",
-    CASE WHEN s.pace > 0 AND round(s.actual, 6) < s.total THEN s.last_day + CAST(ceil(round((s.total - s.actual) / (s.pace * 0.7), 6)) AS INTEGER)
-         WHEN s.delivered >= s.total THEN fd.first_full_day END AS worst
-  FROM summary s LEFT JOIN full_day fd ON s.phase = fd.phase AND s.lake IS NOT DISTINCT FROM fd.lake
-),
 pdl AS (SELECT phase, lake, count(*) AS m, max(points_cum) AS delivered, max(day) AS last_day, regr_slope(CAST(points_cum AS DOUBLE), CAST(idx AS DOUBLE)) AS slope FROM pb GROUP BY phase, lake),
 psum AS (
   SELECT t.phase, t.lake, t.total, CAST(coalesce(p.delivered, 0) AS BIGINT) AS actual, p.last_day, d.deadline,
@@ -139,12 +52,6 @@ psum AS (
   LEFT JOIN pdl p ON t.phase = p.phase AND t.lake IS NOT DISTINCT FROM p.lake
   LEFT JOIN deadlines d ON t.phase = d.phase AND t.lake IS NOT DISTINCT FROM d.lake
 ),
-psteps AS (
-  SELECT s.*, sc.scenario, s.pace * sc.factor AS rate,
-         least(CAST(ceil(round((s.total - s.actual) / (s.pace * sc.factor), 6)) AS BIGINT),
-               CAST(greatest(s.deadline - s.last_day, 0) AS BIGINT)) AS last_step
-  FROM psum s, sc WHERE s.pace IS NOT NULL
-),
 anchored AS (SELECT phase, lake, DATE '2026-03-13' AS start, deadline, total FROM psum),
 curve_base AS (
   SELECT phase, lake, start AS start, deadline AS deadline, total AS total, (deadline - start) + 1 AS n
