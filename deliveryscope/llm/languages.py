@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shipping import send_package
+from .storage import Stored
 from .words import WordIndex, small_batches
 
 ORDER = 4
@@ -105,12 +106,14 @@ def learn_languages(docs: DataFrame, *, text_column: str = "text", language_colu
     """Count the whole corpus and build the models.
 
     Every document with a text and a language counts.  Without such documents
-    the model knows no language.
+    the model knows no language.  The sequences of each length are written once,
+    since the probabilities of the next length build on them.
     """
     send_package(docs.sparkSession)
     known = docs.select(docs[language_column].cast("string").alias("lang"), docs[text_column].alias("text")).dropna()
-    counts = known.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).persist()
-    by_order = {ORDER: counts}
+    counts = known.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    stored = [Stored(counts, "language-counts")]
+    by_order = {ORDER: stored[0].df}
     for order in range(ORDER - 1, 0, -1):
         longer = by_order[order + 1]
         by_order[order] = longer.groupBy("lang", (F.col("code") % (1 << BITS * order)).alias("code")).agg(F.count("*").alias("n"))
@@ -127,6 +130,8 @@ def learn_languages(docs: DataFrame, *, text_column: str = "text", language_colu
             table = table.withColumn("suffix", F.col("code") % (1 << BITS * (order - 1)))
             table = table.join(shorter.select("lang", F.col("code").alias("suffix"), F.col("p").alias("below")), ["lang", "suffix"])
         table = table.withColumn("p", (F.col("n") - DISCOUNT) / F.col("total") + F.col("free") * F.col("below"))
+        stored.append(Stored(table.select("lang", "code", "context", "n", "total", "free", "p"), "language-sequences"))
+        table = stored[-1].df
         shorter = table.select("lang", "code", "p")
         rows.append(table.select(F.lit(order + ORDER).alias("kind"), "lang", "code", "n", (-F.log("p")).alias("cost")))
         rows.append(table.groupBy("lang", "context").agg(F.max("total").alias("n"), (-F.log(F.max("free"))).alias("cost"))
@@ -139,7 +144,8 @@ def learn_languages(docs: DataFrame, *, text_column: str = "text", language_colu
     usual = rows[-2].groupBy("lang").agg((F.sum(F.col("n") * F.col("cost")) / F.sum("n")).alias("cost"))
     costs = {row.lang: row.cost for row in usual.collect()}
     table = bounded.toArrow()
-    counts.unpersist()
+    for intermediate in stored:
+        intermediate.drop()
     languages = sorted(costs)
     number = {lang: i for i, lang in enumerate(languages)}
     kind, slot, cost = (table[c].to_numpy() for c in ("kind", "slot", "cost"))
