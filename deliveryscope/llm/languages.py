@@ -13,12 +13,17 @@ reach across white space.
 from __future__ import annotations
 
 import string
+import tempfile
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +37,15 @@ ORDER = 4
 BITS = 15
 ALPHABET = 32749
 DISCOUNT = 0.75
-#: Hash slots for the sequences of one length: the bound on the size of a model.
-SLOTS = 262_139
+#: Columns of a model's table, with the types of their arrays.  A key is the code of a sequence below its kind: 0 to 3 for
+#: contexts of that many characters, 4 to 7 for sequences of one to four.
+COLUMNS = {"key": np.int64, "lang": np.int16, "cost": np.float32}
 WORDS_COUNTED = 50_000
 WORDS_KEPT = 200_000
 WORDS_AT_ONCE = 5_000
 UNKNOWN = "und"
+#: Executors that start later still fetch models from here.
+_folders: list[tempfile.TemporaryDirectory] = []
 
 
 def _sequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,28 +86,63 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageModel:
-    """Log-probabilities by length of sequence, in sorted hash arrays, with a column for each language."""
+    """Log-probabilities of sequences in sorted arrays, each with its language.
 
-    def __init__(self, languages: list[str], tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]], usual: np.ndarray):
-        self.languages, self.tables, self.usual = languages, tables, usual
+    The arrays lie in files that Spark brings to every machine.  Workers map
+    them into memory and share them, so a model can be larger than memory.
+    """
+
+    def __init__(self, languages: list[str], usual: np.ndarray, files: dict[str, str]):
+        self.languages, self.usual, self.files = languages, usual, files
+
+    def __reduce__(self) -> tuple:
+        return LanguageModel, (self.languages, self.usual, self.files)
+
+    @cached_property
+    def table(self) -> dict[str, np.ndarray]:
+        return {column: np.asarray(np.memmap(SparkFiles.get(name), COLUMNS[column], "r")) for column, name in self.files.items()}
 
     def word_costs(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats that each word takes in each language, and characters counted."""
         sequences, lengths = _sequences(words)
+        sequences, at = np.unique(sequences, return_inverse=True)
         cost = np.full((len(sequences), len(self.languages)), np.log(ALPHABET))
-        for order, (slots, seen, backoff) in enumerate(self.tables, 1):
-            context = self._find(slots, (sequences >> BITS) % (1 << BITS * (order - 1)), order)
-            cost += np.where(context[:, None] >= 0, backoff[context], 0)
-            own = self._find(slots, sequences % (1 << BITS * order), order + ORDER)
-            known = np.where(own[:, None] >= 0, seen[own], np.nan)
-            cost = np.where(np.isnan(known), cost, known)
-        return np.add.reduceat(cost, np.cumsum(lengths) - lengths), lengths
-
-    @staticmethod
-    def _find(slots: np.ndarray, codes: np.ndarray, kind: int) -> np.ndarray:
-        wanted = codes % SLOTS * (2 * ORDER + 1) + kind
-        at = np.minimum(np.searchsorted(slots, wanted), len(slots) - 1)
-        return np.where(slots[at] == wanted, at, -1)
+        for order in range(1, ORDER + 1):
+            row, lang, backoff = self._find((sequences >> BITS) % (1 << BITS * (order - 1)), order - 1)
+            cost[row, lang] += backoff
+            row, lang, seen = self._find(sequences % (1 << BITS * order), order - 1 + ORDER)
+            cost[row, lang] = seen
+        return np.add.reduceat(cost[at], np.cumsum(lengths) - lengths), lengths
+
+    def _find(self, codes: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``codes`` of those that the model knows, with language and cost; one entry for each language."""
+        wanted = codes | kind << BITS * ORDER
+        first, end = (np.searchsorted(self.table["key"], wanted, side) for side in ("left", "right"))
+        n = end - first
+        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(np.arange(len(codes)), n), self.table["lang"][entry], self.table["cost"][entry]
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns of each batch as the bytes of an array."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([column.to_numpy().tobytes()], pa.binary()) for column in batch.columns], names=list(COLUMNS))
+
+
+def _send_table(table: DataFrame) -> dict[str, str]:
+    """Write the sorted table to a file for each column, part by part, and send these to the executors."""
+    spark = table.sparkSession
+    folder = tempfile.TemporaryDirectory(prefix="languages-")
+    _folders.append(folder)
+    files = {column: f"{Path(folder.name).name}.{column}" for column in COLUMNS}
+    with ExitStack() as opened:
+        written = [opened.enter_context(open(Path(folder.name, name), "wb")) for name in files.values()]
+        for part in table.mapInArrow(_packed, ", ".join(f"{column} binary" for column in COLUMNS)).toLocalIterator():
+            for file, column in zip(written, part):
+                file.write(column)
+    for name in files.values():
+        spark.sparkContext.addFile(str(Path(folder.name, name)))
+    return files
 
 
 def learn_languages(docs: DataFrame, *, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
@@ -133,32 +176,20 @@ def learn_languages(docs: DataFrame, *, text_column: str = "text", language_colu
         stored.append(Stored(table.select("lang", "code", "context", "n", "total", "free", "p"), "language-sequences"))
         table = stored[-1].df
         shorter = table.select("lang", "code", "p")
-        rows.append(table.select(F.lit(order + ORDER).alias("kind"), "lang", "code", "n", (-F.log("p")).alias("cost")))
-        rows.append(table.groupBy("lang", "context").agg(F.max("total").alias("n"), (-F.log(F.max("free"))).alias("cost"))
-                    .select(F.lit(order).alias("kind"), "lang", F.col("context").alias("code"), "n", "cost"))
+        rows.append(table.select(F.lit(order - 1 + ORDER).alias("kind"), "lang", "code", (-F.log("p")).alias("cost")))
+        rows.append(table.groupBy("lang", "context").agg((-F.log(F.max("free"))).alias("cost"))
+                    .select(F.lit(order - 1).alias("kind"), "lang", F.col("context").alias("code"), "cost"))
     everything = rows[0]
     for more in rows[1:]:
         everything = everything.union(more)
-    # sequences that share a slot: the most frequent one of a language stays
-    bounded = everything.groupBy("kind", "lang", (F.col("code") % SLOTS).alias("slot")).agg(F.max_by("cost", F.struct("n", "code")).alias("cost"))
-    usual = rows[-2].groupBy("lang").agg((F.sum(F.col("n") * F.col("cost")) / F.sum("n")).alias("cost"))
-    costs = {row.lang: row.cost for row in usual.collect()}
-    table = bounded.toArrow()
+    usual = {row.lang: row.cost for row in table.groupBy("lang").agg((F.sum(F.col("n") * -F.log("p")) / F.sum("n")).alias("cost")).collect()}
+    languages = sorted(usual)
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    key = F.shiftleft(F.col("kind").cast("long"), BITS * ORDER).bitwiseOR(F.col("code"))
+    files = _send_table(everything.select(key.alias("key"), number.cast("short").alias("lang"), F.col("cost").cast("float")).orderBy("key", "lang"))
     for intermediate in stored:
         intermediate.drop()
-    languages = sorted(costs)
-    number = {lang: i for i, lang in enumerate(languages)}
-    kind, slot, cost = (table[c].to_numpy() for c in ("kind", "slot", "cost"))
-    column = np.array([number[lang] for lang in table["lang"].to_pylist()], np.int64)
-    key = slot.astype(np.int64) * (2 * ORDER + 1) + kind
-    tables = []
-    for order in range(1, ORDER + 1):
-        own = np.isin(kind, (order, order + ORDER))
-        slots, at = np.unique(key[own], return_inverse=True)
-        values = np.full((len(slots), len(languages)), np.nan, np.float32)
-        values[at, column[own]] = cost[own]
-        tables.append((slots, values, np.nan_to_num(values)))
-    return LanguageModel(languages, tables, np.array([costs[lang] for lang in languages]))
+    return LanguageModel(languages, np.array([usual[lang] for lang in languages]), files)
 
 
 class LanguageScorer:

@@ -1,10 +1,13 @@
 """Held-out accuracy of the language and toxicity models, on text that the tests make up."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from deliveryscope.llm.languages import UNKNOWN, identify_languages, keep_known_languages, learn_languages
+from deliveryscope.llm.languages import ALPHABET, DISCOUNT, UNKNOWN, identify_languages, keep_known_languages, learn_languages
 from deliveryscope.llm.toxicity import drop_toxic, fit_toxicity, fold, score_toxicity
 
 SYLLABLES = {"aa": "ka lo mi tu re sa".split(), "bb": "sch ung ver ein ach tz".split(), "cc": "eau oi çe ré ent ou".split()}
@@ -37,6 +40,39 @@ def test_languages_of_held_out_documents(spark):
     assert kept.columns == strange.columns and kept.count() == 50
 
 
+def kneser_ney(texts):
+    """Nats that a word takes, by the plain formulas on strings."""
+    counts = {4: Counter(w[i : i + 4] for t in texts for w in (f"   {word} " for word in t.split()) for i in range(len(w) - 3))}
+    for n in (3, 2, 1):
+        counts[n] = Counter(s[1:] for s in counts[n + 1])
+    around = {n: defaultdict(list) for n in counts}
+    for n, found in counts.items():
+        for s, count in found.items():
+            around[n][s[:-1]].append(count)
+
+    def p(s):
+        if not s:
+            return 1 / ALPHABET
+        known = around[len(s)].get(s[:-1])
+        if not known:
+            return p(s[1:])
+        return (max(counts[len(s)][s] - DISCOUNT, 0) + DISCOUNT * len(known) * p(s[1:])) / sum(known)
+
+    return lambda word: -sum(math.log(p(f"   {word} "[i : i + 4])) for i in range(len(word) + 1))
+
+
+def test_no_sequence_takes_the_cost_of_another(spark):
+    chosen = random.Random(6)
+    letters = [chr(c) for c in range(0x4E00, 0x7000)]
+    texts = {lang: [" ".join("".join(chosen.choices(letters, k=8)) for _ in range(100)) for _ in range(60)] for lang in ("aa", "bb")}
+    model = learn_languages(spark.createDataFrame([(1, text, lang, "x") for lang, own in texts.items() for text in own], DOCS))
+    asked = [word for own in texts.values() for word in own[0].split()] + ["".join(chosen.choices(letters, k=8)) for _ in range(300)]
+    costs, lengths = model.word_costs(asked)
+    assert model.languages == ["aa", "bb"] and set(lengths) == {9}
+    for column, own in enumerate(texts.values()):
+        assert costs[:, column].tolist() == pytest.approx(list(map(kneser_ney(own), asked)), rel=1e-5)
+
+
 def test_no_languages_without_documents(spark):
     docs = spark.createDataFrame(ODD, DOCS)
     model = learn_languages(docs.where("false"))
