@@ -1,12 +1,14 @@
 """Balanced shards that keep linked documents together.
 
-Documents with equal texts are linked.  They start out scattered, and then move
-by label propagation: in every round, each group of linked documents looks for
-the shard that holds most of it and still has room, and its other members ask
-to move there.  A shard accepts no more than its quota leaves free.  Documents
-without links go last and fill every shard up to its exact quota.
-
-A group is never gathered: all rounds work on its numbers of members by shard.
+Documents with equal texts are linked.  Groups of them that take up much of a
+shard are placed one by one, the largest first: each goes whole to the fullest
+shard with room for it, or fills as few shards as it can.  All other groups are
+laid end to end over the room that is left.  The few that come to lie across
+the end of a shard are placed one by one again.  Documents without links go
+last and fill every shard up to its exact quota.
+
+A group is never gathered: its members are numbered, and runs of numbers are
+given places.
 """
 
 from __future__ import annotations
@@ -18,47 +20,76 @@ from .numbering import before_each_part
 from .storage import Stored
 
 SHARDS = 40
-ROUNDS = 4
+#: Groups larger than a shard divided by this number are placed one by one; there are fewer than this number times the shards.
+LARGE = 8
 #: Parts in which the documents of a group are numbered, so that no task numbers a large group alone.
 PARTS = 4096
+#: Runs of a group's members: the number of the first one, and its shard and slot.
+SPANS = "array<struct<first: bigint, shard: int, slot: bigint>>"
 
 
 def _pick(values: list[int], at: Column) -> Column:
     return F.element_at(F.array(*(F.lit(int(v)) for v in values)), at.cast("int") + 1)
 
 
-def _totals(moving: DataFrame, shards: int) -> list[int]:
-    held = {row.shard: row.n for row in moving.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    return [held.get(s, 0) for s in range(shards)]
-
-
-def _propagate(state: DataFrame, quotas: list[int], rounds: int) -> Stored:
-    """Move members (``group``, ``shard``, ``n``) towards the shard that holds most of their group."""
-    stored = Stored(state, "shards")
-    for _ in range(rounds):
-        held = _totals(stored.df, len(quotas))
-        room = _pick([q - h for q, h in zip(quotas, held)], F.col("shard"))
-        open_or_full = stored.df.withColumn("room", room)
-        best = open_or_full.where("room > 0").groupBy("group").agg(F.max_by("shard", F.struct("n", F.xxhash64("group", "shard"))).alias("target"))
-        asking = stored.df.join(best, "group").where("shard != target")
-        # first come by a hash of the group; requests are added up in parts, then parts in order
-        order = F.pmod(F.xxhash64("group"), F.lit(PARTS))
-        asking = asking.withColumn("part", order)
-        parts = asking.groupBy("target", "part").agg(F.sum("n").alias("part_n"))
-        parts = before_each_part(parts, "target", "part", "part_n", "ahead")
-        within = Window.partitionBy("target", "part").orderBy("group", "shard")
-        asking = asking.withColumn("in_part", F.sum("n").over(within) - F.col("n")).join(parts, ["target", "part"])
-        free = _pick([max(0, q - h) for q, h in zip(quotas, held)], F.col("target")) - F.col("ahead") - F.col("in_part")
-        moves = asking.withColumn("moved", F.least(F.greatest(free, F.lit(0)), "n")).where("moved > 0")
-        changes = moves.select("group", F.explode(F.array(
-            F.struct("shard", (-F.col("moved")).alias("n")), F.struct(F.col("target").alias("shard"), F.col("moved").alias("n")))).alias("change"))
-        after = stored.df.union(changes.select("group", "change.*")).groupBy("group", "shard").agg(F.sum("n").alias("n")).where("n > 0")
-        previous, stored = stored, Stored(after, "shards")
-        previous.drop()
-    return stored
-
-
-def balanced_shards(docs: DataFrame, *, shards: int = SHARDS, rounds: int = ROUNDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _place(members: int, free: list[list[tuple[int, int]]]) -> list[tuple[int, int, int]]:
+    """Spans for a group, taken out of ``free``, the ranges of free slots of each shard."""
+    spans, first = [], 0
+    while first < members:
+        room = [sum(end - start for start, end in ranges) for ranges in free]
+        fitting = [s for s, r in enumerate(room) if r >= members - first]
+        shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(free)), key=room.__getitem__)
+        until = min(members, first + room[shard])
+        while first < until:
+            start, end = free[shard].pop()
+            n = min(end - start, until - first)
+            spans.append((first, shard, start))
+            if start + n < end:
+                free[shard].append((start + n, end))
+            first += n
+    return spans
+
+
+def _place_groups(groups: DataFrame, total: int, quotas: list[int]) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """The ``spans`` of all groups (``same``, ``members``), and those that are left for other documents."""
+    free = [[(0, quota)] for quota in quotas]
+    large = F.col("members") * (LARGE * len(quotas)) > total
+    alone = {row.same: _place(row.members, free) for row in sorted(groups.where(large).collect(), key=lambda r: (-r.members, r.same))}
+
+    # the other groups share the room that is left evenly, each shard taking a stretch of their line
+    small = groups.where(~large).withColumn("part", F.pmod(F.xxhash64("same"), F.lit(PARTS))).withColumn("line", F.lit(0))
+    parts = small.groupBy("line", "part").agg(F.sum("members").alias("part_n"))
+    parts = before_each_part(parts, "line", "part", "part_n", "ahead").select("part", "ahead")
+    in_part = F.sum("members").over(Window.partitionBy("part").orderBy("same")) - F.col("members")
+    small = small.withColumn("in_part", in_part).join(parts, "part").withColumn("at", F.col("ahead") + F.col("in_part"))
+    length = groups.where(~large).agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
+    used = [ranges[0][0] if ranges else quota for ranges, quota in zip(free, quotas)]
+    room = [quota - u for quota, u in zip(quotas, used)]
+    stretches = [-(-r * length // max(1, sum(room))) for r in room]
+    starts = [sum(stretches[:s]) for s in range(len(quotas) + 1)]
+    small = small.withColumn("shard", F.size(F.filter(F.array(*(F.lit(s) for s in starts[:-1])), lambda s: s <= F.col("at"))) - 1)
+    small = small.withColumn("slot", F.col("at") - _pick(starts, F.col("shard")) + _pick(used, F.col("shard")))
+    across = small.where(F.col("at") + F.col("members") > _pick(starts[1:], F.col("shard"))).select("same", "members", "at").collect()
+
+    gaps = [(row.at, row.at + row.members) for row in across] + [(length, starts[-1])]
+    for s, quota in enumerate(quotas):
+        within = [(max(a, starts[s]), min(b, starts[s + 1])) for a, b in gaps]
+        free[s] = [(a - starts[s] + used[s], b - starts[s] + used[s]) for a, b in within if a < b]
+        free[s] += [(used[s] + stretches[s], quota)] * (used[s] + stretches[s] < quota)
+    alone |= {row.same: _place(row.members, free) for row in sorted(across, key=lambda r: (-r.members, r.same))}
+
+    placed = groups.sparkSession.createDataFrame(list(alone.items()), f"same string, spans {SPANS}")
+    whole = F.array(F.struct(F.lit(0).alias("first"), "shard", "slot")).cast(SPANS)
+    placed = placed.union(small.join(F.broadcast(placed.select("same")), "same", "left_anti").select("same", whole))
+    left, first = [], 0
+    for shard, ranges in enumerate(free):
+        for start, end in ranges:
+            left.append((first, shard, start))
+            first += end - start
+    return placed, left
+
+
+def balanced_shards(docs: DataFrame, *, shards: int = SHARDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Place every document in one of ``shards`` shards whose numbers of documents differ by one at most.
 
     Returns the id column, ``text_crc32`` (unsigned, of the UTF-8 text), ``size``
@@ -75,46 +106,19 @@ def balanced_shards(docs: DataFrame, *, shards: int = SHARDS, rounds: int = ROUN
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
 
-    linked = rows.groupBy("same").agg(F.count("*").alias("members")).where("members > 1").select("same")
-    # the documents of a group by part; all documents without links form one group of their own, named null
-    by_part = rows.groupBy("same", "part").agg(F.count("*").alias("n"))
-    grouped = by_part.join(linked.withColumn("group", F.col("same")), "same", "left")
-    start = grouped.where("group is not null").withColumn("shard", F.pmod(F.xxhash64("group", "part"), F.lit(shards)).cast("int"))
-    placed = _propagate(start.groupBy("group", "shard").agg(F.sum("n").alias("n")), quotas, rounds)
-
-    # quotas can only be exceeded where scattered members began; the excess is handed on with the documents without links
-    held = _totals(placed.df, shards)
-    spans = placed.df.withColumn("part", F.pmod(F.xxhash64("group"), F.lit(PARTS)))
-    offsets = spans.groupBy("shard", "part").agg(F.sum("n").alias("part_n"))
-    offsets = before_each_part(offsets, "shard", "part", "part_n", "ahead").drop("part_n")
-    spans = spans.withColumn("in_part", F.sum("n").over(Window.partitionBy("shard", "part").orderBy("group")) - F.col("n"))
-    spans = spans.join(offsets, ["shard", "part"]).withColumn("slot", F.col("ahead") + F.col("in_part"))
-    by_group = Window.partitionBy("group").orderBy("shard")
-    spans = spans.withColumn("first", F.sum("n").over(by_group) - F.col("n"))
-    spans = spans.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("first", "shard", "slot"))).alias("spans"))
+    by_part = Stored(rows.groupBy("same", "part").agg(F.count("*").alias("n")), "documents-by-part").df
+    groups = by_part.where("same is not null").groupBy("same").agg(F.sum("n").alias("members")).where("members > 1")
+    placed, left = _place_groups(Stored(groups, "groups").df, total, quotas)
+    placed = Stored(placed, "spans").df
 
     # number the documents of each group, and those without links, part by part
-    numbered = grouped.withColumn("name", F.coalesce("group", F.lit("")))
-    parts = numbered.groupBy("name", "part").agg(F.sum("n").alias("part_n"))
+    name = F.when(F.col("spans").isNull(), "").otherwise(F.col("same"))
+    parts = by_part.join(placed, "same", "left").groupBy(name.alias("name"), "part").agg(F.sum("n").alias("part_n"))
     parts = before_each_part(parts, "name", "part", "part_n", "before")
-    names = rows.join(linked.withColumn("group", F.col("same")), "same", "left").withColumn("name", F.coalesce("group", F.lit("")))
     in_part = F.row_number().over(Window.partitionBy("name", "part").orderBy("id", "crc", "size")) - 1
-    names = names.withColumn("in_part", in_part).join(parts, ["name", "part"]).withColumn("number", F.col("before") + F.col("in_part"))
-    names = names.join(spans, names["name"] == spans["group"], "left").drop(spans["group"])
-    span = F.element_at(F.filter("spans", lambda s: s["first"] <= F.col("number")), -1)
-    names = names.withColumn("shard", span["shard"]).withColumn("slot", span["slot"] + F.col("number") - span["first"])
-
-    # free places in order of their shards; places beyond a quota are handed on to the end of the line
-    singles = total - sum(held)
-    over = [max(0, h - q) for q, h in zip(quotas, held)]
-    free = [max(0, q - h) for q, h in zip(quotas, held)]
-    starts = [sum(free[:s]) for s in range(shards)]
-    over_starts = [singles + sum(over[:s]) for s in range(shards)]
-    beyond = F.col("slot") - _pick(quotas, F.col("shard"))
-    place = F.when(F.col("shard").isNull(), F.col("number")).when(beyond >= 0, _pick(over_starts, F.col("shard")) + beyond)
-    target = F.size(F.filter(F.array(*(F.lit(s) for s in starts)), lambda s: s <= F.col("place"))) - 1
-    names = names.withColumn("place", place).withColumn("target", target)
-    slot = _pick(held, F.col("target")) + F.col("place") - _pick(starts, F.col("target"))
-    return names.select(F.col("id").alias(id_column), "size", F.col("crc").alias("text_crc32"),
-                        F.when(F.col("place").isNull(), F.col("shard")).otherwise(F.col("target")).cast("int").alias("shard"),
-                        F.when(F.col("place").isNull(), F.col("slot")).otherwise(slot).cast("long").alias("slot"))
+    named = rows.join(placed, "same", "left").withColumn("name", name).withColumn("in_part", in_part)
+    named = named.join(parts, ["name", "part"]).withColumn("number", F.col("before") + F.col("in_part"))
+    others = F.array(*(F.struct(*map(F.lit, span)) for span in left)).cast(SPANS)
+    named = named.withColumn("span", F.element_at(F.filter(F.coalesce("spans", others), lambda s: s["first"] <= F.col("number")), -1))
+    return named.select(F.col("id").alias(id_column), "size", F.col("crc").alias("text_crc32"), F.col("span.shard").alias("shard"),
+                        (F.col("span.slot") + F.col("number") - F.col("span.first")).alias("slot"))

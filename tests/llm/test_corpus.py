@@ -111,6 +111,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, hot):
     assert sum(len(s) == 1 for s in held.values()) >= 0.9 * len(held)
 
 
+@pytest.mark.parametrize(("hot", "size", "single"), [(0, 2, 0), (400, 2, 0), (401, 3, 200)])
+def test_no_group_is_split_without_need(spark, hot, size, single):
+    rows = [(i, f"copy {i // size}", None, "x") for i in range(300 * size)] + [(5000 + i, "hot", None, "x") for i in range(hot)]
+    rows += [(9000 + i, f"single {i}", None, "x") for i in range(single)]
+    rows += [(20_000 + i, f"last {i // 2}", None, "x") for i in range(-len(rows) % 16)]
+    placed = {r.doc_id: r.shard for r in balanced_shards(spark.createDataFrame(rows, DOCS), shards=8).collect()}
+    held = defaultdict(set)
+    for key, text, *_ in rows:
+        held[text].add(placed[key])
+    assert len(held.pop("hot", ())) == -(-hot * 8 // len(rows))
+    assert {len(s) for s in held.values()} == {1}
+
+
 def test_no_documents_need_no_shards(spark):
     assert balanced_shards(spark.createDataFrame([], DOCS)).collect() == []
 
