@@ -14,7 +14,7 @@ from deliveryscope.llm.curriculum import training_order
 from deliveryscope.llm.jobs import BYTE_BPE_RANKS, tokenizer_path
 from deliveryscope.llm.languages import keep_known_languages, learn_languages
 from deliveryscope.llm.near_duplicates import drop_near_duplicates
-from deliveryscope.llm.storage import Stored
+from deliveryscope.llm.storage import Stored, with_stored_order
 from deliveryscope.llm.toxicity import drop_toxic, fit_toxicity
 from deliveryscope.session import prepare
 
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return encode_texts(docs, tokenizer_path(BYTE_BPE_RANKS), keep=("doc_id", "lang", "source"))
+    """Token ids of every document of the stored mix, and its place in training as ``training_row`` (0, 1, 2, ...)."""
+    return encode_texts(with_stored_order(docs, "training_row"), tokenizer_path(BYTE_BPE_RANKS), keep=("doc_id", "lang", "source", "training_row"))
 
 
 STAGES = [
@@ -54,7 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the encoded mix."""
+    """Apply all stages to the ``documents`` table and return the encoded mix.
+
+    Readers of stored tables get rows in any order; sorting by ``training_row`` gives the training order.
+    """
     docs, last = prepare(spark).read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
         result = Stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")

@@ -1,14 +1,18 @@
 """Mixing, sharding and near duplicates, against brute force on small rows that the tests build."""
 
+import base64
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from deliveryscope.llm.components import connected_components
 from deliveryscope.llm.curriculum import SCHEDULES, mix_sources, training_order
+from deliveryscope.llm.jobs import BYTE_BPE_RANKS
 from deliveryscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from deliveryscope.llm.sharding import balanced_shards
+from deliveryscope.llm.storage import Stored
 
 DOCS = "doc_id long, text string, source string, size string"
 
@@ -91,6 +95,21 @@ def test_training_order_keeps_columns_and_empty_tables(spark):
     assert training_order(docs.where("false")).collect() == []
 
 
+def test_encoded_mix_tells_the_training_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    (tmp_path / BYTE_BPE_RANKS).write_bytes(b"".join(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256)))
+    docs = spark.createDataFrame([(i, "w " * (1 + i % 97 * (i % 5)), "ab"[i % 2], "en") for i in range(600)], "doc_id long, text string, source string, lang string")
+    mixed = training_order(docs)
+    expected = [r.doc_id for r in mixed.collect()]
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 50)
+    stored = Stored(mixed, "mix")
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert len(stored.df.inputFiles()) > 8
+    encoded = corpus_pipeline.encode(spark, stored.df, "").select("training_row", "doc_id").collect()
+    assert [tuple(r) for r in sorted(encoded)] == list(enumerate(expected))
+    stored.drop()
+
+
 @pytest.mark.parametrize("hot", [0, 700])
 def test_shards_are_even_and_keep_equal_texts_together(spark, hot):
     chosen = random.Random(3)
