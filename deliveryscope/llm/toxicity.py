@@ -24,6 +24,8 @@ from .words import WordIndex, small_batches
 
 FEATURE_BITS = 20
 TRAINING_ROWS = 4_000
+#: Part of the training rows that the rarer label gets at least, as far as it has rows.
+RARE_SHARE = 0.1
 #: Features seen in fewer training documents tell nothing about others.
 FEWEST_DOCUMENTS = 5
 WORDS_KEPT = 200_000
@@ -140,16 +142,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id
     """Fit on documents with a label of 0 or 1.
 
     The sample is bounded: ``training_rows`` labelled rows at most, chosen by a
-    hash of their ids, without texts of more than ``longest`` characters.
+    hash of their ids, without texts of more than ``longest`` characters.  A
+    rare label gets more than its share of them, and the offset makes up for it.
     Documents without a label, or with a null text, teach nothing.  Without
     labelled documents, or with only one kind of them, every sentence gets the
     same score.
     """
     known = labels.where(labels[label_column].isin(0, 1)).select(labels[id_column].alias("id"), labels[label_column].cast("long").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("id"), "id", "toxic").limit(training_rows)
+    found = {0: 0, 1: 0} | {row.toxic: row.n for row in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    rare = min(found, key=found.__getitem__)
+    share = max(RARE_SHARE, found[rare] / max(1, sum(found.values())))
+    taken = {rare: min(found[rare], round(training_rows * share))}
+    taken[1 - rare] = min(found[1 - rare], training_rows - taken[rare])
+    by_label = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(n) for label, n in taken.items()]
+    chosen = by_label[0].union(by_label[1])
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where(F.length("text") <= longest)
     sample = rows.join(chosen, "id").select("id", "toxic", "text").toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")])
-    return ToxicityModel.fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1)
+    model = ToxicityModel.fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1)
+    if all(taken.values()):
+        model.offset += float(np.log(taken[0] / found[0]) - np.log(taken[1] / found[1]))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -103,6 +103,15 @@ def test_toxicity_of_held_out_documents(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if not r.predicted}
 
 
+def test_rare_toxic_documents_are_learned_from_a_small_sample(spark):
+    rows = corpus(6000, 7)
+    rows = [(key, f"{text} gnarb zork.", *rest) if key % 100 == 0 else (key, text, *rest) for key, text, *rest in rows]  # made-up insults
+    docs = spark.createDataFrame(rows, DOCS)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 100 = 0) AS toxic"), training_rows=400)
+    found = {r.doc_id for r in score_toxicity(docs, model).where("predicted = 1").collect()}
+    assert found == set(range(0, 6000, 100))
+
+
 def test_without_labels_all_texts_score_alike(spark):
     docs = spark.createDataFrame(ODD[:3], DOCS)
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
