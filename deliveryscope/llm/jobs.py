@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ..session import prepare, scratch_path
 from .byte_bpe import encode_texts
+from .collocations import collocations
 from .curriculum import mix_sources
 from .exact_search import top_inner_products
 from .languages import identify_languages, learn_languages
 from .near_duplicates import near_duplicates
+from .repeated_passages import remove_repeated_passages
 from .sharding import balanced_shards
 from .token_files import read_tokens, write_tokens
 from .toxicity import fit_toxicity, fold, score_toxicity
@@ -95,3 +97,14 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     found = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
+def collocations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return collocations(_table(spark, base_dir, "documents"))
+
+
+def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is left without passages of earlier documents, and a digest of the rest."""
+    cut = remove_repeated_passages(_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
