@@ -92,16 +92,36 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _rows(columns: dict[str, np.ndarray], by: tuple[str, ...], place: np.ndarray, settled: bool) -> pa.RecordBatch:
-    """A row for each combination of the columns ``by``, in whose order all rows are, with the list of its places."""
-    starts = _starts(*[columns[name] for name in by])
+def _rows(columns: dict[str, np.ndarray], place: np.ndarray) -> pa.RecordBatch:
+    """A row for each combination of the columns, by which all rows are sorted: its first place, and a list if there are more."""
+    starts = _starts(*columns.values())
+    ends = np.append(starts, len(place)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(place.astype(np.int32)), mask=pa.array(np.diff(ends) == 1))
+    arrays = {name: pa.array(column[starts]) for name, column in columns.items()}
+    rows = pa.RecordBatch.from_pydict({**arrays, "place": pa.array(place[starts].astype(np.int32)), "places": lists})
+    return rows.take(pa.array(np.lexsort((place[starts], columns["id"][starts]))))  # neighbours that are alike compress better
+
+
+def _settled(documents: dict[str, np.ndarray], place: np.ndarray, keys: dict[str, type]) -> pa.RecordBatch:
+    """Places that need no answer from other tasks, a row for each document, marked by -1; keys of their own spread them evenly."""
+    order = np.lexsort(list(documents.values()))
+    documents, place = {name: column[order] for name, column in documents.items()}, place[order]
+    starts = _starts(*documents.values())
+    own = _mix(documents["id"][starts].view(np.uint64)).view(np.int64)
     lists = pa.ListArray.from_arrays(np.append(starts, len(place)).astype(np.int32), place.astype(np.int32))
-    arrays = {name: pa.array(column[starts].view(np.int64)) for name, column in columns.items()}
-    return pa.RecordBatch.from_pydict({**arrays, "settled": pa.array(np.full(len(starts), settled)), "places": lists})
+    arrays = {**{name: own.astype(kind) for name, kind in keys.items()}, **{name: column[starts] for name, column in documents.items()}}
+    return pa.RecordBatch.from_pydict({**{name: pa.array(column) for name, column in arrays.items()}, "place": pa.array(np.full(len(starts), -1, np.int32)), "places": lists})
+
+
+def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys, where the group of each row starts and ends."""
+    starts = _starts(*keys)
+    sizes = np.diff(np.append(starts, len(keys[0])))
+    return np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Anchors (``key``) of the documents (``row``); those that two documents of one chunk share are settled."""
+    """Anchors (``key``) of the documents; those that two documents of one chunk share are settled."""
     hashes, length = _WordHashes(), window - PERIOD + 1
     in_cover = np.isin(np.arange(PERIOD), COVER)
 
@@ -110,25 +130,16 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             words = _Words(batch["text"], hashes)
             total = words.lengths[words.owner]
             at = np.flatnonzero(in_cover[words.place % PERIOD] & (words.place + length <= total) & (total >= window))
-            yield words.runs(at, length, BASES[0]), batch["row"].to_numpy()[words.owner[at]], words.place[at]
-
-    for key, row, place in _chunks(anchors()):
-        order = np.lexsort((row, key))
-        key, row, place = key[order], row[order], place[order]
-        starts = _starts(key)
-        group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(key))))
-        shared = (row[starts] != row[np.append(starts[1:], len(key)) - 1])[group]
-        asked = ~shared | (row == row[starts][group])  # the first document still tells other tasks
-        yield _rows({"key": key[asked], "row": row[asked]}, ("key", "row"), place[asked], False)
-        yield _by_document({"row": row[shared]}, place[shared], ("key",))
-
+            yield words.runs(at, length, BASES[0]).view(np.int64), batch["id"].to_numpy()[words.owner[at]], words.place[at]
 
-def _by_document(columns: dict[str, np.ndarray], place: np.ndarray, keys: tuple[str, ...]) -> pa.RecordBatch:
-    """Settled places, a row for each document; keys of their own spread them evenly."""
-    order = np.argsort(columns["row"], kind="stable")
-    columns = {name: column[order] for name, column in columns.items()}
-    own = {name: _mix(columns["row"].view(np.uint64) + np.uint64(i + 1)) for i, name in enumerate(keys)}
-    return _rows({**own, **columns}, tuple(columns), place[order], True)
+    for key, document, place in _chunks(anchors()):
+        order = np.lexsort((place, document, key))
+        key, document, place = key[order], document[order], place[order]
+        first, last = _groups(key)
+        shared = document[first] != document[last]
+        asked = ~shared | (document == document[first]) | (document == document[last])  # two are enough to tell other tasks
+        yield _rows({"key": key[asked], "id": document[asked]}, place[asked])
+        yield _settled({"id": document[shared]}, place[shared], {"key": np.int64})
 
 
 def _find_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -138,22 +149,24 @@ def _find_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     def windows() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in small_batches(batches):
             words = _Words(batch["text"], hashes)
-            anchors = batch["places"]
-            first = np.repeat(words.firsts, np.diff(anchors.offsets.to_numpy()))
-            at = first + anchors.flatten().to_numpy()
-            change = np.bincount(np.maximum(at - PERIOD + 1, first), minlength=len(words.words) + 1) - np.bincount(at + 1, minlength=len(words.words) + 1)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(batch["places"].offsets.to_numpy()))
+            anchor = batch["places"].flatten().to_numpy()
+            inside = anchor < words.lengths[owner]  # another text with the same id may be longer
+            first, anchor = words.firsts[owner[inside]], anchor[inside]
+            n = len(words.words) + 1
+            change = np.bincount(first + np.maximum(anchor - PERIOD + 1, 0), minlength=n) - np.bincount(first + anchor + 1, minlength=n)
             at = np.flatnonzero((np.cumsum(change)[:-1] > 0) & (words.place + window <= words.lengths[words.owner]))
+            key, check = (words.runs(at, window, base).view(np.int64) for base in BASES)
             owner = words.owner[at]
-            yield *[words.runs(at, window, base) for base in BASES], batch["doc"].to_numpy()[owner], batch["row"].to_numpy()[owner], words.place[at]
+            yield key, check.astype(np.int32), batch["id"].to_numpy()[owner], batch["version"].to_numpy()[owner], words.place[at]
 
     for found in _chunks(windows()):
-        order = np.lexsort((found[3], found[2], found[1], found[0]))
-        key, check, doc, row, place = (column[order] for column in found)
-        starts = _starts(key, check)
-        repeated = doc > np.repeat(doc[starts], np.diff(np.append(starts, len(key))))
+        order = np.lexsort(found[::-1])
+        key, check, document, version, place = (column[order] for column in found)
+        repeated = document > document[_groups(key, check)[0]]
         asked = ~repeated
-        yield _rows({"key": key[asked], "check": check[asked], "doc": doc[asked], "row": row[asked]}, ("key", "check", "doc", "row"), place[asked], False)
-        yield _by_document({"doc": doc[repeated], "row": row[repeated]}, place[repeated], ("key", "check"))
+        yield _rows({"key": key[asked], "check": check[asked], "id": document[asked], "version": version[asked]}, place[asked])
+        yield _settled({"id": document[repeated], "version": version[repeated]}, place[repeated], {"key": np.int64, "check": np.int32})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -190,18 +203,22 @@ def remove_repeated_passages(docs: DataFrame, *, id_column: str = "doc_id", text
         raise ValueError(f"a window has at least {PERIOD} words")
     send_package(docs.sparkSession)
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
-    texts = docs.select(docs[id_column].cast("long").alias("doc"), F.xxhash64(docs[id_column].cast("long"), text).alias("row"), text.alias("text"))
-    known = texts.where("doc is not null")
+    name = docs[id_column].cast("long")
+    # both joins below use the same columns of the texts, so that these are shuffled once
+    texts = docs.select(name.alias("doc"), F.coalesce(name, F.xxhash64(text)).alias("id"), F.hash(text).alias("version"), text.alias("text"))
+    places = F.coalesce("places", F.array("place")).alias("places")
 
-    anchors = known.select("row", "text").mapInArrow(lambda batches: _find_anchors(batches, window), "key long, row long, settled boolean, places array<int>")
+    anchors = texts.where("doc is not null").select("id", "text").mapInArrow(lambda batches: _find_anchors(batches, window), "key long, id long, place int, places array<int>")
     same = Window.partitionBy("key")
-    shared = anchors.select("row", "places", (F.col("settled") | (F.min("row").over(same) != F.max("row").over(same))).alias("shared")).where("shared")
-    shared = shared.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+    shared = anchors.withColumn("shared", (F.col("place") < 0) | (F.min("id").over(same) != F.max("id").over(same))).where("shared")
+    shared = shared.select("id", places).groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
-    windows = known.join(shared, "row").select("doc", "row", "text", "places").mapInArrow(
-        lambda batches: _find_windows(batches, window), "key long, check long, doc long, row long, settled boolean, places array<int>")
+    own = F.when(F.col("doc").isNotNull(), F.col("places")).alias("places")
+    windows = texts.join(shared, "id").select("id", "version", "text", own).mapInArrow(
+        lambda batches: _find_windows(batches, window), "key long, check int, id long, version int, place int, places array<int>")
     same = Window.partitionBy("key", "check")
-    repeated = windows.select("doc", "row", "places", (F.col("settled") | (F.col("doc") > F.min("doc").over(same))).alias("repeated")).where("repeated")
-    repeated = repeated.groupBy("doc", "row").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return texts.join(repeated, ["doc", "row"], "left").select("doc", "text", "places").mapInArrow(
-        lambda batches: _cut(batches, window), "doc_id long, n_words long, n_removed long, text string")
+    repeated = windows.withColumn("repeated", (F.col("place") < 0) | (F.col("id") > F.min("id").over(same))).where("repeated")
+    repeated = repeated.select("id", F.struct("version", places).alias("found")).groupBy("id").agg(F.collect_list("found").alias("found"))
+    own = F.filter("found", lambda found: found["version"] == F.col("version"))
+    cut = texts.join(repeated, "id", "left").select("doc", "text", F.when(F.col("doc").isNotNull(), F.flatten(F.transform(own, lambda found: found["places"]))).alias("places"))
+    return cut.mapInArrow(lambda batches: _cut(batches, window), "doc_id long, n_words long, n_removed long, text string")
