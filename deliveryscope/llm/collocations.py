@@ -35,13 +35,14 @@ TOP = 2000
 SHARD = 1_500_000
 #: Sequences drawn for each range to place its limits; they decide how even the ranges are, not what is counted.
 DRAWN = 30
+PARTS = 64
 
 _UPPER = bytes(range(65, 91))
 #: Lower-cases A to Z, and turns every character that ends a piece into a line feed and tabs into spaces.
 _PLAIN = bytes.maketrans(_UPPER + b".,;:!?\x0b\x0c\x0d\x09", _UPPER.lower() + b"\n" * 9 + b" ")
 
 
-_PARTS = pa.schema({"lang": pa.string(), "number": pa.int32(), "words": pa.list_(pa.binary()), "arcs": pa.list_(pa.binary()), "counts": pa.binary()})
+_PARTS = pa.schema({"lang": pa.string(), "number": pa.int32(), "words": pa.binary(), "arcs": pa.list_(pa.binary()), "counts": pa.binary()})
 
 
 def _packed(columns: list[np.ndarray], largest: int) -> list[np.ndarray]:
@@ -123,7 +124,8 @@ class Automaton:
             first = np.flatnonzero(new)
             numbers = np.where(column[first] > 0, np.searchsorted(used, column[first]) + 1, 0)
             arcs += [_small(numbers), _small(np.diff(np.append(first, end - start)))]
-        return {"words": [self.words[i - 1] for i in used.tolist()], "arcs": arcs, "counts": _small(self.counts[start:end])}
+        words = b" ".join(self.words[i - 1] for i in used.tolist())
+        return {"words": zstandard.compress(words, 1), "arcs": arcs, "counts": _small(self.counts[start:end])}
 
     @classmethod
     def union(cls, parts: Iterator[dict]) -> Automaton:
@@ -131,7 +133,7 @@ class Automaton:
         index, columns, counts = WordIndex(), [[] for _ in range(LONGEST)], []
         index[b""]
         for part in parts:
-            numbers = np.array([0, *map(index.__getitem__, part["words"])], np.int32)
+            numbers = np.array([0, *map(index.__getitem__, zstandard.decompress(part["words"]).split(b" "))], np.int32)
             for i in range(LONGEST):
                 columns[i].append(np.repeat(numbers[_numbers(part["arcs"][2 * i])], _numbers(part["arcs"][2 * i + 1])))
             counts.append(_numbers(part["counts"]))
@@ -236,7 +238,7 @@ def count_phrases(docs: DataFrame, *, lang_column: str = "lang", text_column: st
         return pa.table({"lang": pa.array([lang] * len(phrases)), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
                          "length": pa.array(lengths, pa.int32()), "f": pa.array(weights, pa.int64())})
 
-    parts = texts.mapInArrow(build, "lang string, number int, words array<binary>, arcs array<binary>, counts binary")
+    parts = texts.mapInArrow(build, "lang string, number int, words binary, arcs array<binary>, counts binary")
     united = parts.groupBy("lang", "number").applyInArrow(unite, "lang string, phrase string, length int, f long")
     return united.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("length") == 0))
 
@@ -247,10 +249,15 @@ def association(a: Column, left: Column, right: Column, n: Column) -> Column:
     return F.call_function("div", a * n * F.lit(1000).cast("decimal(4,0)"), left * right)
 
 
+def _part() -> Column:
+    """One of ``PARTS`` random parts for each phrase."""
+    return F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+
+
 def _highest(rows: DataFrame, top: int) -> DataFrame:
     """The first ``top`` rows of each language, first within random parts of it, then among those."""
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
-    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    part = Window.partitionBy("lang", _part()).orderBy(*order)
     rows = rows.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
 
@@ -281,7 +288,9 @@ def collocations(docs: DataFrame, *, lang_column: str = "lang", text_column: str
     cuts = cuts.withColumns({"left": words(F.col("k")), "right": words(F.col("k") - F.col("length"))})
     cuts = cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"])
     cuts = cuts.join(counts.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])
-    cuts = cuts.join(counts.where("length = 0").select("lang", F.col("f").alias("n")), "lang")
+    # the total of a language meets its phrases in many parts, since one language may have most of them
+    totals = counts.where("length = 0").select("lang", F.col("f").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    cuts = cuts.withColumn("part", _part()).join(totals, ["lang", "part"])
     score = association(F.col("a"), F.col("l"), F.col("r"), F.col("n"))
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
