@@ -122,14 +122,19 @@ def daily_story_series(inp: StoryInputs) -> DataFrame:
     )
 
 
-def story_burnup(inp: StoryInputs, keep_daily: bool = False) -> DataFrame:
-    """Running planned, delivered and partially delivered stories per view and day."""
+def running_totals(series: DataFrame) -> DataFrame:
+    """A daily series with the running sum of each measure."""
     running = Window.partitionBy(*VIEW).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = daily_story_series(inp).withColumns({
+    return series.withColumns({
         "planned_cum": F.sum("planned").over(running),
         "delivered_cum": F.sum("delivered").over(running),
         "partial_cum": F.sum("partial").over(running),
     })
+
+
+def story_burnup(inp: StoryInputs, keep_daily: bool = False) -> DataFrame:
+    """Running planned, delivered and partially delivered stories per view and day."""
+    out = running_totals(daily_story_series(inp))
     cols = [*VIEW, "day", "planned_cum", "delivered_cum", "partial_cum"]
     return out if keep_daily else out.select(*cols)
 

@@ -1,107 +1,166 @@
 """Forecast backtest: replay the story forecast at past cut-off dates.
 
-At each cut-off the job rebuilds what the extraction would have produced
-from the exports fetched before that instant, runs the story burn-up and
-forecast on it, and compares the forecast completion date with the date
-the plan was actually completed (from the full export history).
-
-Cut-offs lie on a fixed grid (every ``step_days`` from the first fetch
-day).  An export row is the current state of its issue from its own fetch
-until the issue's next fetch, so each row is expanded only to the cut-offs
-in that interval with ``explode(sequence(...))``; no cross join is needed.
-The replayed snapshots and plans are then processed in one pass by keying
-the whole story pipeline on (phase, cut-off).
+At each cut-off (every ``step_days`` from the first fetch day) the job knows
+what the exports fetched before that instant showed, runs the story burn-up and
+forecast on it, and compares the forecast completion date with the date the
+plan was actually completed.
+
+Two times matter: when an issue was updated, which places it on a day of the
+burn-up, and when that was fetched, from which cut-off on it is known.  No row is
+copied to the cut-offs.  A state that holds from one cut-off to another enters
+the counts of its story and day with +1 at the first and leaves them with -1
+after the last, and running sums over these changes give the counts at any
+cut-off.  The same is done once more with what each story adds to each day of a
+view.  Only these daily series, whose size depends on the calendar and not on the
+number of issues, are written out for every cut-off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
-from ..functions import is_delivered, parse_instant, story_id_of_title, tag_lake
+from ..functions import is_delivered, na_to_null, parse_instant, story_id_of_title, tag_lake, utc_day
 from ..operators import forecast
-from ..operators.issues import latest_rows
-from ..operators.ordered import previous_values
-from ..operators.stories import StoryInputs
-from ..operators.views import STORY_ROW_COLUMNS, VIEW, join_on
+from ..operators.history import PREFERENCE
+from ..operators.stories import STORY, running_totals, story_facts
+from ..operators.views import VIEW, clean_plan, join_on, lake_views
 from ..session import checkpoint_root
-from .extraction import SNAPSHOT_OUTPUT, extract_tree
 
 _SEP = "\u0001"
 _DAY = 86_400_000_000
+# Credits are fractions of a story; as decimals they cancel exactly when they leave again.
+_CREDIT = "decimal(16,15)"
 
 
-def _documents(rows: DataFrame) -> DataFrame:
-    """The columns the extraction tree reads, from raw issue rows, plus any carried columns."""
-    f = F.col("fields")
-    carried = [c for c in ("cutoff", "lake", *STORY_ROW_COLUMNS) if c in rows.columns]
-    return rows.select(
-        "issue_key",
-        f["project"]["key"].alias("project_key"),
-        f["issuetype"]["name"].alias("issue_type"),
-        f["summary"].alias("summary"),
-        f["status"]["name"].alias("status"),
-        f["parent"]["key"].alias("parent_key"),
-        f["parent"]["fields"]["summary"].alias("parent_summary"),
-        f["created"].alias("created_raw"),
-        f["updated"].alias("updated_raw"),
-        *carried,
-    )
+@dataclass
+class _Replay:
+    """What the story forecast needs to know besides the burn-up."""
+
+    views: DataFrame
+    rules: DeliveryRules
 
 
-def states_at_cutoffs(issues: DataFrame, step_days: int = 7, enrich=None) -> DataFrame:
-    """Each issue's state as known at every cut-off: one row per (issue, cut-off).
+def states_by_cutoff(issues: DataFrame, step_days: int, rules: DeliveryRules) -> tuple[DataFrame, Column, Column]:
+    """Each issue's state from cut-off ``k`` on, one row per change, with the day of cut-off 0 and the last cut-off.
 
-    ``enrich`` may add columns to the distinct states before they are
-    multiplied across cut-offs, so per-row work is done once per state.
+    Of the rows fetched between two cut-offs only the newest counts, so an
+    issue has at most one row per cut-off however often it was fetched.
     """
     step = step_days * _DAY
     bounds = issues.agg(
         F.unix_micros(F.date_trunc("day", F.min("fetched_at"))).alias("start"),
         F.unix_micros(F.max("fetched_at")).alias("stop"),
     )
-    start = bounds.select("start").scalar()
-    last_k = bounds.select(F.floor((F.col("stop") - F.col("start")) / step).cast("bigint") + 1).scalar()
-    # Repeated rows collapse; ties in fetch time fall to export id and page, as in the merge.
-    rows = issues.groupBy("issue_key", "fetched_at", "export_id", "page_no").agg(
-        F.max(F.struct("issue_id", "ingested_at", "fields")).alias("w")
-    ).select("issue_key", "fetched_at", "export_id", "page_no", "w.*")
-    newest_first = [F.col("fetched_at").desc(), F.col("export_id").desc(), F.col("page_no").desc()]
-    rows = previous_values(rows, ["issue_key"], newest_first, ["fetched_at"], prefix="_next_").withColumnRenamed(
-        "_next_fetched_at", "_next"
-    )
-    if enrich is not None:
-        rows = enrich(rows)
-    fetched = F.unix_micros("fetched_at")
-    first_k = F.floor((fetched - start) / step).cast("bigint") + 1
-    until_k = F.when(
-        F.col("_next").isNull(), last_k
-    ).otherwise(F.floor((F.unix_micros("_next") - start) / step).cast("bigint"))
-    # A state replaced before the next cut-off is current at none, and gives no row.
-    rows = rows.withColumn("_k", F.explode(F.when(until_k >= first_k, F.sequence(first_k, until_k))))
-    return rows.withColumn(
-        "cutoff", F.timestamp_micros(start + F.col("_k") * step).cast("date")
-    ).drop("_next", "_k")
-
-
-def _story_columns(states: DataFrame, rules: DeliveryRules) -> DataFrame:
-    """Lake, story id, delivered flag and update instant of a subtask's own state row."""
-    f = F.col("fields")
+    start, stop = bounds.select("start").scalar(), bounds.select("stop").scalar()
+
+    def after(micros: Column) -> Column:
+        return F.floor((micros - start) / step).cast("bigint") + 1
+
+    newest = issues.groupBy("issue_key", after(F.unix_micros("fetched_at")).alias("k")).agg(F.max(F.struct(*PREFERENCE)).alias("w"))
+    f = F.col("w.fields")
     parent = f["parent"]["fields"]["summary"]
-    return states.withColumns({
-        "lake": tag_lake(parent),
-        "story_id": story_id_of_title(parent),
-        "is_delivered": is_delivered(f["status"]["name"], rules),
-        "updated_at": parse_instant(f["updated"]),
+    states = newest.select(
+        "issue_key", "k",
+        f["project"]["key"].alias("project_key"),
+        f["issuetype"]["name"].alias("issue_type"),
+        f["parent"]["key"].alias("parent_key"),
+        na_to_null(tag_lake(parent)).alias("lake"),
+        story_id_of_title(parent).alias("story_id"),
+        is_delivered(f["status"]["name"], rules).alias("is_delivered"),
+        parse_instant(f["updated"]).alias("updated_at"),
+    )
+    return states, start, after(stop)
+
+
+def _spans(states: DataFrame, columns: list[str], last: Column) -> DataFrame:
+    """Longest spans of cut-offs, ``since`` to ``until``, over which an issue agrees on ``columns``."""
+    issue = Window.partitionBy("issue_key").orderBy("k")
+    now = F.struct(*columns)
+    changes = states.withColumn("_before", F.lag(now).over(issue)).where(~now.eqNullSafe(F.col("_before")))
+    until = F.coalesce(F.lead("k").over(issue) - 1, last)
+    return changes.select("issue_key", F.col("k").alias("since"), until.alias("until"), *columns)
+
+
+def _under(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Children joined to their parent for the cut-offs at which both are as stated."""
+    parents = parents.select(
+        F.col("issue_key").alias("_parent"), F.col("since").alias("_since"), F.col("until").alias("_until"), "phase"
+    )
+    both = (F.col("parent_key") == F.col("_parent")) & (F.col("since") <= F.col("_until")) & (F.col("_since") <= F.col("until"))
+    return children.join(parents, both).withColumns({
+        "since": F.greatest("since", "_since"), "until": F.least("until", "_until"),
+    }).drop("_parent", "_since", "_until")
+
+
+def _changes(spans: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    """Each measure's change per key and cut-off: added at ``since``, taken away after ``until``."""
+    ends = F.array(
+        F.struct(F.col("since").alias("k"), F.lit(1).alias("_sign")),
+        F.struct((F.col("until") + 1).alias("k"), F.lit(-1).alias("_sign")),
+    )
+    rows = spans.select(*keys, *[m.alias(name) for name, m in measures.items()], F.inline(ends))
+    return rows.groupBy(*keys, "k").agg(*[F.sum(F.col(m) * F.col("_sign")).alias(m) for m in measures])
+
+
+def _levels(changes: DataFrame, keys: list[str], measures: list[str], last: Column) -> DataFrame:
+    """Each measure's value per key over spans of cut-offs, from its changes."""
+    ordered = Window.partitionBy(*keys).orderBy("k")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        *keys, F.col("k").alias("since"), F.coalesce(F.lead("k").over(ordered) - 1, last).alias("until"),
+        *[F.sum(m).over(upto).alias(m) for m in measures],
+    ).where(F.col("since") <= F.col("until"))
+
+
+def subtask_changes(issues: DataFrame, projects: DataFrame, step_days: int,
+                    rules: DeliveryRules) -> tuple[DataFrame, Column, Column]:
+    """Changes in the subtasks of every extracted project, per phase, lake, story and day of update.
+
+    ``subtasks`` counts them, ``credited`` those delivered at a known time and
+    ``open`` those not delivered.
+    """
+    states, start, last = states_by_cutoff(issues, step_days, rules)
+    states = states.checkpoint()
+    phases = projects.where(F.col("phase").isNotNull()).select("project_key", "phase")
+    epics = _spans(states, ["issue_type", "project_key"], last).where(F.col("issue_type") == "Epic").join(phases, "project_key")
+    stories = _under(_spans(states, ["issue_type", "parent_key"], last).where(F.col("issue_type") == "Story"), epics)
+    own = ["parent_key", "lake", "story_id", "is_delivered", "updated_at"]
+    subtasks = _under(_spans(states, own, last), stories).withColumn("day", utc_day("updated_at"))
+    changes = _changes(subtasks, ["phase", "lake", "story_id", "day"], {
+        "subtasks": F.lit(1),
+        "credited": (F.col("is_delivered") & F.col("updated_at").isNotNull()).cast("int"),
+        "open": (~F.col("is_delivered")).cast("int"),
     })
+    return changes.checkpoint(), start, last
+
+
+def _story_shares(changes: DataFrame, planned: DataFrame, last: Column) -> DataFrame:
+    """What planned stories add to each day of a view: delivered stories, credited subtasks and credit, by span."""
+    measures = ["subtasks", "credited", "open"]
+    rows = join_on(lake_views(changes).where(F.col("story_id").isNotNull()), planned, STORY, "left_semi")
+    rows = rows.groupBy(*STORY, "day", "k").agg(*[F.sum(m).alias(m) for m in measures])
+    whole = _levels(rows.groupBy(*STORY, "k").agg(*[F.sum(m).alias(m) for m in measures]), STORY, ["subtasks", "open"], last)
+    whole = whole.select(*STORY, "since", "until", F.col("subtasks").alias("n"), "open")
+    days = _levels(rows, [*STORY, "day"], ["subtasks", "credited"], last).where(F.col("day").isNotNull() & (F.col("subtasks") > 0))
+    days = days.select(*STORY, "day", "credited", F.col("since").alias("_since"), F.col("until").alias("_until"))
+    # a day changes only when its story does, so each span of the story lies within one of the day
+    pieces = join_on(days, whole, STORY).where(F.col("since").between(F.col("_since"), F.col("_until")))
+    last_day = F.max("day").over(Window.partitionBy(*STORY, "since"))
+    return pieces.select(
+        *VIEW, "day", "since", "until", "credited",
+        ((F.col("open") == 0) & (F.col("day") == last_day)).cast("int").alias("delivered"),
+        (F.col("credited") / F.col("n")).cast(_CREDIT).alias("partial"),
+    )
 
 
-def _story_outcome(snapshot: DataFrame, plan: DataFrame, rules: DeliveryRules) -> DataFrame:
-    inp = StoryInputs(snapshot, plan, rules)
-    summary = forecast.story_summary(inp)
-    dates = forecast.story_forecast(inp, summary)
-    return join_on(summary, dates, VIEW, "inner")
+def _at_cutoffs(spans: DataFrame) -> DataFrame:
+    """Rows of views and days for every cut-off of their span; the phase carries the cut-off."""
+    at = spans.withColumn("k", F.explode(F.sequence("since", "until")))
+    return at.withColumn("phase", F.concat_ws(_SEP, "phase", F.col("k").cast("string"))).drop("k", "since", "until")
 
 
 def forecast_backtest(issues: DataFrame, plan: DataFrame, projects: DataFrame, step_days: int = 7,
@@ -113,27 +172,35 @@ def forecast_backtest(issues: DataFrame, plan: DataFrame, projects: DataFrame, s
     forecast was made.  Both are NULL while the plan is not complete.
     """
     checkpoint_root(issues.sparkSession)
-    past = _documents(states_at_cutoffs(issues, step_days, enrich=lambda d: _story_columns(d, rules)))
-    snap = extract_tree(past, projects, extra_keys=("cutoff",), rules=rules, carry=("lake", *STORY_ROW_COLUMNS))
-    # The replayed snapshots feed many branches of the story plan; they are
-    # written once to the checkpoint folder instead of being recomputed.
-    snap = snap.withColumn("phase", F.concat_ws(_SEP, "phase", F.col("cutoff").cast("string"))).checkpoint()
-    pairs = snap.select(F.substring_index("phase", _SEP, 1).alias("_base"), F.col("phase").alias("_phase_at")).distinct()
-    plan_at = plan.join(pairs, plan["phase"] == pairs["_base"], "inner").select(
-        "plan_id", "title", "lake", "due_raw", F.col("_phase_at").alias("phase")
-    )
-    replay = _story_outcome(snap.select(*SNAPSHOT_OUTPUT, *STORY_ROW_COLUMNS), plan_at, rules)
-    replay = replay.select(
-        F.substring_index("phase", _SEP, 1).alias("phase"), "lake",
-        F.substring_index("phase", _SEP, -1).cast("date").alias("cutoff"),
-        "total", "delivered", "pace", "actual", "last_day", "deadline", "best", "current", "worst",
-    )
-    final_snap = extract_tree(_documents(latest_rows(issues)), projects, rules=rules).select(*SNAPSHOT_OUTPUT).checkpoint()
-    final = _story_outcome(final_snap, plan, rules).select(
-        *VIEW,
-        F.when((F.col("total") > 0) & (F.col("delivered") >= F.col("total")), F.col("first_full_day")).alias("actual_finish"),
+    changes, start, last = subtask_changes(issues, projects, step_days, rules)
+    plan = lake_views(clean_plan(plan, rules))
+    planned_ids = plan.where(F.col("story_id").isNotNull()).select(*STORY).distinct()
+
+    # a view exists at a cut-off if the snapshot taken then has rows for it
+    sizes = lake_views(changes).groupBy(*VIEW, "k").agg(F.sum("subtasks").alias("subtasks"))
+    views = _levels(sizes, VIEW, ["subtasks"], last).where(F.col("subtasks") > 0).select(*VIEW, "since", "until")
+    per_day = plan.where(F.col("due_date").isNotNull()).groupBy(*VIEW, F.col("due_date").alias("day")).agg(F.count(F.lit(1)).alias("planned"))
+    planned = _at_cutoffs(join_on(per_day, views, VIEW)).select(
+        *VIEW, "day", "planned", F.lit(0).cast("bigint").alias("delivered"), F.lit(0.0).alias("partial")
     )
-    out = join_on(replay, final, VIEW, "left")
+    measures = ["credited", "delivered", "partial"]
+    shares = _changes(_story_shares(changes, planned_ids, last), [*VIEW, "day"], {m: F.col(m) for m in measures})
+    done = _levels(shares, [*VIEW, "day"], measures, last).where((F.col("delivered") > 0) | (F.col("credited") > 0))
+    done = _at_cutoffs(done).select(*VIEW, "day", F.lit(0).cast("bigint").alias("planned"), "delivered", F.col("partial").cast("double").alias("partial"))
+    series = planned.unionByName(done).groupBy(*VIEW, "day").agg(*[F.sum(m).alias(m) for m in ("planned", "delivered", "partial")])
+
+    replay = _Replay(_at_cutoffs(views), rules)
+    summary = forecast.story_summary(replay, story_facts(replay, running_totals(series)))
+    k = F.substring_index("phase", _SEP, -1).cast("bigint")
+    rows = forecast.with_story_forecast(summary, replay).select(
+        F.substring_index("phase", _SEP, 1).alias("phase"), "lake", k.alias("_k"),
+        F.timestamp_micros(start + k * step_days * _DAY).cast("date").alias("cutoff"),
+        "total", "delivered", "pace", "actual", "last_day", "deadline", "best", "current", "worst", "first_full_day",
+    ).checkpoint()
+    # the last cut-off comes after every fetch, so it shows how things ended
+    ended = (F.col("_k") == last) & (F.col("total") > 0) & (F.col("delivered") >= F.col("total"))
+    final = rows.where(ended).select(*VIEW, F.col("first_full_day").alias("actual_finish"))
+    out = join_on(rows.drop("_k", "first_full_day"), final, VIEW, "left")
     return out.withColumns({
         "error_days": F.datediff("current", "actual_finish").cast("bigint"),
         "lead_days": F.datediff("actual_finish", "cutoff").cast("bigint"),

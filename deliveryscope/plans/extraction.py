@@ -7,10 +7,6 @@ with three equi-joins on parent keys.  The subtasks' parent can be a
 catch-all story holding a large share of all rows; that join has one row
 per story on its other side, so adaptive execution splits the skewed
 partition instead of sending it to one task.
-
-``extra_keys`` lets the same job run for many points in time at once (the
-forecast backtest replays it per cut-off date): every join then also
-matches on those columns.
 """
 
 from __future__ import annotations
@@ -38,56 +34,33 @@ def current_documents(issues: DataFrame) -> DataFrame:
     }), keep=("created_raw", "updated_raw"))
 
 
-def extract_tree(current: DataFrame, projects: DataFrame, extra_keys: tuple[str, ...] = (),
-                 rules: DeliveryRules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
+def extract_tree(current: DataFrame, projects: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Subtask rows of every extracted project, one per (phase, subtask).
 
-    ``current`` has one row per issue (and per ``extra_keys``) with
-    ``issue_key, project_key, issue_type, summary, status, parent_key,
-    parent_summary, created_raw, updated_raw``.  Columns named in ``carry``
-    are passed through from the subtask's row; a carried ``lake`` replaces
-    the one derived from the parent summary.
+    ``current`` has one row per issue with ``issue_key, project_key,
+    issue_type, summary, status, parent_key, parent_summary, created_raw,
+    updated_raw``.
     """
-    keys = list(extra_keys)
-    phases = projects.where(F.col("phase").isNotNull()).select(
-        F.col("project_key").alias("_p_project"), F.col("phase")
-    )
+    phases = projects.where(F.col("phase").isNotNull()).select(F.col("project_key").alias("_p_project"), "phase")
     epics = current.where(F.col("issue_type") == "Epic").join(
         phases, F.col("project_key") == F.col("_p_project"), "inner"
-    ).select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("issue_key").alias("_epic"), "phase")
-    candidates = current.where(F.col("issue_type") == "Story").select(
-        *keys, F.col("issue_key").alias("_story"), F.col("parent_key").alias("_story_parent")
-    )
-    stories = candidates.join(epics, _all([F.col(k) == F.col(f"_e_{k}") for k in keys] + [F.col("_story_parent") == F.col("_epic")]))
-    stories = stories.select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys], "_story", F.col("_story_parent").alias("epic_key"), "phase"
-    )
-    subs = current.select(
-        *keys, "issue_key", "parent_key", "parent_summary", "summary", "status", "created_raw", "updated_raw", *carry
-    )
-    rows = subs.join(stories, _all([F.col(k) == F.col(f"_s_{k}") for k in keys] + [F.col("parent_key") == F.col("_story")]))
-    return rows.select(
-        *keys,
-        "phase", "epic_key",
-        F.col("parent_key").alias("story_key"),
+    ).select(F.col("issue_key").alias("epic_key"), "phase")
+    stories = current.where(F.col("issue_type") == "Story").select(
+        F.col("issue_key").alias("story_key"), F.col("parent_key").alias("epic_key")
+    ).join(epics, "epic_key")
+    subs = current.select("issue_key", "parent_key", "parent_summary", "summary", "status", "created_raw", "updated_raw")
+    return subs.join(stories, F.col("parent_key") == F.col("story_key")).select(
+        "phase", "epic_key", "story_key",
         F.col("parent_summary").alias("story_title"),
-        (F.col("lake") if "lake" in carry else tag_lake("parent_summary")).alias("lake"),
+        tag_lake("parent_summary").alias("lake"),
         "issue_key",
         F.col("summary").alias("title"),
         "status", "created_raw", "updated_raw",
         F.lit(0).cast("int").alias("subtask_count"),
         classify_title("summary", rules).alias("category"),
-        *[c for c in carry if c != "lake"],
     )
 
 
-def _all(conds: list) -> F.Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
 def extract_subtask_snapshot(issues: DataFrame, projects: DataFrame, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """The snapshot the extractor writes for every project with a phase."""
     return extract_tree(current_documents(issues), projects, rules=rules).select(*SNAPSHOT_OUTPUT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deliveryscope import jobs
 from deliveryscope.operators import forecast, issues
-from deliveryscope.plans.backtest import states_at_cutoffs
+from deliveryscope.plans.backtest import states_by_cutoff
 from deliveryscope.plans.state_table import IssueStateTable
 from deliveryscope.session import prepare
 from deliveryscope.sources.tables import read_table
@@ -57,12 +57,15 @@ def test_one_state_at_each_cutoff_and_none_from_the_future(spark, exports):
     fetched = [start + dt.timedelta(days=d) for d in (0, 1, 2, 3, 8, 9, 20)]
     one = exports.limit(1).drop("fetched_at", "export_id")
     times = spark.createDataFrame([(t, i) for i, t in enumerate(fetched)], "fetched_at timestamp, export_id long")
-    found = states_at_cutoffs(one.join(times).select(*exports.columns), 7).select("cutoff", "fetched_at").collect()
+    past = one.join(times).withColumn("fields", F.col("fields").withField("updated", F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'")))
+    states, first, last = states_by_cutoff(past.select(*exports.columns), 7, jobs.DEFAULT_RULES)
+    found = states.select("k", "updated_at", F.timestamp_micros(first).alias("first"), last.alias("last")).collect()
     expected = {}
     for week in range(1, 4):
         cutoff = dt.datetime(2026, 1, 1) + dt.timedelta(days=7 * week)
-        expected[cutoff.date()] = max(t for t in fetched if t < cutoff)
-    assert len(found) == len(expected) and {r.cutoff: r.fetched_at for r in found} == expected
+        expected[week] = max(t for t in fetched if t < cutoff)
+    assert len(found) == len(expected) and {r.k: r.updated_at for r in found} == expected
+    assert {(r.first, r.last) for r in found} == {(dt.datetime(2026, 1, 1), 3)}
 
 
 def test_a_pace_close_to_zero_gives_no_date(spark):
