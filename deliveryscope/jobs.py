@@ -18,6 +18,8 @@ from .operators import audits, forecast, history, issues, points, stories, subta
 from .session import prepare, scratch_path
 from .streaming.issue_state import IssueStateStream
 from .plans import backtest, extraction, reports
+from .plans.state_table import IssueStateTable
+from .plans.version_table import IssueVersionTable
 from .sources import snapshot_csv
 from .sources.tables import read_table
 
@@ -306,8 +308,11 @@ def flatten_issue_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_issue_exports_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current state per issue key across all export runs."""
-    return issues.current_issues(_issues(spark, base_dir))
+    """Current state per issue key, after merging all export runs into a new state table."""
+    exports = _issues(spark, base_dir)
+    table = IssueStateTable(spark, scratch_path(spark, "issue-state"))
+    table.apply(exports)
+    return table.current()
 
 
 def issue_hierarchy_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -489,8 +494,11 @@ def left_out_rows_job(spark: SparkSession, base_dir: str, rules: DeliveryRules =
 
 
 def issue_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dated versions of every issue."""
-    return history.issue_versions(_issues(spark, base_dir))
+    """Dated versions of every issue, after entering all export runs into a new history table."""
+    exports = _issues(spark, base_dir)
+    table = IssueVersionTable(spark, scratch_path(spark, "issue-versions"))
+    table.apply(exports)
+    return table.versions()
 
 
 def time_in_status_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,20 +1,16 @@
 """A persistent current-state table of tracker issues, merged run by run.
 
-Each application of export runs writes a new version of the state,
-``<root>/state/version=<n>``, from the previous version and the new runs,
-and then records the applied export ids with that version in
-``<root>/applied``.  The merge keeps, per issue, the row with the latest
-fetch (ties: larger export id, then larger page), so:
+The state is kept in buckets of issue keys.  Each application of export runs
+rewrites the buckets that hold their issues and leaves the others alone.  The
+merge keeps, per issue, the row with the latest fetch (ties: larger export id,
+then larger page), so:
 
 - applying a run twice, or a resumed run that overlaps its stopped run,
   changes nothing;
 - late pages never undo a newer state;
-- a stop in the middle leaves the previous version intact (a version's
-  files appear only when its write commits), and simply applying the same
-  runs again resumes without loss or double counting.
-
-Readers take the highest committed version.  Versions are kept, so a
-reader can also look back; removing old ones is left to the table owner.
+- a stop in the middle leaves the previous state intact, as the new state and
+  the applied runs count from one moment on.  Simply applying the same runs
+  again resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -23,58 +19,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.issues import current_issues, latest_rows, merge_states
-from ..sources.fs import exists, max_partition
+from ..sources.bucketed import BUCKETS, BucketedTables
 from ..sources.tables import SCHEMAS
 
 
-class IssueStateTable:
-    """Current state per issue key, kept in versioned Parquet under ``root``."""
+def applied_runs(exports: DataFrame) -> dict:
+    """The export ids of some rows, as the note of the change that applies them."""
+    return {"applied": sorted(r[0] for r in exports.select("export_id").distinct().collect() if r[0] is not None)}
+
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.state_path = f"{self.root}/state"
-        self.applied_path = f"{self.root}/applied"
+def list_applied(tables: BucketedTables) -> DataFrame:
+    """Export ids applied so far, with the version that first included them."""
+    runs = tables.notes("applied").select(F.explode("applied").alias("export_id"), "version")
+    return runs.groupBy("export_id").agg(F.min("version").alias("version"))
 
-    def version(self) -> int | None:
-        """Highest committed version, or None for an empty table."""
-        return max_partition(self.spark, self.state_path, "version")
+
+class IssueStateTable:
+    """Current state per issue key, kept in Parquet under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        documents = latest_rows(spark.createDataFrame([], SCHEMAS["tracker_issues"])).schema
+        self.tables = BucketedTables(spark, root, {"state": (documents, "issue_key")}, buckets)
 
     def current(self) -> DataFrame:
         """The current state: one row per issue key."""
-        v = self.version()
-        if v is None:
-            return self.spark.createDataFrame([], current_issues_schema(self.spark))
-        return current_issues(self._documents(v))
-
-    def _documents(self, version: int) -> DataFrame:
-        """The newest document of every issue, with all columns that decide which one is newest."""
-        return self.spark.read.parquet(self.state_path).where(F.col("version") == version).drop("version")
+        return current_issues(self.tables.read("state"))
 
     def applied(self) -> DataFrame:
-        """Export ids applied so far, with the version that first included them."""
-        if not exists(self.spark, self.applied_path):
-            return self.spark.createDataFrame([], "export_id bigint, version bigint")
-        return self.spark.read.parquet(self.applied_path).groupBy("export_id").agg(F.min("version").alias("version"))
+        return list_applied(self.tables)
 
     def apply(self, exports: DataFrame) -> int:
         """Merge tracker-issue rows of one or more export runs; returns the new version."""
-        v = self.version()
-        updates = latest_rows(exports)
-        merged = updates if v is None else merge_states(self._documents(v), updates)
-        new_version = 0 if v is None else v + 1
-        (
-            merged.withColumn("version", F.lit(new_version))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version").parquet(self.state_path)
-        )
-        (
-            exports.select("export_id").distinct().withColumn("version", F.lit(new_version).cast("bigint"))
-            .write.mode("append").parquet(self.applied_path)
-        )
-        return new_version
-
-
-def current_issues_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], SCHEMAS["tracker_issues"])
-    return current_issues(empty).schema
+        buckets = self.tables.touched("state", exports)
+        merged = merge_states(self.tables.read("state", buckets), latest_rows(exports))
+        return self.tables.replace({"state": (merged, buckets)}, applied_runs(exports))

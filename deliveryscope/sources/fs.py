@@ -7,6 +7,8 @@ the directory names alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,32 @@ def max_partition(spark: SparkSession, table_path: str, column: str) -> int | No
     """Largest integer partition value of a table, or None when it has none."""
     values = [int(v) for v in partition_values(spark, table_path, column)]
     return max(values) if values else None
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    hpath, fs = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all; fails if it exists."""
+    hpath, fs = _fs(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        raise FileExistsError(path)

@@ -9,15 +9,15 @@ lands.  No watermark is set: an issue can always receive another row, so
 no row is ever dropped for lateness.
 
 Each micro-batch emits the states it touched (update mode), and a
-``foreachBatch`` sink writes them to a changelog partitioned by batch id.
-Writing a batch overwrites only that batch's partition, so a batch replayed
-after a restart replaces its own output instead of adding to it; with the
-stream's checkpoint this gives exactly-once results.  Readers reduce the
-changelog with the same ``max`` (merge on read).
-
-Daily delivery counts are kept the same way: each batch writes, per
-project and UTC day, +1 for each touched issue's new state and -1 for its
-previous state, computed from the changelog of earlier batches only.
+``foreachBatch`` sink merges them into a table kept in buckets of issue keys.
+So a batch reads and rewrites the buckets of its own issues, however long the
+stream has been running.
+
+Daily delivery counts are kept beside it: a touched issue counts +1 for its new
+state and -1 for the one before.  Both tables change at one moment, together with
+the number of the batch.  A batch that is replayed after a restart finds its
+number there and changes nothing; with the stream's checkpoint this gives
+exactly-once results.
 """
 
 from __future__ import annotations
@@ -28,16 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import is_delivered, parse_instant
-from ..operators.issues import CURRENT_COLUMNS, flatten_issue_records, stale_alerts
-from ..sources.fs import exists, is_file, max_partition
+from ..operators.issues import CURRENT_COLUMNS, flatten_issue_records, latest_rows, merge_states, stale_alerts
+from ..session import checkpoint_root
+from ..sources.bucketed import BUCKETS, BucketedTables
+from ..sources.fs import is_file
 from ..sources.tables import SCHEMAS
 
-_DELTAS = "project_key string, day date, delta bigint, batch int"
-_STATE = ["fetched_at", "export_id", "page_no", "issue_id", "ingested_at", "fields"]
-
-
-def _winner() -> Column:
-    return F.max(F.struct(*_STATE)).alias("w")
+_DAYS = "project_key string, day date, delivered bigint"
 
 
 def _delivery_marks(raw_state: DataFrame, sign: int, rules: DeliveryRules) -> DataFrame:
@@ -50,7 +47,7 @@ def _delivery_marks(raw_state: DataFrame, sign: int, rules: DeliveryRules) -> Da
         is_delivered(f["status"]["name"], rules).alias("delivered"),
     )
     return rows.where(F.col("delivered") & F.col("day").isNotNull()).select(
-        "project_key", "day", F.lit(sign).cast("bigint").alias("delta")
+        "project_key", "day", F.lit(sign).cast("bigint").alias("delivered")
     )
 
 
@@ -62,15 +59,14 @@ class IssueStateStream:
     stream resumes where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rules: DeliveryRules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, root: str, rules: DeliveryRules = DEFAULT_RULES, buckets: int = BUCKETS):
         self.spark = spark
         self.rules = rules
-        self.root = root.rstrip("/")
-        self.changes = f"{self.root}/changes"
-        self.deliveries = f"{self.root}/delivery_deltas"
-        self.base = f"{self.root}/base_state"
-        self.base_deliveries = f"{self.root}/base_deliveries"
-        self.checkpoint = f"{self.root}/_checkpoint"
+        documents = latest_rows(spark.createDataFrame([], SCHEMAS["tracker_issues"])).schema
+        self.tables = BucketedTables(spark, root, {
+            "state": (documents, "issue_key"), "deliveries": (spark.createDataFrame([], _DAYS).schema, "project_key"),
+        }, buckets)
+        self.checkpoint = f"{self.tables.root}/_checkpoint"
 
     # ------------------------------------------------------------ writing
 
@@ -91,9 +87,9 @@ class IssueStateStream:
 
     def start(self, rows: DataFrame, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start the upkeep over a streaming DataFrame of tracker-issue rows."""
-        state = rows.groupBy("issue_key").agg(_winner()).select("issue_key", "w.*")
+        checkpoint_root(self.spark)
         writer = (
-            state.writeStream.outputMode("update")
+            latest_rows(rows).writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._apply)
         )
@@ -104,85 +100,26 @@ class IssueStateStream:
         return writer.start()
 
     def _apply(self, touched: DataFrame, batch_id: int) -> None:
-        # The batch's states are written first; the delta step then reads
-        # them back from the changelog, never recomputing the micro-batch.
-        (
-            touched.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(self.changes)
-        )
-        now = self.spark.read.parquet(self.changes).where(F.col("batch") == batch_id).drop("batch")
-        prior = self._merged(before_batch=batch_id).join(now.select("issue_key"), "issue_key", "left_semi")
-        marks = _delivery_marks(now, 1, self.rules).unionByName(_delivery_marks(prior, -1, self.rules))
-        (
-            marks.groupBy("project_key", "day").agg(F.sum("delta").alias("delta"))
-            .where(F.col("delta") != 0)
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(self.deliveries)
-        )
+        if batch_id <= self.tables.last()["note"].get("batch", -1):
+            return  # applied before a restart
+        touched = touched.checkpoint()
+        buckets = self.tables.touched("state", touched)
+        before = self.tables.read("state", buckets)
+        after = merge_states(before, touched)
+        prior = before.join(touched.select("issue_key"), "issue_key", "left_semi")
+        current = after.join(touched.select("issue_key"), "issue_key", "left_semi")
+        marks = _delivery_marks(current, 1, self.rules).unionByName(_delivery_marks(prior, -1, self.rules))
+        marks = marks.groupBy("project_key", "day").agg(F.sum("delivered").alias("delivered")).where("delivered != 0").checkpoint()
+        projects = self.tables.touched("deliveries", marks)
+        days = self.tables.read("deliveries", projects).unionByName(marks)
+        days = days.groupBy("project_key", "day").agg(F.sum("delivered").alias("delivered")).where("delivered != 0")
+        self.tables.replace({"state": (after, buckets), "deliveries": (days, projects)}, {"batch": batch_id})
 
     # ------------------------------------------------------------ reading
 
-    def _base_upto(self) -> int | None:
-        return max_partition(self.spark, self.base, "upto")
-
-    def _merged(self, before_batch: int | None = None) -> DataFrame | None:
-        if not exists(self.spark, self.changes):
-            return None
-        log = self.spark.read.parquet(self.changes)
-        upto = self._base_upto()
-        if upto is not None:
-            base = self.spark.read.parquet(self.base).where(F.col("upto") == upto).drop("upto")
-            log = base.withColumn("batch", F.lit(upto)).unionByName(log.where(F.col("batch") > upto))
-        if before_batch is not None:
-            log = log.where(F.col("batch") < before_batch)
-        return log.groupBy("issue_key").agg(_winner()).select("issue_key", "w.*")
-
-    def compact(self) -> int | None:
-        """Fold the changelog into a base state, up to the batch before the latest one.
-
-        The latest batch stays in the changelog, so a replay of it after a
-        stop still sees exactly the state before it.  Returns the batch the
-        base now covers, or None when there is nothing to fold.
-        """
-        if not exists(self.spark, self.changes):
-            return None
-        last = max_partition(self.spark, self.changes, "batch")
-        upto = last - 1
-        if upto < 0 or (self._base_upto() or -1) >= upto:
-            return None
-        folded = self._merged(before_batch=upto + 1)
-        (
-            folded.withColumn("upto", F.lit(upto))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto").parquet(self.base)
-        )
-        (
-            self._delivery_log().where(F.col("batch") <= upto)
-            .groupBy("project_key", "day").agg(F.sum("delta").alias("delta"))
-            .withColumn("upto", F.lit(upto))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto").parquet(self.base_deliveries)
-        )
-        return upto
-
-    def _delivery_log(self) -> DataFrame:
-        log = self.spark.read.schema(_DELTAS).parquet(self.deliveries)
-        if exists(self.spark, self.base_deliveries):
-            upto = max_partition(self.spark, self.base_deliveries, "upto")
-            base = self.spark.read.parquet(self.base_deliveries).where(F.col("upto") == upto)
-            log = base.select("project_key", "day", "delta", F.col("upto").alias("batch")).unionByName(
-                log.where(F.col("batch") > upto).select("project_key", "day", "delta", "batch")
-            )
-        return log
-
     def current_raw(self) -> DataFrame:
-        merged = self._merged()
-        if merged is None:
-            schema = SCHEMAS["tracker_issues"]
-            return self.spark.createDataFrame([], schema).select("issue_key", *_STATE)
-        return merged
+        """The newest document of every issue, as the tracker returned it."""
+        return self.tables.read("state")
 
     def current(self) -> DataFrame:
         """One row per issue key: its current state, typed."""
@@ -190,13 +127,7 @@ class IssueStateStream:
 
     def daily_deliveries(self) -> DataFrame:
         """Current issues delivered per project and UTC day of their last update."""
-        if not exists(self.spark, self.deliveries):
-            return self.spark.createDataFrame([], "project_key string, day date, delivered bigint")
-        return (
-            self._delivery_log()
-            .groupBy("project_key", "day").agg(F.sum("delta").cast("bigint").alias("delivered"))
-            .where(F.col("delivered") != 0)
-        )
+        return self.tables.read("deliveries")
 
     def stale_alerts(self) -> DataFrame:
         """Open critical subtasks older than the threshold at the newest fetch time seen."""

@@ -158,18 +158,24 @@ def test_state_table_applies_runs_idempotently_in_any_order(spark, exports, tmp_
     assert rows(other.current()) == rows(table.current())
 
 
-def test_compaction_keeps_results_and_later_batches(spark, exports, tmp_path):
+def test_a_batch_rewrites_only_the_buckets_of_its_issues(spark, exports, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     paths = _land(spark, exports, str(landing), 4)
     hidden = tmp_path / "later"
     hidden.mkdir()
     os.rename(paths[-1], hidden / os.path.basename(paths[-1]))
-    stream = IssueStateStream(spark, str(tmp_path / "state"))
+    stream = IssueStateStream(spark, str(tmp_path / "state"), buckets=2000)
     stream.start(stream.source(str(landing), files_per_trigger=1)).awaitTermination()
-    assert stream.compact() is not None
+    before = stream.tables.last()
     os.rename(hidden / os.path.basename(paths[-1]), paths[-1])
     stream.start(stream.source(str(landing), files_per_trigger=1)).awaitTermination()
+    after = stream.tables.last()
+    last_page = spark.read.parquet(paths[-1])
+    rewritten = [b for b, folder in after["folders"]["state"].items() if before["folders"]["state"].get(b) != folder]
+    assert sorted(map(int, rewritten)) == stream.tables.touched("state", last_page) and len(rewritten) < len(after["folders"]["state"])
+    stream._apply(last_page, after["note"]["batch"])  # a batch replayed after a restart
+    assert stream.tables.last() == after
     assert rows(stream.current()) == rows(issues.current_issues(exports))
     expected = (
         issues.current_issues(exports)
