@@ -17,7 +17,7 @@ from .config import DEFAULT_RULES, DeliveryRules
 from .operators import audits, forecast, history, issues, points, stories, subtasks
 from .session import prepare, scratch_path
 from .streaming.issue_state import IssueStateStream
-from .plans import backtest, extraction, reports
+from .plans import backtest, choices, extraction, reports
 from .plans.state_table import IssueStateTable
 from .plans.version_table import IssueVersionTable
 from .sources import snapshot_csv
@@ -204,6 +204,12 @@ def cascade_filter_job(spark: SparkSession, base_dir: str, phase: str = "ONDA_3"
     return subtasks.cascade_filter(_snapshot(spark, base_dir), phase, lake, story_title, category)
 
 
+def filter_figures_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
+                       rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Subtask and story-point figures for every choice of lake, story and category; the distributions are written."""
+    return choices.run_filter_report(_snapshot(spark, base_dir), _plan(spark, base_dir), scratch_path(spark, "filter-report"), as_of, rules)
+
+
 def filter_options_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Choices the cascading selectors offer per phase."""
     return subtasks.filter_options(_snapshot(spark, base_dir))

@@ -151,27 +151,31 @@ def expected_curve(inp: StoryInputs, summary: DataFrame | None = None) -> DataFr
 
 # ---------------------------------------------------------------- points
 
-def points_summary(inp: StoryInputs) -> DataFrame:
-    """One row per view: total and delivered points, pace, last day and deadline."""
-    burnup = points_burnup(inp)
-    fit = burnup.groupBy(*VIEW).agg(
+def points_fit(burnup: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows, last value, last day and least-squares slope of each point burn-up."""
+    return burnup.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("m"),
         F.max("points_cum").alias("delivered"),
         F.max("day").alias("last_day"),
         _slope("points_cum", "idx").alias("slope"),
     )
-    totals = total_points(inp)
-    deadlines = plan_deadlines(inp)
-    out = join_on(totals.select(*VIEW, "total"), fit, VIEW, "left")
-    out = join_on(out, deadlines, VIEW, "left")
+
+
+def with_points_pace(rows: DataFrame, inp: StoryInputs) -> DataFrame:
+    """Add ``actual`` and ``pace`` to rows that hold a fit, a total and a deadline."""
     actual = F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint")
     ok = F.col("deadline").isNotNull() & (actual > 0) & (actual < F.col("total"))
     fitted = F.when(F.col("m") > 1, F.col("slope")).otherwise(actual.cast("double"))
-    return out.select(
-        *VIEW,
-        F.when(ok, F.greatest(fitted, F.lit(inp.rules.min_points_pace))).alias("pace"),
-        actual.alias("actual"), "total", "last_day", "deadline",
-    )
+    return rows.withColumns({
+        "actual": actual, "pace": F.when(ok, F.greatest(fitted, F.lit(inp.rules.min_points_pace))),
+    })
+
+
+def points_summary(inp: StoryInputs) -> DataFrame:
+    """One row per view: total and delivered points, pace, last day and deadline."""
+    out = join_on(total_points(inp).select(*VIEW, "total"), points_fit(points_burnup(inp), VIEW), VIEW, "left")
+    out = join_on(out, plan_deadlines(inp), VIEW, "left")
+    return with_points_pace(out, inp).select(*VIEW, "pace", "actual", "total", "last_day", "deadline")
 
 
 def points_pace(inp: StoryInputs, summary: DataFrame | None = None) -> DataFrame:

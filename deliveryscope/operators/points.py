@@ -138,17 +138,22 @@ def points_per_day(inp: StoryInputs) -> DataFrame:
     )
 
 
-def points_burnup(inp: StoryInputs) -> DataFrame:
-    """Running delivered points over delivery days, numbered from 0."""
-    ordered = Window.partitionBy(*VIEW).orderBy("day")
+def running_points(per_day: DataFrame, keys: list[str]) -> DataFrame:
+    """Running sum of points over the days of each key, numbered from 0."""
+    ordered = Window.partitionBy(*keys).orderBy("day")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return points_per_day(inp).select(
-        *VIEW, "day",
+    return per_day.select(
+        *keys, "day",
         (F.row_number().over(ordered) - 1).cast("bigint").alias("idx"),
         F.sum("points").over(running).cast("bigint").alias("points_cum"),
     )
 
 
+def points_burnup(inp: StoryInputs) -> DataFrame:
+    """Running delivered points over delivery days, numbered from 0."""
+    return running_points(points_per_day(inp), VIEW)
+
+
 def points_kpis(inp: StoryInputs, burnup: DataFrame | None = None) -> DataFrame:
     """Total and delivered points, percent and deadline, per view."""
     burnup = points_burnup(inp) if burnup is None else burnup

@@ -113,6 +113,16 @@ def filter_options(snapshot: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def is_stale_critical(as_of: dt.datetime, rules: DeliveryRules = DEFAULT_RULES) -> Column:
+    """Whether a snapshot row is an open critical subtask older than the stale threshold."""
+    micros = F.timestamp_diff("MICROSECOND", parse_created("created_raw"), F.lit(as_of).cast("timestamp_ntz"))
+    stale = (
+        ~is_closed("status", rules) & F.col("category").isin(*rules.critical_categories)
+        & (F.floor(micros / F.lit(86_400_000_000)) > rules.stale_after_days)
+    )
+    return F.coalesce(stale, F.lit(False))
+
+
 def critical_subtask_age(snapshot: DataFrame, as_of: dt.datetime | None = None,
                          rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Open critical subtasks with a readable creation time and their age in whole days."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..operators import forecast, points, stories, subtasks
 from ..operators.stories import StoryInputs
-from ..functions import is_closed, is_in_progress, parse_created
+from ..functions import is_closed, is_in_progress
 from ..operators.views import VIEW, clean_snapshot, join_on, lake_views
 from .extraction import extract_subtask_snapshot
 
@@ -49,18 +49,13 @@ def overview_summary(snapshot: DataFrame, as_of: dt.datetime | None = None,
     as_of = rules.default_as_of if as_of is None else as_of
     rows = lake_views(clean_snapshot(snapshot).select("phase", "lake", "status", "category", "created_raw"))
     closed = is_closed("status", rules)
-    micros = F.timestamp_diff("MICROSECOND", parse_created("created_raw"), F.lit(as_of).cast("timestamp_ntz"))
-    stale = (
-        ~closed & F.col("category").isin(*rules.critical_categories)
-        & (F.floor(micros / F.lit(86_400_000_000)) > rules.stale_after_days)
-    )
     agg = rows.groupBy(*VIEW).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(closed).alias("closed"),
         F.count_if(is_in_progress("status", rules)).alias("in_progress"),
         F.count_if(F.col("category") == rules.story_bug_label).alias("story_bugs"),
         F.count_if(F.col("category").contains(rules.business_rule_label)).alias("business_rules"),
-        F.count_if(F.coalesce(stale, F.lit(False))).alias("stale"),
+        F.count_if(subtasks.is_stale_critical(as_of, rules)).alias("stale"),
     )
     return agg.select(
         *VIEW, "total", "closed", (F.col("total") - F.col("closed")).alias("pending"), "in_progress",
