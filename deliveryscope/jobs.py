@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_RULES, DeliveryRules
 from .operators import audits, forecast, history, issues, points, stories, subtasks
-from .session import prepare, scratch_path
+from .session import checkpoint_root, prepare, scratch_path
 from .streaming.issue_state import IssueStateStream
-from .plans import backtest, choices, extraction, reports
+from .plans import backtest, choices, extraction, extraction_history, reports
 from .plans.state_table import IssueStateTable
 from .plans.version_table import IssueVersionTable
 from .sources import snapshot_csv
@@ -385,8 +385,10 @@ def load_subtask_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_subtask_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The CSV records, header first, that the snapshot writer puts in each phase's file."""
-    return snapshot_csv.subtask_csv_records(_snapshot(spark, base_dir))
+    """Write one CSV file per phase, and return the records that stand in the files."""
+    folder = scratch_path(spark, "subtask-csv")
+    snapshot_csv.write_subtask_csv(_snapshot(spark, base_dir), folder)
+    return snapshot_csv.read_csv_records(spark, folder)
 
 
 # ---------------------------------------------------------------- extraction and reports
@@ -398,6 +400,13 @@ def extract_subtask_snapshot_job(spark: SparkSession, base_dir: str, rules: Deli
     )
 
 
+def extraction_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each day's extraction found and changed, per phase."""
+    prepare(spark)
+    checkpoint_root(spark)
+    return extraction_history.extraction_report(_issues(spark, base_dir), read_table(spark, base_dir, "tracker_projects"))
+
+
 def overview_report_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
                         rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Subtask KPIs, critical counters and stale count per view."""

@@ -26,6 +26,7 @@ from ..config import DEFAULT_RULES, DeliveryRules
 from ..functions import is_delivered, na_to_null, parse_instant, story_id_of_title, tag_lake, utc_day
 from ..operators import forecast
 from ..operators.history import PREFERENCE
+from ..operators.spans import changes, levels, spans, under
 from ..operators.stories import STORY, running_totals, story_facts
 from ..operators.views import VIEW, clean_plan, join_on, lake_views
 from ..session import checkpoint_root
@@ -76,46 +77,6 @@ def states_by_cutoff(issues: DataFrame, step_days: int, rules: DeliveryRules) ->
     return states, start, after(stop)
 
 
-def _spans(states: DataFrame, columns: list[str], last: Column) -> DataFrame:
-    """Longest spans of cut-offs, ``since`` to ``until``, over which an issue agrees on ``columns``."""
-    issue = Window.partitionBy("issue_key").orderBy("k")
-    now = F.struct(*columns)
-    changes = states.withColumn("_before", F.lag(now).over(issue)).where(~now.eqNullSafe(F.col("_before")))
-    until = F.coalesce(F.lead("k").over(issue) - 1, last)
-    return changes.select("issue_key", F.col("k").alias("since"), until.alias("until"), *columns)
-
-
-def _under(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Children joined to their parent for the cut-offs at which both are as stated."""
-    parents = parents.select(
-        F.col("issue_key").alias("_parent"), F.col("since").alias("_since"), F.col("until").alias("_until"), "phase"
-    )
-    both = (F.col("parent_key") == F.col("_parent")) & (F.col("since") <= F.col("_until")) & (F.col("_since") <= F.col("until"))
-    return children.join(parents, both).withColumns({
-        "since": F.greatest("since", "_since"), "until": F.least("until", "_until"),
-    }).drop("_parent", "_since", "_until")
-
-
-def _changes(spans: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
-    """Each measure's change per key and cut-off: added at ``since``, taken away after ``until``."""
-    ends = F.array(
-        F.struct(F.col("since").alias("k"), F.lit(1).alias("_sign")),
-        F.struct((F.col("until") + 1).alias("k"), F.lit(-1).alias("_sign")),
-    )
-    rows = spans.select(*keys, *[m.alias(name) for name, m in measures.items()], F.inline(ends))
-    return rows.groupBy(*keys, "k").agg(*[F.sum(F.col(m) * F.col("_sign")).alias(m) for m in measures])
-
-
-def _levels(changes: DataFrame, keys: list[str], measures: list[str], last: Column) -> DataFrame:
-    """Each measure's value per key over spans of cut-offs, from its changes."""
-    ordered = Window.partitionBy(*keys).orderBy("k")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return changes.select(
-        *keys, F.col("k").alias("since"), F.coalesce(F.lead("k").over(ordered) - 1, last).alias("until"),
-        *[F.sum(m).over(upto).alias(m) for m in measures],
-    ).where(F.col("since") <= F.col("until"))
-
-
 def subtask_changes(issues: DataFrame, projects: DataFrame, step_days: int,
                     rules: DeliveryRules) -> tuple[DataFrame, Column, Column]:
     """Changes in the subtasks of every extracted project, per phase, lake, story and day of update.
@@ -126,26 +87,26 @@ def subtask_changes(issues: DataFrame, projects: DataFrame, step_days: int,
     states, start, last = states_by_cutoff(issues, step_days, rules)
     states = states.checkpoint()
     phases = projects.where(F.col("phase").isNotNull()).select("project_key", "phase")
-    epics = _spans(states, ["issue_type", "project_key"], last).where(F.col("issue_type") == "Epic").join(phases, "project_key")
-    stories = _under(_spans(states, ["issue_type", "parent_key"], last).where(F.col("issue_type") == "Story"), epics)
+    epics = spans(states, ["issue_type", "project_key"], last).where(F.col("issue_type") == "Epic").join(phases, "project_key")
+    stories = under(spans(states, ["issue_type", "parent_key"], last).where(F.col("issue_type") == "Story"), epics, ["phase"])
     own = ["parent_key", "lake", "story_id", "is_delivered", "updated_at"]
-    subtasks = _under(_spans(states, own, last), stories).withColumn("day", utc_day("updated_at"))
-    changes = _changes(subtasks, ["phase", "lake", "story_id", "day"], {
+    subtasks = under(spans(states, own, last), stories, ["phase"]).withColumn("day", utc_day("updated_at"))
+    changed = changes(subtasks, ["phase", "lake", "story_id", "day"], {
         "subtasks": F.lit(1),
         "credited": (F.col("is_delivered") & F.col("updated_at").isNotNull()).cast("int"),
         "open": (~F.col("is_delivered")).cast("int"),
     })
-    return changes.checkpoint(), start, last
+    return changed.checkpoint(), start, last
 
 
-def _story_shares(changes: DataFrame, planned: DataFrame, last: Column) -> DataFrame:
+def _story_shares(changed: DataFrame, planned: DataFrame, last: Column) -> DataFrame:
     """What planned stories add to each day of a view: delivered stories, credited subtasks and credit, by span."""
     measures = ["subtasks", "credited", "open"]
-    rows = join_on(lake_views(changes).where(F.col("story_id").isNotNull()), planned, STORY, "left_semi")
+    rows = join_on(lake_views(changed).where(F.col("story_id").isNotNull()), planned, STORY, "left_semi")
     rows = rows.groupBy(*STORY, "day", "k").agg(*[F.sum(m).alias(m) for m in measures])
-    whole = _levels(rows.groupBy(*STORY, "k").agg(*[F.sum(m).alias(m) for m in measures]), STORY, ["subtasks", "open"], last)
+    whole = levels(rows.groupBy(*STORY, "k").agg(*[F.sum(m).alias(m) for m in measures]), STORY, ["subtasks", "open"], last)
     whole = whole.select(*STORY, "since", "until", F.col("subtasks").alias("n"), "open")
-    days = _levels(rows, [*STORY, "day"], ["subtasks", "credited"], last).where(F.col("day").isNotNull() & (F.col("subtasks") > 0))
+    days = levels(rows, [*STORY, "day"], ["subtasks", "credited"], last).where(F.col("day").isNotNull() & (F.col("subtasks") > 0))
     days = days.select(*STORY, "day", "credited", F.col("since").alias("_since"), F.col("until").alias("_until"))
     # a day changes only when its story does, so each span of the story lies within one of the day
     pieces = join_on(days, whole, STORY).where(F.col("since").between(F.col("_since"), F.col("_until")))
@@ -157,9 +118,9 @@ def _story_shares(changes: DataFrame, planned: DataFrame, last: Column) -> DataF
     )
 
 
-def _at_cutoffs(spans: DataFrame) -> DataFrame:
+def _at_cutoffs(rows: DataFrame) -> DataFrame:
     """Rows of views and days for every cut-off of their span; the phase carries the cut-off."""
-    at = spans.withColumn("k", F.explode(F.sequence("since", "until")))
+    at = rows.withColumn("k", F.explode(F.sequence("since", "until")))
     return at.withColumn("phase", F.concat_ws(_SEP, "phase", F.col("k").cast("string"))).drop("k", "since", "until")
 
 
@@ -172,20 +133,20 @@ def forecast_backtest(issues: DataFrame, plan: DataFrame, projects: DataFrame, s
     forecast was made.  Both are NULL while the plan is not complete.
     """
     checkpoint_root(issues.sparkSession)
-    changes, start, last = subtask_changes(issues, projects, step_days, rules)
+    changed, start, last = subtask_changes(issues, projects, step_days, rules)
     plan = lake_views(clean_plan(plan, rules))
     planned_ids = plan.where(F.col("story_id").isNotNull()).select(*STORY).distinct()
 
     # a view exists at a cut-off if the snapshot taken then has rows for it
-    sizes = lake_views(changes).groupBy(*VIEW, "k").agg(F.sum("subtasks").alias("subtasks"))
-    views = _levels(sizes, VIEW, ["subtasks"], last).where(F.col("subtasks") > 0).select(*VIEW, "since", "until")
+    sizes = lake_views(changed).groupBy(*VIEW, "k").agg(F.sum("subtasks").alias("subtasks"))
+    views = levels(sizes, VIEW, ["subtasks"], last).where(F.col("subtasks") > 0).select(*VIEW, "since", "until")
     per_day = plan.where(F.col("due_date").isNotNull()).groupBy(*VIEW, F.col("due_date").alias("day")).agg(F.count(F.lit(1)).alias("planned"))
     planned = _at_cutoffs(join_on(per_day, views, VIEW)).select(
         *VIEW, "day", "planned", F.lit(0).cast("bigint").alias("delivered"), F.lit(0.0).alias("partial")
     )
     measures = ["credited", "delivered", "partial"]
-    shares = _changes(_story_shares(changes, planned_ids, last), [*VIEW, "day"], {m: F.col(m) for m in measures})
-    done = _levels(shares, [*VIEW, "day"], measures, last).where((F.col("delivered") > 0) | (F.col("credited") > 0))
+    shares = changes(_story_shares(changed, planned_ids, last), [*VIEW, "day"], {m: F.col(m) for m in measures})
+    done = levels(shares, [*VIEW, "day"], measures, last).where((F.col("delivered") > 0) | (F.col("credited") > 0))
     done = _at_cutoffs(done).select(*VIEW, "day", F.lit(0).cast("bigint").alias("planned"), "delivered", F.col("partial").cast("double").alias("partial"))
     series = planned.unionByName(done).groupBy(*VIEW, "day").agg(*[F.sum(m).alias(m) for m in ("planned", "delivered", "partial")])
 

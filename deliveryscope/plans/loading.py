@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..operators.issues import flatten_issue_records
 from ..operators.views import clean_plan
+from ..session import checkpoint_root
 from ..sources import snapshot_csv
-from ..sources.issue_pages import page_documents
+from ..sources.issue_pages import page_documents, read_search_pages
 from ..sources.plan_csv import read_plan_files
 
 
@@ -40,10 +41,30 @@ def run_load_plan_files(spark: SparkSession, files: dict[str, str], table_path:
     typed = clean_plan(read_plan_files(spark, files), rules, keep=("due_raw",)).select(
         "phase", "plan_id", "story_id", "title", "lake", "due_raw", "due_date", "points"
     )
-    typed.write.mode("overwrite").parquet(table_path)
+    checkpoint_root(spark)
+    typed.checkpoint().write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
+def run_load_issue_pages(spark: SparkSession, path: str, table_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Store the issues of exported search pages as typed rows; returns the table and what the pages state.
+
+    The counts are taken while the pages are loaded: ``pages``, the issues that
+    they ``stated`` and those ``found``, and the pages that are ``different``.
+    Which ones these are, :func:`~deliveryscope.sources.issue_pages.page_totals` shows.  An unreadable page fails
+    the job before the table is replaced.
+    """
+    counts = Observation()
+    found = F.coalesce(F.size("issues"), F.lit(0))
+    pages = read_search_pages(spark, path).observe(
+        counts, F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("total"), F.lit(0)).alias("stated"),
+        F.coalesce(F.sum(found), F.lit(0)).alias("found"), F.count_if(~F.col("total").eqNullSafe(found)).alias("different"),
+    )
+    checkpoint_root(spark)
+    load_issue_pages(pages).checkpoint().write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path), counts.get
+
+
 def load_issue_pages(pages: DataFrame) -> DataFrame:
     """One typed row per issue document of exported search pages, repeats kept."""
     times = {c: F.lit(None).cast("timestamp") for c in ("fetched_at", "ingested_at")}

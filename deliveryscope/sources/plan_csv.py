@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import na_to_null
-from .csv_lines import field_texts, quoted_records, read_lines, strip_marks
 
 # Our column names and those in the files' headers.
 PLAN_HEADER = {"plan_id": "id_historia", "title": "titulo", "lake": "lake", "due_raw": "data_fim"}
 
 
+def _read_plan_file(spark: SparkSession, phase: str | None, path: str) -> DataFrame:
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
+    missing = [name for name in PLAN_HEADER.values() if name not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} lacks plan columns: {', '.join(missing)}")
+    return rows.select(F.lit(phase).cast("string").alias("phase"), *[na_to_null(f"`{n}`").alias(c) for c, n in PLAN_HEADER.items()])
+
+
 def read_plan_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     """Plan lines of each phase's file, as texts; ``files`` maps phases to paths.
 
@@ -21,25 +28,4 @@ def read_plan_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     'N/A' are NULL.  A file without one of the columns, or with a line that is
     no proper CSV, fails the job.
     """
-    lines = reduce(DataFrame.unionByName, [
-        read_lines(spark, path).withColumn("phase", F.lit(phase).cast("string")) for phase, path in files.items()
-    ])
-    first = strip_marks(lines).where(F.col("line_no") == 1)
-    # One header per given file: this decides where each column stands.
-    headers = {r.file_name: r.names or [] for r in first.select("file_name", field_texts("line").alias("names")).collect()}
-    for file, names in headers.items():
-        missing = [name for name in PLAN_HEADER.values() if name not in names]
-        if missing:
-            raise ValueError(f"{file} lacks plan columns: {', '.join(missing)}")
-
-    def value(name: str) -> Column:
-        at = F.lit(None).cast("int")
-        for file, names in headers.items():
-            at = F.when(F.col("file_name") == file, names.index(name)).otherwise(at)
-        return na_to_null(F.get("fields", at))
-
-    phases = lines.where(F.col("line_no") == 1).select("file_name", "phase")
-    records = quoted_records(lines).where((F.col("line_no") != F.col("header_no")) & (F.col("record") != ""))
-    broken = F.raise_error(F.concat(F.lit("plan line is no proper CSV: "), "record")).cast("array<string>")
-    records = records.withColumn("fields", F.when(F.col("unclosed"), broken).otherwise(F.coalesce(field_texts("record"), broken)))
-    return records.join(phases, "file_name").select("phase", *[value(n).alias(c) for c, n in PLAN_HEADER.items()])
+    return reduce(DataFrame.unionByName, [_read_plan_file(spark, phase, path) for phase, path in files.items()])

@@ -185,3 +185,10 @@ def write_subtask_csv(snapshot: DataFrame, out_dir: str) -> None:
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("phase").text(out_dir)
     )
+
+
+def read_csv_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records of the files that :func:`write_subtask_csv` wrote, as they stand there."""
+    files = spark.read.schema("value string, phase string").text(out_dir).select(F.col("_metadata.file_path").alias("_path"), "phase").distinct()
+    records = quoted_records(read_lines(spark, out_dir)).withColumn("_path", F.regexp_replace("file_name", "@[^@]*$", ""))
+    return records.join(files, "_path").select("phase", (F.col("line_no") == F.col("header_no")).alias("is_header"), "record")
