@@ -37,7 +37,7 @@ from .words import WordIndex, small_batches
 SEGMENT_TOKENS = 4_000_000
 BLOCK_TOKENS = 1_000_000
 BLOCKS_A_TASK = 8
-WORDS_KEPT = 250_000
+WORDS_KEPT = 600_000
 
 INDEX = ("part long, path string, table_at long, table_bytes long, table_crc32 long, block_at long, block_bytes long, "
          "block_crc32 long, before_in_part long, n_tokens long")
@@ -47,7 +47,7 @@ class BatchTokenizer:
     """Encodes batches of texts with the ``tokenizers`` library, each distinct word once.
 
     For byte-level vocabularies whose splitter keeps one leading space with a
-    word: a space that no other white space follows then always starts a new
+    word: a space that something else than white space follows then always starts a new
     piece, so texts can be cut there and put together from encoded words.
     """
 
@@ -58,7 +58,8 @@ class BatchTokenizer:
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.n_bytes[number] = len(token)  # byte-level vocabularies spell a token with one character a byte
-        self.space_before_space = regex.compile(r" [\s\x1c-\x1f]").search
+        self.space_before_space = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)").search
+        self.cut = regex.compile(r" (?=[^\s\x1c-\x1f])").split
         self.forget()
 
     def forget(self) -> None:
@@ -84,7 +85,7 @@ class BatchTokenizer:
             self.forget()
         heads, words = [], []
         for text in texts:
-            head, *rest = [text] if self.space_before_space(text) else text.split(" ")
+            head, *rest = self.cut(text) if self.space_before_space(text) else text.split(" ")
             heads.append(head)
             words.append(np.fromiter(map(self.words.__getitem__, rest), np.int64, len(rest)))
         self._learn()
