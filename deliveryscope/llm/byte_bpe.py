@@ -32,8 +32,9 @@ from .words import small_batches
 #: Splits a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A worker forgets remembered words and token pairs beyond these counts.
-WORDS_KEPT = 250_000
+#: Most words, pieces within words and token pairs that a worker remembers.
+WORDS_KEPT = 400_000
+PIECES_KEPT = 100_000
 PAIRS_KEPT = 500_000
 LONGEST_KEPT = 48
 
@@ -47,16 +48,19 @@ OUTPUTS = {
 
 
 class _Remembered(dict):
-    """Results of ``compute`` by key; forgets everything when it has grown to ``most`` entries."""
+    """Results of ``compute`` by key; when ``most`` are remembered, those not used since half as many go."""
 
     def __init__(self, compute, most: int):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.half, self.older = compute, most // 2, {}
 
     def __missing__(self, key: str) -> str:
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= LONGEST_KEPT:
-            if len(self) >= self.most:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -72,17 +76,23 @@ class ByteBpe:
         self.bytes_of = {str(rank): token for token, rank in self.ranks.items()}
         # the Unicode property, as \s of this module also takes some control characters
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
-        self.space_before_space = regex.compile(r" [\s\x1c-\x1f]").search
+        self.space_before_space = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)").search
+        self.cut = regex.compile(r" (?=[^\s\x1c-\x1f])").split
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
-        self.piece_ids = _Remembered(lambda piece: ",".join(map(str, self.encode_piece(piece.encode()))), WORDS_KEPT)
+        self.piece_ids = _Remembered(self._piece, PIECES_KEPT)
         self.word_ids = _Remembered(lambda word: self._join_pieces(" " + word), WORDS_KEPT)
 
+    def _piece(self, piece: str) -> str:
+        return ",".join(map(str, self.encode_piece(piece.encode())))
+
     def _join_pieces(self, text: str) -> str:
-        return ",".join(map(self.piece_ids.__getitem__, self.pieces(text)))
+        pieces = self.pieces(text)
+        # a word of one piece is remembered as a word already
+        return self._piece(pieces[0]) if len(pieces) == 1 else ",".join(map(self.piece_ids.__getitem__, pieces))
 
     def _merge(self, data: bytes) -> list[int]:
         """Replays the merges of a short byte string: lowest rank first, leftmost among equals."""
@@ -134,12 +144,10 @@ class ByteBpe:
     def encode(self, text: str) -> str:
         """Decimal ids of a whole text, joined by commas.
 
-        A space that is followed by no other white space always starts a new
-        piece, so text is cut there and repeated words are looked up.
+        A space that something other than white space follows always starts a
+        new piece, so text is cut there and repeated words are looked up.
         """
-        if self.space_before_space(text):
-            return self._join_pieces(text)
-        first, *words = text.split(" ")
+        first, *words = self.cut(text) if self.space_before_space(text) else text.split(" ")
         rest = ",".join(map(self.word_ids.__getitem__, words))
         start = self._join_pieces(first)
         return f"{start},{rest}" if start and rest else start or rest
