@@ -91,8 +91,10 @@ class ByteBpe:
 
     def _join_pieces(self, text: str) -> str:
         pieces = self.pieces(text)
-        # a word of one piece is remembered as a word already
-        return self._piece(pieces[0]) if len(pieces) == 1 else ",".join(map(self.piece_ids.__getitem__, pieces))
+        if len(pieces) == 1:
+            return self._piece(pieces[0])
+        # a piece that starts with a space is remembered as a word
+        return ",".join([self.word_ids[p[1:]] if p[0] == " " and len(p) > 1 else self.piece_ids[p] for p in pieces])
 
     def _merge(self, data: bytes) -> list[int]:
         """Replays the merges of a short byte string: lowest rank first, leftmost among equals."""
