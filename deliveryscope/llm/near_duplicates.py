@@ -4,15 +4,15 @@ A document is read as its runs of five words, each labelled with how often it
 has occurred before in the same document.  A sketch takes the two runs with
 the smallest hashes and keeps them in the order in which the text has them, so
 two documents share it only if they agree in content and in order.  Documents
-that share one of ten such sketches are compared: their runs are aligned, and
-runs that match out of order do not count.
+that share one of ten such sketches are compared: their words are aligned, and
+words that match out of order do not count.  A changed word costs a short text
+many of its runs, but only one of its aligned words.
 
 Equal texts are one class from the start, so only one of them is compared.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 SKETCHES = 10
 #: Documents compared in one go; a larger bucket is dealt into several parts, and all pairs of parts are compared.
 PART = 1500
+#: A text with more than one in this many documents is joined apart from the others; there are fewer such texts than this.
+HOT_TEXTS = 1000
 NONE = np.uint64(2**64 - 1)
 PLACE_BITS = np.uint64(28)
 
@@ -41,6 +43,22 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _label_repeats(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Change each value that its document (``counts`` values each) has had before, so that none repeats in a document."""
+    own = _mix(values + np.repeat(np.arange(len(counts), dtype=np.uint64), counts) * np.uint64(0x9E3779B97F4A7C15))
+    in_order = np.sort(own)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeated):
+        return values
+    at = np.flatnonzero(np.isin(own, repeated))
+    at = at[np.argsort(own[at], kind="stable")]  # in the order of the text
+    first = np.concatenate([[True], own[at[1:]] != own[at[:-1]]])
+    since = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
+    labelled = values.copy()
+    labelled[at] = np.where(since > 0, _mix(values[at] + since.astype(np.uint64)), values[at])
+    return labelled
+
+
 def labelled_runs(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of the documents in a row, and how many each document has.
 
@@ -62,17 +80,7 @@ def labelled_runs(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, n
     ends = np.cumsum(lengths)
     starts = ends - lengths
     run = run[np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-    # label repeats: equal (document, run) pairs, in the order of the text
-    own = _mix(run + np.repeat(np.arange(len(counts), dtype=np.uint64), counts) * np.uint64(0x9E3779B97F4A7C15))
-    in_order = np.sort(own)
-    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
-    if len(repeated):
-        at = np.flatnonzero(np.isin(own, repeated))
-        at = at[np.argsort(own[at], kind="stable")]
-        first = np.concatenate([[True], own[at[1:]] != own[at[:-1]]])
-        since = np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
-        run[at] = np.where(since > 0, _mix(run[at] + since.astype(np.uint64)), run[at])
-    return run, counts
+    return _label_repeats(run, counts), counts
 
 
 def sketch(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -93,24 +101,35 @@ def sketch(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return keys
 
 
-def aligned_runs(a: np.ndarray, b: np.ndarray, similarity: float) -> int:
-    """Most runs of ``a`` and ``b`` (each without repeats) that match in the same order.
+def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Most words of ``a`` and ``b`` that match in the same order, at places that differ by ``band`` or little more.
 
-    Only runs close to the diagonal count: with so many matches as the
-    similarity asks for, no alignment leaves the band.
+    Equal beginnings and ends match as they are.  Of the rest, each word of
+    ``a`` is compared with all places of ``b`` inside the band at once: a bit of
+    ``state`` is 0 where one more word of ``b`` has found its match.
     """
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    in_b = in_b[np.argsort(in_a)]
-    in_a = np.sort(in_a)
-    band = max(len(a), len(b)) - similarity / (1 + similarity) * (len(a) + len(b))
-    in_b = in_b[np.abs(in_a - in_b) <= band]
-    if np.all(in_b[1:] > in_b[:-1]):
-        return len(in_b)
-    tails: list[int] = []  # the longest increasing sequence
-    for place in in_b.tolist():
-        at = bisect_left(tails, place)
-        tails[at : at + 1] = [place]
-    return len(tails)
+    short = min(len(a), len(b))
+    differ = np.flatnonzero(a[:short] != b[:short])
+    head = int(differ[0]) if len(differ) else short
+    differ = np.flatnonzero(a[len(a) - short + head :][::-1] != b[len(b) - short + head :][::-1])
+    tail = int(differ[0]) if len(differ) else short - head
+    rest, other = a[head : len(a) - tail].tolist(), b[head : len(b) - tail].tolist()
+    matched, state, low, high, step = head + tail, 0, 0, 0, max(band, 64)
+    for start in range(0, len(rest), step):
+        bottom, top = min(max(0, start - band), len(other)), min(start + step + band, len(other))
+        passed = bottom - low
+        matched += passed - (state & ((1 << passed) - 1)).bit_count()
+        state = state >> passed | ((1 << (top - high)) - 1) << (high - bottom)
+        low, high = bottom, top
+        places: dict[int, int] = {}
+        for at, word in enumerate(other[low:high]):
+            places[word] = places.get(word, 0) | 1 << at
+        inside = (1 << (high - low)) - 1
+        for word in rest[start : start + step]:
+            here = places.get(word)
+            if here:
+                state = (state + (state & here) | state & ~here) & inside
+    return matched + high - low - state.bit_count()
 
 
 def link_bucket(ids: np.ndarray, side: np.ndarray, keys: np.ndarray, number: int, words: np.ndarray, lengths: np.ndarray,
@@ -119,28 +138,35 @@ def link_bucket(ids: np.ndarray, side: np.ndarray, keys: np.ndarray, number: int
 
     Pairs that already meet in the bucket of an earlier sketch are left to it.
     With two parts (``side`` 0 and 1), only pairs across them are compared.
+    Only pairs with enough words in common, in whatever order, are aligned.
     """
-    runs, counts = labelled_runs(words, lengths)
-    ends = np.cumsum(counts)
-    starts = ends - counts
-    _, run = np.unique(runs, return_inverse=True)
-    owner = np.repeat(np.arange(len(ids)), counts)
-    order = np.argsort(run, kind="stable")
-    holders, many = owner[order], np.bincount(run)
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    _, word = np.unique(_label_repeats(words, lengths), return_inverse=True)
+    order = np.argsort(word, kind="stable")
+    holders, many = np.repeat(np.arange(len(ids)), lengths)[order], np.bincount(word)
     first = np.cumsum(many) - many
     group = np.arange(len(ids))
     both = side.min() != side.max()
     for i in range(len(ids) - 1):
-        own = run[starts[i] : ends[i]]
+        apart = group[i + 1 :] != group[i]
+        if both:
+            apart &= side[i + 1 :] != side[i]
+        apart[apart] = np.argmax(keys[i + 1 :][apart] == keys[i], axis=1) == number
+        if not apart.any():
+            continue
+        own = word[starts[i] : ends[i]]
         n = many[own]
         at = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
         common = np.bincount(holders[at], minlength=len(ids))[i + 1 :]
-        likely = np.flatnonzero(common * (1 + similarity) >= similarity * (counts[i] + counts[i + 1 :])) + i + 1
-        for j in likely.tolist():
-            if group[i] == group[j] or both and side[i] == side[j] or np.argmax(keys[i] == keys[j]) != number:
+        needed = similarity / (1 + similarity) * (lengths[i] + lengths[i + 1 :])
+        for j in (np.flatnonzero(apart & (common >= needed - 1e-6)) + i + 1).tolist():
+            if group[i] == group[j]:
                 continue
-            matched = aligned_runs(runs[starts[i] : ends[i]], runs[starts[j] : ends[j]], similarity)
-            if matched >= similarity * (counts[i] + counts[j] - matched):
+            total = int(lengths[i] + lengths[j])
+            band = int(max(lengths[i], lengths[j]) - similarity / (1 + similarity) * total + 1e-6)
+            matched = aligned_words(words[starts[i] : ends[i]], words[starts[j] : ends[j]], band)
+            if matched >= similarity * (total - matched) - 1e-6:
                 yield int(ids[i]), int(ids[j])
                 group[group == group[j]] = group[i]
 
@@ -155,17 +181,29 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().astype(np.uint32).astype(np.uint64), np.diff(column.offsets.to_numpy())
 
 
+def _text_digest(text: Column, row_id: Column) -> Column:
+    """Equal for equal texts; a null text equals only texts of its own id."""
+    return F.coalesce(F.unhex(F.md5(text)), F.concat(F.lit(b"null"), row_id.cast("string").cast("binary")))
+
+
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id`` (smallest id in the class) and ``kept`` (it is that id).
 
     Documents of one class are linked, directly or through others, by equal
-    texts or by an aligned similarity of at least ``similarity``: matching runs
-    of five words over all runs of both documents.  Ids are integers.  A null
+    texts or by a similarity of at least ``similarity``: words that match in the
+    same order, over all words of both documents.  Only documents that share a
+    sketch of runs of five words are compared.  Ids are integers.  A null
     text or null id is in no class with others.  Texts without words are
     classed with equal texts alone; texts of one to four words are one run.
-    Repeated rows are returned as often as they occur.  An empty table gives an
-    empty result.
+    Repeated rows are returned as often as they occur, and rows that share an
+    id but differ in text are classed each by its own text.  An empty table
+    gives an empty result.
     """
+    return _classed(docs, id_column, text_column, similarity).drop("same")
+
+
+def _classed(docs: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
+    """The result of :func:`near_duplicates`, and the digest ``same`` of each text."""
     send_package(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("string").alias("text"))
 
@@ -178,24 +216,24 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
             lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * SKETCHES, keys.ravel())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lengths > 0), lists], names=["id", "same", "has_words", "keys"])
 
-    same = F.coalesce(F.unhex(F.md5("text")), F.concat(F.lit(b"null"), F.col("id").cast("string").cast("binary")))
-    hashed = texts.where("id is not null").select("id", same.alias("same"), F.coalesce(_word_hashes(F.col("text")), F.array().cast("array<int>")).alias("words"))
+    texts = texts.withColumn("same", _text_digest(F.col("text"), F.col("id")))
+    hashed = texts.where("id is not null").select("id", "same", F.coalesce(_word_hashes(F.col("text")), F.array().cast("array<int>")).alias("words"))
     sketches = Stored(hashed.mapInArrow(sketch_batches, "id long, same binary, has_words boolean, keys array<long>"), "sketches").df
 
     # one document stands for all with its text
-    first = sketches.groupBy("same").agg(F.min("id").alias("first"))
-    unique = sketches.where("has_words").join(first.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    entries = unique.select("id", "keys", F.posexplode("keys").alias("number", "key"))
+    first = sketches.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+    unique = sketches.where("has_words").join(first.select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
+    entries = unique.select("id", "same", "keys", F.posexplode("keys").alias("number", "key"))
     shared = entries.groupBy("number", "key").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / PART).cast("int")
     mine = F.pmod(F.xxhash64("id"), parts).cast("int")
     # every pair of parts meets once; the rows of a part go to each of its pairs
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
         F.least(other, mine).alias("low"), F.greatest(other, mine).alias("high"), (mine > other).cast("int").alias("side")))
-    members = entries.join(shared, ["number", "key"]).select("id", "keys", "number", "key", F.explode(pairs).alias("pair"))
-    buckets = members.groupBy("id").agg(F.first("keys").alias("keys"), F.collect_list(F.struct("number", "key", "pair")).alias("buckets"))
+    members = entries.join(shared, ["number", "key"]).select("id", "same", "keys", "number", "key", F.explode(pairs).alias("pair"))
+    buckets = members.groupBy("id", "same").agg(F.first("keys").alias("keys"), F.collect_list(F.struct("number", "key", "pair")).alias("buckets"))
 
-    full = texts.join(buckets, "id").select("id", "keys", _word_hashes(F.col("text")).alias("words"), F.explode("buckets").alias("bucket"))
+    full = texts.join(buckets, ["id", "same"]).select("id", "keys", _word_hashes(F.col("text")).alias("words"), F.explode("buckets").alias("bucket"))
     full = full.select("bucket.number", "bucket.key", "bucket.pair.low", "bucket.pair.high", "bucket.pair.side", "id", "keys", "words")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,10 +246,15 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     bucket = ["number", "key", "low", "high"]
     links = full.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(link, "a long, b long")
     classes = first.join(connected_components(links), F.col("first") == F.col("node"), "left")
-    classes = classes.select("same", F.coalesce("component", "first").alias("class_id"))
-    placed = sketches.select("id", "same").join(classes, "same").select(F.col("id").alias("doc_id"), "class_id")
-    nameless = texts.where("id is null").select(F.col("id").alias("doc_id"), F.col("id").alias("class_id"))
-    return placed.union(nameless).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)))
+    classes = Stored(classes.select("same", "rows", F.coalesce("component", "first").alias("class_id")), "classes").df
+
+    # rows with a text that very many documents have do not all go to the task of that text
+    hot = classes.where(F.col("rows") * HOT_TEXTS > sketches.count()).select("same", F.col("class_id").alias("hot"))
+    placed = sketches.select("id", "same").join(F.broadcast(hot), "same", "left")
+    others = placed.where("hot is null").join(classes, "same").select("id", "same", "class_id")
+    placed = placed.where("hot is not null").select("id", "same", F.col("hot").alias("class_id")).union(others)
+    nameless = texts.where("id is null").select("id", "same", F.col("id").alias("class_id"))
+    return placed.union(nameless).select(F.col("id").alias("doc_id"), "class_id", F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept"), "same")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -237,8 +280,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs``, unchanged, without those that :func:`near_duplicates` does not keep.
 
-    Of repeated rows with one id, all stay or all go.  Rows with a null id stay.
+    Of repeated rows, all stay or all go.  Rows with a null id stay.
     """
-    found = near_duplicates(docs, id_column=id_column, text_column=text_column)
-    gone = found.where("not kept").select(F.col("doc_id").alias("_id_of_a_copy")).distinct()
-    return docs.join(gone, docs[id_column] == gone["_id_of_a_copy"], "left_anti")
+    gone = _classed(docs, id_column, text_column, SIMILARITY).where("not kept").select(F.col("doc_id").alias("_id_of_a_copy"), F.col("same").alias("_copy")).distinct()
+    copies = (docs[id_column].cast("long") == gone["_id_of_a_copy"]) & (_text_digest(docs[text_column].cast("string"), docs[id_column]) == gone["_copy"])
+    return docs.join(gone, copies, "left_anti")

@@ -4,13 +4,14 @@ import base64
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from deliveryscope.llm.components import connected_components
 from deliveryscope.llm.curriculum import SCHEDULES, mix_sources, training_order
 from deliveryscope.llm.jobs import BYTE_BPE_RANKS
-from deliveryscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from deliveryscope.llm.near_duplicates import aligned_words, drop_near_duplicates, near_duplicates
 from deliveryscope.llm.sharding import balanced_shards
 from deliveryscope.llm.storage import Stored
 
@@ -147,13 +148,51 @@ def test_no_documents_need_no_shards(spark):
     assert balanced_shards(spark.createDataFrame([], DOCS)).collect() == []
 
 
-def runs(text):
-    found, seen, split = set(), Counter(), text.split()
-    for i in range(max(1, len(split) - 4) if split else 0):
-        run = tuple(split[i : i + 5])
-        found.add((run, seen[run]))
-        seen[run] += 1
-    return found
+def words_in_order(a, b):
+    """The longest common subsequence, by the plain table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(before[j] + 1 if x == y else max(before[j + 1], row[-1]))
+    return row[-1]
+
+
+def test_banded_alignment_finds_the_longest_common_subsequence():
+    chosen = random.Random(8)
+    for n in [1, 2, 5, 40, 300, 700]:
+        for _ in range(8):
+            a = [chosen.randrange(1 + n // 3) for _ in range(n)]
+            b = list(a)
+            for _ in range(chosen.randint(0, n // 8)):
+                at = chosen.randrange(len(b))
+                b[at : at + chosen.randint(0, 1)] = [chosen.randrange(1 + n // 3)] * chosen.randint(0, 1)
+                b = b or [0]
+            least = 4 / 9 * (len(a) + len(b))
+            found, plain = aligned_words(np.array(a, np.uint64), np.array(b, np.uint64), int(max(len(a), len(b)) - least)), words_in_order(a, b)
+            assert found == plain if plain >= least else found <= plain
+
+
+def test_changed_words_do_not_hide_short_copies(spark):
+    chosen, rows = random.Random(9), []
+    for i in range(300):
+        text = words(chosen, chosen.randint(20, 50))
+        copy = list(text)
+        copy[chosen.randrange(len(copy))] = "changed"
+        rows += [(2 * i, " ".join(text), None, "x"), (2 * i + 1, " ".join(copy), None, "x")]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert sum(found[2 * i + 1] == 2 * i for i in range(300)) >= 0.95 * 300
+    assert all(class_id // 2 == doc_id // 2 for doc_id, class_id in found.items())
+
+
+def test_texts_that_share_an_id_are_compared_each(spark):
+    chosen = random.Random(10)
+    a, b = words(chosen, 60), words(chosen, 60)
+    rows = [(5, " ".join(a), None, "x"), (5, " ".join(b), None, "x"), (7, " ".join([*a, "more"]), None, "x"), (8, " ".join([*b, "more"]), None, "x")]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert {(r.doc_id, r.class_id) for r in near_duplicates(docs).collect()} == {(5, 5), (7, 5), (8, 5)}
+    assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == sorted(r[1] for r in rows[:2])
 
 
 def test_near_duplicates_equal_brute_force(spark):
@@ -172,9 +211,12 @@ def test_near_duplicates_equal_brute_force(spark):
     rows = [(i * 3, " ".join(t), None, "x") for i, t in enumerate(texts)]
     rows += [(10_000, "", None, "x"), (10_001, "", None, "x"), (10_002, None, None, "x"), (10_003, None, None, "x"), (3, rows[1][1], None, "x"),
              (10_004, "word " * 30_000, None, "x"), (10_005, "word " * 30_001, None, "x")]
-    links, sets = [(10_000, 10_001)], [(i, runs(t)) for i, t, *_ in rows if t]
+    links, sets = [(10_000, 10_001), (10_004, 10_005)], [(i, t.split()) for i, t, *_ in rows if t and len(t) < 10_000]
     for k, (i, a) in enumerate(sets):
-        links += [(i, j) for j, b in sets[k + 1 :] if len(a & b) >= 0.8 * len(a | b)]
+        for j, b in sets[k + 1 :]:
+            if 9 * (Counter(a) & Counter(b)).total() >= 4 * (len(a) + len(b)):
+                matched = words_in_order(a, b)
+                links += [(i, j)] * (matched >= 0.8 * (len(a) + len(b) - matched))
     expected = components(links)
     found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
     assert len(found) == len(rows)
