@@ -19,7 +19,7 @@ from typing import BinaryIO, NamedTuple
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shipping import send_package
@@ -60,7 +60,7 @@ def parse_record(data: bytes) -> Record:
         raise ValueError("a record does not start with WARC headers")
     headers = {}
     for line in lines:
-        name, colon, value = line.decode().partition(":")
+        name, colon, value = line.decode(errors="replace").partition(":")
         if not colon:
             raise ValueError(f"no header: {line!r}")
         headers[name.strip().lower()] = value.strip()
@@ -136,7 +136,7 @@ def write_archives(pages: DataFrame, folder: str, *, id_column: str = "page_id",
             for page, url, text, original in zip(*(batch.column(i) for i in range(4))):
                 if file is None:
                     store.create_dir(f"{root}/archives", recursive=True)
-                    file = store.open_output_stream(f"{root}/{path}")
+                    file = store.open_output_stream(f"{root}/{path}", compression=None)
                     if dictionary:
                         file.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                 page, original, payload = page.as_py(), original.as_py(), text.as_py().encode()
@@ -159,50 +159,83 @@ def write_archives(pages: DataFrame, folder: str, *, id_column: str = "page_id",
     known.mapInArrow(write, "path string, records long").write.parquet(f"{folder}/manifest")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the records below ``folder`` back.
-
-    Returns ``page_id``, ``url``, ``payload`` (null for revisits),
-    ``payload_bytes`` and ``payload_digest`` (both of the full content),
-    ``record_type`` and ``refers_to``.  A record with a wrong header, length or
-    digest fails the read, and so does an archive with records missing.
-    """
-    send_package(spark)
-    schema = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
-
-    def page(value: str | None) -> int | None:
-        number = (value or "").strip("<>").removeprefix(PAGE_URN)
-        return int(number) if number else None
-
-    def row(record: Record) -> dict:
-        headers, (http, _, payload) = record.headers, record.block.partition(b"\r\n\r\n")
-        length = int(re.search(rb"(?i)content-length: *(\d+)", http)[1])
-        response = headers["warc-type"] == "response"
-        named = headers["warc-payload-digest"].removeprefix("sha1:")
-        if response and (len(payload) != length or digest(payload) != named):
-            raise ValueError(f"the payload of {headers['warc-record-id']} does not match its length and digest")
-        return {"page_id": page(headers["warc-record-id"]), "url": headers.get("warc-target-uri"), "payload": payload if response else None,
-                "payload_bytes": length, "payload_digest": named, "record_type": headers["warc-type"], "refers_to": page(headers.get("warc-refers-to"))}
+def describe(record: Record) -> dict:
+    """The row that :func:`read_records` gives for a record."""
+    headers, payload, http = record.headers, record.block, b""
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = record.block.partition(b"\r\n\r\n")
+    stated = re.search(rb"(?i)\ncontent-length: *(\d+)", http)
+    algorithm, _, named = headers.get("warc-payload-digest", "").rpartition(":")
+    row = {"record_id": headers["warc-record-id"].strip("<>"), "record_type": headers["warc-type"], "date": headers["warc-date"],
+           "url": headers.get("warc-target-uri"), "refers_to": headers["warc-refers-to"].strip("<>") if "warc-refers-to" in headers else None,
+           "stated_bytes": int(stated[1]) if stated else None}
+    if headers["warc-type"] == "revisit":
+        return row | {"payload": None, "payload_bytes": row["stated_bytes"], "payload_digest": named or None, "intact": None}
+    own = digest(payload)
+    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": named or own,
+                  "intact": named == own if algorithm.lower() == "sha1" else None}
+
+
+def _read_files(archives: DataFrame) -> DataFrame:
+    """Rows of all records in ``archives``: the address of each archive, and how many records it must have (null: any number)."""
+    send_package(archives.sparkSession)
+    types = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("date", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
+                       ("stated_bytes", pa.int64()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("intact", pa.bool_())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
-        types = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
-                           ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
         for batch in batches:
             for archive in batch.to_pylist():
-                with store.open_input_stream(f"{root}/{archive['path']}") as file:
+                store, path = fs.FileSystem.from_uri(archive["path"])
+                with store.open_input_stream(path, compression=None) as file:
                     waiting, size, records = [], 0, 0
                     for record in read_archive(file):
-                        waiting.append(row(record))
+                        waiting.append(describe(record))
                         size, records = size + len(record.block), records + 1
                         if size > 8 * READ_BYTES or len(waiting) == 5000:
                             yield pa.RecordBatch.from_pylist(waiting, schema=types)
                             waiting, size = [], 0
                     if waiting:
                         yield pa.RecordBatch.from_pylist(waiting, schema=types)
-                if records != archive["records"]:
+                if archive["records"] not in (None, records):
                     raise ValueError(f"{archive['path']} has {records} records instead of {archive['records']}")
 
-    archives = spark.read.schema("path string, records long").parquet(f"{folder}/manifest")
-    # a fixed number of tasks: by their few bytes in the manifest, all archives would end up in one
+    schema = ("record_id string, record_type string, date string, url string, refers_to string, stated_bytes long, payload binary, "
+              "payload_bytes long, payload_digest string, intact boolean")
+    # a fixed number of tasks: by their few bytes in a list, all archives would end up in one
     return archives.repartition(max(1, archives.count()), "path").mapInArrow(read, schema)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read the records of any ``.warc.zst`` archives; ``path`` is a file, a folder or a pattern.
+
+    Returns for records of every type ``record_id``, ``record_type``, ``date``,
+    ``url``, ``refers_to`` (the id of another record), ``payload`` (the content
+    after HTTP headers, or else the whole block; null for revisits),
+    ``payload_bytes``, ``payload_digest`` (as stated, or else SHA-1),
+    ``stated_bytes`` (length in the HTTP headers) and ``intact``: whether a
+    stated SHA-1 digest fits, null if there is none.  A broken record or frame
+    fails the read.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").option("recursiveFileLookup", "true").load(path)
+    return _read_files(files.select("path", F.lit(None).cast("long").alias("records")))
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the pages below ``folder`` back, as :func:`write_archives` wrote them.
+
+    Returns ``page_id``, ``url``, ``payload`` (null for revisits),
+    ``payload_bytes`` and ``payload_digest`` (both of the full content),
+    ``record_type`` and ``refers_to``.  A record with a wrong header, length or
+    digest fails the read, and so does an archive with records missing.
+    """
+    archives = spark.read.schema("path string, records long").parquet(f"{folder}/manifest")
+    records = _read_files(archives.select(F.concat(F.lit(f"{folder}/"), "path").alias("path"), "records"))
+    whole = F.coalesce("intact", F.lit(True)) & (F.col("stated_bytes") == F.col("payload_bytes"))
+    broken = F.raise_error(F.concat(F.lit("the payload does not match its length and digest: "), "record_id"))
+
+    def page(urn: str) -> Column:
+        return F.nullif(F.substring(urn, len(PAGE_URN) + 1, 20), F.lit("")).cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "url", "payload", "payload_bytes",
+                          F.when(whole, F.col("payload_digest")).otherwise(broken.cast("string")).alias("payload_digest"),
+                          "record_type", page("refers_to").alias("refers_to"))
