@@ -24,12 +24,18 @@ from .vectors import usable
 TREES = 5
 LEAF_ROWS = 1000
 SAMPLE_ROWS = 8192
-#: Vectors this close to a split, as a share of the distance at which vectors still link, go to both sides.
-SPILL = 0.2
+#: Vectors this close to a split go to both sides, as a share of how far apart a random direction usually shows the
+#: least similar vectors that still link: the more dimensions, the closer.
+SPILL = 0.75
 #: Vectors compared in one go; a larger leaf is dealt into parts, and all pairs of parts are compared.
 PART = 2048
 
 
+def spill_margin(similarity: float, dimensions: int) -> float:
+    """How close to a split a vector of length one must lie to go to both sides."""
+    return SPILL * math.sqrt((2 - 2 * similarity) / dimensions)
+
+
 class Forest:
     """Directions and split points, by tree and node; node ``n`` has the children ``2n + 1`` and ``2n + 2``."""
 
@@ -128,7 +134,7 @@ def link_vectors(vectors: DataFrame, *, similarity: float = 0.98, id_column: str
     sample = valid.where(F.col("length") == usual["length"]).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
     points = _directions(sample.combine_chunks(), usual["length"])
     depth = max(0, min(math.ceil(math.log2(usual["largest"] / LEAF_ROWS)), int(math.log2(len(points))) - 3))
-    forest = vectors.sparkSession.sparkContext.broadcast(Forest(points, depth, SPILL * math.sqrt(2 - 2 * similarity)))
+    forest = vectors.sparkSession.sparkContext.broadcast(Forest(points, depth, spill_margin(similarity, points.shape[1])))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

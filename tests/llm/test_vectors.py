@@ -1,9 +1,10 @@
 """Search and linking of vectors, against brute force."""
 
 import numpy as np
+import pytest
 
 from deliveryscope.llm.exact_search import top_inner_products
-from deliveryscope.llm.vector_duplicates import link_vectors
+from deliveryscope.llm.vector_duplicates import Forest, link_vectors, spill_margin
 
 VECTORS = "vec_id long, embedding array<float>, label int, score string"
 ODD = [(9001, None, 1, "x"), (9002, [], 1, "x"), (9003, [1.0, None, 0.0], 1, "x"), (9004, [float("nan")] * 24, 1, "x"),
@@ -60,5 +61,19 @@ def test_linked_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(9001, 9006))
 
 
+@pytest.mark.parametrize(("dimensions", "depth"), [(64, 5), (64, 9), (384, 9)])
+def test_deep_trees_keep_near_vectors_together_with_few_copies(dimensions, depth):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(8192, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    apart = random.normal(size=(500, dimensions))
+    apart -= (apart * vectors[:500]).sum(axis=1, keepdims=True) * vectors[:500]
+    near = 0.98 * vectors[:500] + np.sqrt(1 - 0.98**2) * apart / np.linalg.norm(apart, axis=1, keepdims=True)
+    forest = Forest(vectors, depth, spill_margin(0.98, dimensions))
+    leaves, others = forest.leaves(vectors), forest.leaves(near)
+    assert np.mean([len(own) for own in leaves]) < 20
+    assert np.mean([bool(set(a) & set(b)) for a, b in zip(leaves, others)]) > 0.99
+
+
 def test_no_vectors_have_no_links(spark):
     assert link_vectors(spark.createDataFrame([], VECTORS)).collect() == []
