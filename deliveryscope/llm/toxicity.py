@@ -29,7 +29,8 @@ RARE_SHARE = 0.1
 #: Features seen in fewer training documents tell nothing about others.
 FEWEST_DOCUMENTS = 5
 WORDS_KEPT = 200_000
-LONGEST_TRAINING_TEXT = 100_000
+#: The training texts hold this many characters together, or one text more; they are read on one machine.
+TRAINING_CHARACTERS = 20_000_000
 #: Lengths of the word beginnings that are features of their own.
 STEMS = (4, 5)
 STEPS = 130
@@ -138,11 +139,12 @@ class ToxicityScorer:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-                 training_rows: int = TRAINING_ROWS, longest: int = LONGEST_TRAINING_TEXT) -> ToxicityModel:
+                 training_rows: int = TRAINING_ROWS, training_characters: int = TRAINING_CHARACTERS) -> ToxicityModel:
     """Fit on documents with a label of 0 or 1.
 
-    The sample is bounded: ``training_rows`` labelled rows at most, chosen by a
-    hash of their ids, without texts of more than ``longest`` characters.  A
+    The sample is bounded: ``training_rows`` labelled rows at most, taken whole
+    in the order of a hash of their ids until they hold
+    ``training_characters``; texts of any length can be among them.  A
     rare label gets more than its share of them, and the offset makes up for it.
     Documents without a label, or with a null text, teach nothing.  Without
     labelled documents, or with only one kind of them, every sentence gets the
@@ -156,8 +158,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id
     taken[1 - rare] = min(found[1 - rare], training_rows - taken[rare])
     by_label = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(n) for label, n in taken.items()]
     chosen = by_label[0].union(by_label[1])
-    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where(F.length("text") <= longest)
-    sample = rows.join(chosen, "id").select("id", "toxic", "text").toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")])
+    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where("text is not null").join(chosen, "id")
+    lengths = rows.select("id", "toxic", F.length("text").alias("n"), F.xxhash64("id").alias("place")).toPandas().sort_values(["place", "id", "toxic"])
+    fits = lengths["n"].cumsum() - lengths["n"] < training_characters
+    if not fits.all():
+        last = lengths[fits].iloc[-1]
+        rows = rows.where(F.struct(F.xxhash64("id"), "id") <= F.struct(F.lit(int(last["place"])), F.lit(last["id"].item()).cast(rows.schema["id"].dataType)))
+        taken = {label: round(n * (lengths["toxic"][fits] == label).sum() / max(1, (lengths["toxic"] == label).sum())) for label, n in taken.items()}
+    sample = rows.select("id", "toxic", "text").toArrow().sort_by([("id", "ascending"), ("toxic", "ascending")])
     model = ToxicityModel.fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1)
     if all(taken.values()):
         model.offset += float(np.log(taken[0] / found[0]) - np.log(taken[1] / found[1]))

@@ -103,6 +103,17 @@ def test_toxicity_of_held_out_documents(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if not r.predicted}
 
 
+def test_long_texts_teach_and_the_sample_ends_at_its_size(spark):
+    plain = "plain words follow here. "
+    rows = [(i, plain * (n := 3000 if i % 10 < 2 else 5) + ("you zorgling. " if i % 2 else "") + plain * n) for i in range(200)]  # a made-up insult
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    assert found == {i: i % 2 for i in range(200)}
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, fit_toxicity(docs, labels, training_characters=25 * len(rows[0][1]))).collect()}
+    assert found == {i: i % 2 for i in range(200)}
+
+
 def test_rare_toxic_documents_are_learned_from_a_small_sample(spark):
     rows = corpus(6000, 7)
     rows = [(key, f"{text} gnarb zork.", *rest) if key % 100 == 0 else (key, text, *rest) for key, text, *rest in rows]  # made-up insults
