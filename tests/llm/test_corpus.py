@@ -3,6 +3,7 @@
 import base64
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from deliveryscope.llm.components import connected_components
 from deliveryscope.llm.curriculum import SCHEDULES, mix_sources, training_order
 from deliveryscope.llm.jobs import BYTE_BPE_RANKS
 from deliveryscope.llm.near_duplicates import aligned_words, drop_near_duplicates, near_duplicates
-from deliveryscope.llm.sharding import balanced_shards
+from deliveryscope.llm.sharding import HELD, _move, balanced_shards
 from deliveryscope.llm.storage import Stored
 
 DOCS = "doc_id long, text string, source string, size string"
@@ -144,6 +145,29 @@ def test_no_group_is_split_without_need(spark, hot, size, single):
     assert {len(s) for s in held.values()} == {1}
 
 
+def fewest_pieces(sizes, quotas):
+    """The fewest pieces that any split of the groups over the shards leaves, by trying all."""
+    if not sizes:
+        return 0
+    splits = [split for split in product(*(range(min(sizes[0], q) + 1) for q in quotas)) if sum(split) == sizes[0]]
+    return min(sum(n > 0 for n in split) + fewest_pieces(sizes[1:], [q - n for q, n in zip(quotas, split)]) for split in splits)
+
+
+@pytest.mark.parametrize(("sizes", "quotas"), [([2, 2, 2, 2, 2], [4, 4, 4]), ([4, 3, 2], [5, 5, 4]), ([7, 2, 2], [5, 5, 5]), ([3, 3, 3, 2], [4, 4, 4])])
+def test_members_of_scattered_groups_find_together(spark, sizes, quotas):
+    dealt = [n % len(quotas) for n in range(sum(sizes))]
+    rows = [(f"g{i}", size, list(Counter(dealt[sum(sizes[:i]) : sum(sizes[: i + 1])]).items())) for i, size in enumerate(sizes)]
+    state, idle, kept = spark.createDataFrame(rows, f"same string, members long, held {HELD}"), 0, []
+    while idle < 6:
+        held = [r.held for r in state.collect()]
+        kept.append(sum(h.n * (h.n - 1) // 2 for group in held for h in group))
+        assert [sum(h.n for h in group) for group in held] == [r.members for r in state.collect()]
+        assert all(sum(h.n for group in held for h in group if h.shard == s) <= quota for s, quota in enumerate(quotas))
+        after = _move(state, quotas, len(kept), only_room=len(kept) % 2 == 0)
+        state, idle = (after.df, 0) if after else (state, idle + 1)
+    assert kept == sorted(kept) and sum(map(len, held)) == fewest_pieces(sizes, quotas)
+
+
 def test_no_documents_need_no_shards(spark):
     assert balanced_shards(spark.createDataFrame([], DOCS)).collect() == []
 
