@@ -12,7 +12,9 @@ reach across white space.
 
 from __future__ import annotations
 
+import re
 import string
+import sys
 import tempfile
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -33,13 +35,16 @@ from .storage import Stored
 from .words import WordIndex, small_batches
 
 ORDER = 4
-#: Characters are told apart by 15 bits, so that a sequence fits a 64-bit integer.
+#: Symbols take 15 bits, so that a sequence fits a 64-bit integer.  Characters below ``WIDE`` are a symbol each.  All others
+#: are two, as there are too many of them: one for the block of ``BLOCK`` characters they lie in, and one for their place there.
 BITS = 15
-ALPHABET = 32749
+WIDE, BLOCK = 0x7000, 2048
+ALPHABET = WIDE + BLOCK + sys.maxunicode // BLOCK + 1
 DISCOUNT = 0.75
 #: Columns of a model's table, with the types of their arrays.  A key is the code of a sequence below its kind: 0 to 3 for
 #: contexts of that many characters, 4 to 7 for sequences of one to four.
 COLUMNS = {"key": np.int64, "lang": np.int16, "cost": np.float32}
+_WIDE = re.compile(f"[{chr(WIDE)}-{chr(sys.maxunicode)}]")
 WORDS_COUNTED = 50_000
 WORDS_KEPT = 200_000
 WORDS_AT_ONCE = 5_000
@@ -48,15 +53,20 @@ UNKNOWN = "und"
 _folders: list[tempfile.TemporaryDirectory] = []
 
 
+def _two_symbols(wide: re.Match) -> str:
+    block, place = divmod(ord(wide[0]), BLOCK)
+    return chr(WIDE + BLOCK + block) + chr(WIDE + place)
+
+
 def _sequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all four-character sequences of the words, and how many each word has.
+    """Codes of all sequences of four symbols of the words, and how many each word has.
 
     A word is preceded by three blanks and followed by one, in lower case and
-    without punctuation around it.
+    without punctuation around it.  No two characters share their symbols.
     """
-    bare = [word.strip(string.punctuation).lower() for word in words]
+    bare = [_WIDE.sub(_two_symbols, word.strip(string.punctuation).lower()) for word in words]
     text = "   " + "".join(word + "    " for word in bare)
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64) % ALPHABET
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
     sequence = np.zeros(len(codes) - ORDER + 1, np.int64)
     for i in range(ORDER):
         sequence = sequence << BITS | codes[i : len(codes) - ORDER + 1 + i]

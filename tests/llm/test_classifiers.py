@@ -2,12 +2,13 @@
 
 import math
 import random
+import sys
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from deliveryscope.llm.languages import ALPHABET, DISCOUNT, UNKNOWN, identify_languages, keep_known_languages, learn_languages
+from deliveryscope.llm.languages import ALPHABET, BITS, DISCOUNT, UNKNOWN, _sequences, identify_languages, keep_known_languages, learn_languages
 from deliveryscope.llm.toxicity import drop_toxic, fit_toxicity, fold, score_toxicity
 
 SYLLABLES = {"aa": "ka lo mi tu re sa".split(), "bb": "sch ung ver ein ach tz".split(), "cc": "eau oi çe ré ent ou".split()}
@@ -73,6 +74,25 @@ def test_no_sequence_takes_the_cost_of_another(spark):
         assert costs[:, column].tolist() == pytest.approx(list(map(kneser_ney(own), asked)), rel=1e-5)
 
 
+def test_no_two_letters_share_their_symbols():
+    letters = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalpha() and chr(c).lower() == chr(c)]
+    sequences, lengths = _sequences(letters)
+    ends = lengths.cumsum()
+    symbols = {int(sequences[end - 1]) >> BITS for end in ends}
+    assert len(symbols) == len(letters) > 100_000 and set(lengths) == {2, 3}
+    assert sequences.min() >= 0 and int(sequences.max()) < 1 << 4 * BITS
+
+
+def test_scripts_with_many_characters_are_told_apart(spark):
+    chosen = random.Random(8)
+    scripts = {"ko": range(0xAC00, 0xAE00), "zh": range(0x5500, 0x5700), "zz": range(0x20000, 0x20200), "en": range(ord("a"), ord("z") + 1)}
+    rows = [(i, " ".join("".join(map(chr, chosen.choices(scripts[lang], k=6))) for _ in range(40)), lang, "x")
+            for i, lang in enumerate(list(scripts) * 40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, learn_languages(docs.where("doc_id < 120"))).collect()}
+    assert all(found[key] == lang for key, _, lang, _ in rows)
+
+
 def test_no_languages_without_documents(spark):
     docs = spark.createDataFrame(ODD, DOCS)
     model = learn_languages(docs.where("false"))
