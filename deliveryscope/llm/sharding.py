@@ -162,7 +162,7 @@ def balanced_shards(docs: DataFrame, *, shards: int = SHARDS, id_column: str = "
     by_part = Stored(rows.groupBy("same", "part").agg(F.count("*").alias("n")), "documents-by-part").df
     groups = Stored(by_part.groupBy("same").agg(F.sum("n").alias("members")).where("members > 1"), "groups")
     linked = groups.df.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
-    placed = groups.df.select("same", F.lit(None).cast(SPANS).alias("spans"))
+    placed = by_part.where("false").select("same", F.lit(None).cast(SPANS).alias("spans"))
     held = [0] * shards
     if linked:
         moved = _propagate(Stored(_start(groups.df, linked, shards), "groups"), quotas)
