@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT_RULES, DeliveryRules
-from .operators import audits, forecast, history, issues, points, stories, subtasks
+from .operators import audits, forecast, history, issues, links, odds, points, stories, subtasks
 from .session import checkpoint_root, prepare, scratch_path
-from .streaming.issue_state import IssueStateStream
+from .streaming.issue_state import IssueStateStream, export_pages
+from .streaming.subtask_snapshot import SubtaskSnapshotStream
 from .plans import backtest, choices, extraction, extraction_history, reports
 from .plans.state_table import IssueStateTable
 from .plans.version_table import IssueVersionTable
@@ -458,6 +459,14 @@ def stream_stale_alerts_job(spark: SparkSession, base_dir: str, rules: DeliveryR
     return _run_issue_stream(spark, base_dir, rules).stale_alerts()
 
 
+def stream_subtask_snapshot_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """The subtask snapshot, kept up to date while export pages arrive."""
+    prepare(spark)
+    stream = SubtaskSnapshotStream(spark, scratch_path(spark, "snapshot-stream"), read_table(spark, base_dir, "tracker_projects"), rules)
+    stream.start(export_pages(spark, f"{base_dir}/tracker_issues.parquet")).awaitTermination()
+    return stream.snapshot()
+
+
 def forecast_backtest_job(spark: SparkSession, base_dir: str, step_days: int = 7,
                           rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Story forecasts replayed at weekly cut-offs, against the actual completion."""
@@ -503,6 +512,16 @@ def overdue_stories_job(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     return audits.overdue_stories(_snapshot(spark, base_dir), _plan(spark, base_dir), as_of, rules)
 
 
+def completion_odds_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """Odds of finishing by the deadline, per view."""
+    return odds.completion_odds(_story_inputs(spark, base_dir, rules))
+
+
+def suggest_story_links_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """The planned story that each snapshot story without a planned id most likely belongs to."""
+    return links.suggest_story_links(_snapshot(spark, base_dir), _plan(spark, base_dir), rules)
+
+
 def left_out_rows_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Snapshot and plan rows that the reports cannot place, per phase and cause."""
     return audits.left_out_rows(_snapshot(spark, base_dir), _plan(spark, base_dir), rules)

@@ -51,6 +51,22 @@ def _delivery_marks(raw_state: DataFrame, sign: int, rules: DeliveryRules) -> Da
     )
 
 
+def export_pages(spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Export pages as a stream of tracker-issue rows from the files landing in ``folder``, or from a single file.
+
+    ``file_pattern`` (a glob on file names) picks the export files when the
+    folder holds other files too.
+    """
+    if is_file(spark, folder):  # a stream reads folders only
+        folder, _, file_pattern = folder.rpartition("/")
+    reader = spark.readStream.schema(SCHEMAS["tracker_issues"])
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
 class IssueStateStream:
     """Current issue state, daily deliveries and stale alerts, kept up to date from a stream.
 
@@ -71,19 +87,7 @@ class IssueStateStream:
     # ------------------------------------------------------------ writing
 
     def source(self, folder: str, file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-        """Export pages as a stream of tracker-issue rows from the files landing in ``folder``, or from a single file.
-
-        ``file_pattern`` (a glob on file names) picks the export files when
-        the folder holds other files too.
-        """
-        if is_file(self.spark, folder):  # a stream reads folders only
-            folder, _, file_pattern = folder.rpartition("/")
-        reader = self.spark.readStream.schema(SCHEMAS["tracker_issues"])
-        if file_pattern:
-            reader = reader.option("pathGlobFilter", file_pattern)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(folder)
+        return export_pages(self.spark, folder, file_pattern, files_per_trigger)
 
     def start(self, rows: DataFrame, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         """Start the upkeep over a streaming DataFrame of tracker-issue rows."""
