@@ -18,7 +18,7 @@ from .operators import audits, forecast, history, issues, links, odds, points, s
 from .session import checkpoint_root, prepare, scratch_path
 from .streaming.issue_state import IssueStateStream, export_pages
 from .streaming.subtask_snapshot import SubtaskSnapshotStream
-from .plans import backtest, choices, extraction, extraction_history, reports
+from .plans import backtest, choices, extraction, extraction_history, progress_history, reports
 from .plans.state_table import IssueStateTable
 from .plans.version_table import IssueVersionTable
 from .sources import snapshot_csv
@@ -408,6 +408,15 @@ def extraction_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return extraction_history.extraction_report(_issues(spark, base_dir), read_table(spark, base_dir, "tracker_projects"))
 
 
+def progress_history_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """The dashboard's main figures at the end of every past day, per phase."""
+    prepare(spark)
+    checkpoint_root(spark)
+    return progress_history.progress_history(
+        _issues(spark, base_dir), read_table(spark, base_dir, "tracker_projects"), _plan(spark, base_dir), rules
+    )
+
+
 def overview_report_job(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
                         rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """Subtask KPIs, critical counters and stale count per view."""

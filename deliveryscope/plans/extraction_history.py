@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.history import PREFERENCE
@@ -18,22 +18,39 @@ from ..operators.spans import changes, spans, under
 _OWN = ["parent_key", "parent_summary", "summary", "status", "created", "updated"]
 
 
-def _daily_states(issues: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each issue's newest state of every day on which it was fetched, and these days, numbered ``k`` from 1."""
-    rows = issues.withColumn("day", F.to_date("fetched_at")).where(F.col("day").isNotNull())
+def fetch_days(issues: DataFrame) -> DataFrame:
+    """The days on which anything was fetched, numbered ``k`` from 1."""
     # one row per day of the calendar, so a single window may order them
-    days = rows.select("day").distinct().withColumn("k", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("day")))
+    order = Window.partitionBy(F.lit(0)).orderBy("day")
+    days = issues.select(F.to_date("fetched_at").alias("day")).where(F.col("day").isNotNull()).distinct()
+    return days.withColumn("k", F.row_number().over(order))
+
+
+def daily_states(issues: DataFrame, days: DataFrame) -> DataFrame:
+    """Each issue's newest state of every day on which it was fetched; ``days`` gives each ``day`` its number ``k``."""
     f = F.col("w.fields")
+    rows = issues.withColumn("day", F.to_date("fetched_at"))
     newest = rows.groupBy("issue_key", "day").agg(F.max(F.struct(*PREFERENCE)).alias("w")).join(days, "day")
-    states = newest.select(
+    return newest.select(
         "issue_key", "k", f["project"]["key"].alias("project_key"), f["issuetype"]["name"].alias("issue_type"),
         f["parent"]["key"].alias("parent_key"), f["parent"]["fields"]["summary"].alias("parent_summary"),
         f["summary"].alias("summary"), f["status"]["name"].alias("status"), f["created"].alias("created"), f["updated"].alias("updated"),
     )
-    return states, days
 
 
-def _snapshot_changes(subtasks: DataFrame, last) -> DataFrame:
+def tree_spans(states: DataFrame, projects: DataFrame, own: list[str], last: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Epics, stories and subtasks of every extracted project, each with the days over which it stays as it is.
+
+    A subtask has the columns ``own``, its ``phase`` and its ``epic_key``.
+    """
+    phases = projects.where(F.col("phase").isNotNull()).select("project_key", "phase")
+    epics = spans(states, ["issue_type", "project_key"], last).where(F.col("issue_type") == "Epic").join(phases, "project_key")
+    stories = under(spans(states, ["issue_type", "parent_key"], last).where(F.col("issue_type") == "Story"), epics, ["phase"])
+    parents = stories.withColumnRenamed("parent_key", "epic_key")
+    return epics, stories, under(spans(states, own, last), parents, ["phase", "epic_key"])
+
+
+def _snapshot_changes(subtasks: DataFrame, last: Column) -> DataFrame:
     """Subtasks added, changed and removed per phase and day."""
     row = Window.partitionBy("phase", "issue_key").orderBy("since")
     value = F.struct("epic_key", *_OWN)
@@ -53,15 +70,13 @@ def extraction_report(issues: DataFrame, projects: DataFrame) -> DataFrame:
     Days are those on which anything was fetched.  Each shows the state of all
     issues fetched by its end, so late and repeated pages make no difference.
     """
-    states, days = _daily_states(issues)
-    states, last = states.checkpoint(), days.agg(F.max("k")).scalar()
-    phases = projects.where(F.col("phase").isNotNull()).select("project_key", "phase")
-    epics = spans(states, ["issue_type", "project_key"], last).where(F.col("issue_type") == "Epic").join(phases, "project_key")
-    stories = under(spans(states, ["issue_type", "parent_key"], last).where(F.col("issue_type") == "Story"), epics, ["phase"])
-    parents = stories.withColumnRenamed("parent_key", "epic_key")
-    subtasks = under(spans(states, _OWN, last), parents, ["phase", "epic_key"]).checkpoint()
+    days = fetch_days(issues)
+    states, last = daily_states(issues, days).checkpoint(), days.agg(F.max("k")).scalar()
+    epics, stories, subtasks = tree_spans(states, projects, _OWN, last)
+    subtasks = subtasks.checkpoint()
+    phases = projects.where(F.col("phase").isNotNull()).select("phase").distinct()
     kinds = [changes(rows, ["phase"], {name: F.lit(1)}) for name, rows in (("epics", epics), ("stories", stories), ("subtasks", subtasks))]
-    grid = phases.select("phase").distinct().withColumn("k", F.explode(F.sequence(F.lit(1), last)))
+    grid = phases.withColumn("k", F.explode(F.sequence(F.lit(1), last)))
     out = reduce(lambda left, right: left.join(right, ["phase", "k"], "left"), [*kinds, _snapshot_changes(subtasks, last)], grid)
     upto = Window.partitionBy("phase").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = [F.coalesce(F.sum(c).over(upto), F.lit(0)).cast("bigint").alias(c) for c in ("epics", "stories", "subtasks")]
