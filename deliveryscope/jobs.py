@@ -554,9 +554,13 @@ def cumulative_flow_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.cumulative_flow(_issues(spark, base_dir))
 
 
-def refresh_from_tracker_job(spark: SparkSession, base_dir: str, rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
-    """A new snapshot extracted from the exports, and every phase's progress from it."""
+def refresh_from_tracker_job(spark: SparkSession, base_dir: str, snapshot_path: str | None = None,
+                             rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
+    """A new snapshot extracted from the exports, and every phase's progress from it.
+
+    It replaces the snapshot at ``snapshot_path``; without a path it gets a folder of its own.
+    """
     return reports.refresh_from_tracker(
         _issues(spark, base_dir), read_table(spark, base_dir, "tracker_projects"), _plan(spark, base_dir),
-        scratch_path(spark, "subtask-snapshot"), rules,
+        snapshot_path or scratch_path(spark, "subtask-snapshot"), rules,
     )

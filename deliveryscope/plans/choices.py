@@ -83,8 +83,8 @@ def filter_figures(facts: DataFrame, inp: StoryInputs) -> DataFrame:
 
 def run_filter_report(snapshot: DataFrame, plan: DataFrame, out_dir: str, as_of: dt.datetime | None = None,
                       rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
-    """Write the distributions of every choice to ``out_dir`` and return the figures of every choice."""
+    """Write the distributions of every choice to the new folder ``out_dir`` and return the figures of every choice."""
     inp = StoryInputs(snapshot, plan, rules)
     facts = facts_by_choice(inp.snapshot, rules.default_as_of if as_of is None else as_of, rules)
-    choice_distributions(facts).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/choice_distributions")
+    choice_distributions(facts).write.parquet(f"{out_dir.rstrip('/')}/choice_distributions")
     return filter_figures(facts, inp)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_RULES, DeliveryRules
 from ..operators.issues import flatten_issue_records
 from ..operators.views import clean_plan
-from ..session import checkpoint_root
 from ..sources import snapshot_csv
 from ..sources.issue_pages import page_documents, read_search_pages
 from ..sources.plan_csv import read_plan_files
+from ..sources.versions import replace_table
 
 
 def run_load_snapshot_files(spark: SparkSession, paths: str | list[str], table_path: str,
@@ -41,9 +41,7 @@ def run_load_plan_files(spark: SparkSession, files: dict[str, str], table_path:
     typed = clean_plan(read_plan_files(spark, files), rules, keep=("due_raw",)).select(
         "phase", "plan_id", "story_id", "title", "lake", "due_raw", "due_date", "points"
     )
-    checkpoint_root(spark)
-    typed.checkpoint().write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return replace_table(typed, table_path)
 
 
 def run_load_issue_pages(spark: SparkSession, path: str, table_path: str) -> tuple[DataFrame, dict[str, int]]:
@@ -60,9 +58,7 @@ def run_load_issue_pages(spark: SparkSession, path: str, table_path: str) -> tup
         counts, F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("total"), F.lit(0)).alias("stated"),
         F.coalesce(F.sum(found), F.lit(0)).alias("found"), F.count_if(~F.col("total").eqNullSafe(found)).alias("different"),
     )
-    checkpoint_root(spark)
-    load_issue_pages(pages).checkpoint().write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path), counts.get
+    return replace_table(load_issue_pages(pages), table_path), counts.get
 
 
 def load_issue_pages(pages: DataFrame) -> DataFrame:

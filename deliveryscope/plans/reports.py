@@ -1,7 +1,7 @@
 """Report jobs: whole dashboard sections for every phase and lake view in one run.
 
 Each report has a summary query (one row per view) and a ``run_*`` job that
-writes the summary and the section's series as Parquet tables.  Shared
+writes the summary and the section's series as Parquet tables into a new folder.  Shared
 intermediate results (the per-story day rows, the burn-ups) are persisted
 for the duration of a run, since several outputs read them; they are one
 row per story and day or per view and day, far smaller than the snapshot.
@@ -25,11 +25,12 @@ from ..operators import forecast, points, stories, subtasks
 from ..operators.stories import StoryInputs
 from ..functions import is_closed, is_in_progress
 from ..operators.views import VIEW, clean_snapshot, join_on, lake_views
+from ..sources.versions import replace_table
 from .extraction import extract_subtask_snapshot
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> None:
-    df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    df.write.parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
 def _filtered(snapshot: DataFrame, story_title: str | None, category: str | None) -> DataFrame:
@@ -202,8 +203,8 @@ def refresh_from_tracker(issues: DataFrame, projects: DataFrame, plan: DataFrame
                          rules: DeliveryRules = DEFAULT_RULES) -> DataFrame:
     """The regular run: extract a new snapshot, store it, and report progress from what was stored.
 
-    The snapshot at ``snapshot_path`` is replaced.  One run covers every
-    phase and lake.
+    The snapshot at ``snapshot_path`` is replaced by a newer version.  One run
+    covers every phase and lake.
     """
-    extract_subtask_snapshot(issues, projects, rules).write.mode("overwrite").parquet(snapshot_path)
-    return progress_of_phases(issues.sparkSession.read.parquet(snapshot_path), plan, rules)
+    stored = replace_table(extract_subtask_snapshot(issues, projects, rules), snapshot_path)
+    return progress_of_phases(stored, plan, rules)

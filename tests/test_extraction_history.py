@@ -13,6 +13,7 @@ from deliveryscope.plans.loading import run_load_issue_pages
 from deliveryscope.session import prepare
 from deliveryscope.sources.issue_pages import page_totals, read_search_pages
 from deliveryscope.sources.tables import read_table
+from deliveryscope.sources.versions import newest_version
 
 
 def test_report_equals_extractions_of_two_days(spark, data_dir):
@@ -59,4 +60,4 @@ def test_pages_that_state_another_total_are_reported(spark, scratch_dir):
         file.write("{broken\n")
     with pytest.raises(Exception):
         run_load_issue_pages(spark, path, os.path.join(scratch_dir, "table"))
-    assert spark.read.parquet(os.path.join(scratch_dir, "table")).count() == 3
+    assert newest_version(spark, os.path.join(scratch_dir, "table")).count() == 3

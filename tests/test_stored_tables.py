@@ -12,6 +12,7 @@ from deliveryscope.plans.backtest import states_by_cutoff
 from deliveryscope.plans.state_table import IssueStateTable
 from deliveryscope.session import prepare
 from deliveryscope.sources.tables import read_table
+from deliveryscope.sources.versions import newest_version, replace_table
 
 
 def rows(df):
@@ -79,3 +80,23 @@ def test_a_pace_close_to_zero_gives_no_date(spark):
     found = {r.phase: r for r in forecast.with_story_forecast(summary, Rules).collect()}
     assert found["slow"].current is None and found["slow"].slip_days is None
     assert found["steady"].current == dt.date(2026, 3, 11)
+
+
+def test_a_replaced_table_keeps_its_earlier_version_readable(spark, scratch_dir):
+    path = f"{scratch_dir}/numbers"
+    with pytest.raises(FileNotFoundError):
+        newest_version(spark, path)
+    first = replace_table(spark.range(3), path)
+    with pytest.raises(Exception):
+        replace_table(spark.range(5).select(F.raise_error(F.lit("stopped midway")).cast("long").alias("id")), path)
+    assert newest_version(spark, path).count() == 3
+    replace_table(newest_version(spark, path).where("id > 0"), path)
+    assert first.count() == 3 and newest_version(spark, path).count() == 2
+
+
+def test_the_tracker_refresh_replaces_the_snapshot(spark, data_dir, scratch_dir):
+    base, path = os.path.join(data_dir, "sf0.001"), f"{scratch_dir}/snapshot"
+    reports = [rows(jobs.refresh_from_tracker_job(spark, base, path)) for _ in range(2)]
+    assert reports[0] and reports[0] == reports[1]
+    stored = newest_version(spark, path)
+    assert rows(stored) == rows(jobs.extract_subtask_snapshot_job(spark, base).select(*stored.columns))
