@@ -95,3 +95,37 @@ def test_a_late_page_splits_joins_and_extends_versions(spark, exports, tmp_path)
         found = table.versions().orderBy("version").collect()
         assert [f"{r.status}{r.observations}" for r in found] == expected
         assert [r.valid_to for r in found] == [r.valid_from for r in found[1:]] + [None]
+
+
+def test_rows_of_one_moment_are_told_apart_by_their_documents(spark, exports, tmp_path):
+    """Made-up fetches of one issue, some of which differ in nothing but the document."""
+    one = exports.where("fields.status.name is not null").limit(1)
+
+    def fetched(day, status, priority):
+        at = F.lit(f"2026-01-{day:02} 00:00:00").cast("timestamp")
+        fields = F.col("fields").withField("status.name", F.lit(status)).withField("priority.name", F.lit(priority))
+        return one.withColumns({"fetched_at": at, "fields": fields})
+
+    steps = [fetched(2, "B", "Low"), fetched(1, "A", "Low").unionByName(fetched(3, "B", "Low")), fetched(2, "A", "Low"), fetched(2, "B", "High"),
+             fetched(3, "C", "Low"), fetched(2, "C", "Low"), fetched(4, "C", "Low"), fetched(3, "A", "Low"), fetched(2, "B", "High")]
+    table, known = IssueVersionTable(spark, str(tmp_path), buckets=2), None
+    for step in steps:
+        step = spark.createDataFrame(step.collect(), exports.schema)
+        known = step if known is None else known.unionByName(step)
+        table.apply(step)
+        assert rows(table.versions()) == rows(history.issue_versions(known))
+
+
+def test_history_keeps_each_document_once(spark, exports, tmp_path):
+    """Entering exports writes no copies of their documents beside the one in the table of known rows."""
+    def files(folder):
+        return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names}
+
+    checkpoints = spark.conf.get("spark.checkpoint.dir")
+    before = files(checkpoints)
+    table = IssueVersionTable(spark, str(tmp_path), buckets=4)
+    table.apply(exports)
+    table.apply(exports)
+    assert files(checkpoints) == before
+    assert len(os.listdir(tmp_path / "seen")) == 1
+    assert table.tables.read("versions").where("first.document is not null or last.document is not null").isEmpty()
